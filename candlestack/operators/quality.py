@@ -106,6 +106,20 @@ def approx_data_quality(fact: DataFrame, relative_sd: float = 0.01) -> DataFrame
     return _quality_from_counts(counts)
 
 
+def quality_from_time_counts(counts: DataFrame) -> DataFrame:
+    """As :func:`data_quality`, from rows counted per (symbol, open_time_utc)
+    in column ``n`` (one row per distinct time, null time included) -- the
+    state a streaming job keeps instead of the bars themselves."""
+    t = F.col("open_time_utc")
+    per_symbol = counts.groupBy("symbol").agg(
+        F.min(t).alias("first"),
+        F.max(t).alias("last"),
+        F.count(t).alias("present_unique_hours"),
+        F.sum("n").alias("rows"),
+    )
+    return _quality_from_counts(per_symbol)
+
+
 def missing_bar_runs(fact: DataFrame) -> DataFrame:
     """Each maximal run of consecutive absent hours inside a symbol's span.
 
@@ -161,5 +175,6 @@ __all__ = [
     "data_quality",
     "duplicate_counts",
     "missing_bar_runs",
+    "quality_from_time_counts",
     "quality_summary",
 ]

@@ -19,6 +19,8 @@ from candlestack.plans import jobs
 from candlestack.sources import pages as page_ops
 from candlestack.sources.tables import read_fact_klines, read_kline_pages, read_tracked_symbols
 from candlestack.sources.workspace import new_run_dir
+from candlestack.streaming import jobs as stream_jobs
+from candlestack.streaming.jobs import StreamSource
 
 # Fixed instants that make look-back and planning queries repeatable.
 LOOKBACK_AS_OF = datetime(2025, 12, 31, tzinfo=timezone.utc)
@@ -318,3 +320,51 @@ def refresh_dashboard_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_run_dir(spark, "refresh_dashboard_reports")
     return jobs.refresh_dashboard_reports(spark, _fact(spark, data_dir), out)
 
+
+
+# --- streaming --------------------------------------------------------------
+# Each runs the stream over everything that has arrived in the folder, then
+# returns the current table.
+
+def _bar_source(data_dir: str) -> StreamSource:
+    return StreamSource(data_dir, "fact_klines.parquet")
+
+
+def _page_source(data_dir: str) -> StreamSource:
+    return StreamSource(data_dir, "kline_pages.parquet")
+
+
+def stream_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = new_run_dir(spark, "stream_daily_rollup")
+    stream_jobs.run_daily_rollup_stream(spark, _bar_source(data_dir), work)
+    return stream_jobs.current_daily_rollup(spark, work)
+
+
+def stream_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = new_run_dir(spark, "stream_data_quality")
+    stream_jobs.run_bar_time_counts_stream(spark, _bar_source(data_dir), work)
+    return stream_jobs.current_data_quality(spark, work)
+
+
+def stream_anomaly_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = new_run_dir(spark, "stream_anomaly_events")
+    stream_jobs.run_daily_rollup_stream(spark, _bar_source(data_dir), work)
+    return stream_jobs.current_anomaly_events(spark, work)
+
+
+def stream_report_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = new_run_dir(spark, "stream_report_kpis")
+    stream_jobs.run_daily_rollup_stream(spark, _bar_source(data_dir), work)
+    return stream_jobs.current_report_kpis(spark, work)
+
+
+def stream_ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = new_run_dir(spark, "stream_ingest_pages")
+    stream_jobs.run_ingest_pages_stream(spark, _page_source(data_dir), work)
+    return stream_jobs.ingested_fact(spark, work)
+
+
+def stream_upsert_klines(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = new_run_dir(spark, "stream_upsert_klines")
+    stream_jobs.run_upsert_stream(spark, _page_source(data_dir), work)
+    return stream_jobs.current_upserted_fact(spark, _fact(spark, data_dir), work)
