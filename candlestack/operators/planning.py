@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from candlestack import schemas as S
 from candlestack.operators.bars import epoch_micros
-from candlestack.sources.pages import check_pages
+from candlestack.sources.pages import check_pages, records
 
 
 def slice_range(start_ms: Column, end_ms: Column, limit: int, step_ms: int) -> Column:
@@ -79,10 +79,8 @@ def next_page_cursor(pages: DataFrame, limit: int = S.DEFAULT_PAGE_LIMIT) -> Dat
         "fetched_at",
         "page_id",
         "end_ms",
-        F.size("_rows").alias("n"),
-        F.expr(
-            "array_max(transform(_rows, r -> variant_get(r[0], '$', 'bigint')))"
-        ).alias("page_last_open"),
+        F.size(records()).alias("n"),
+        F.array_max(F.transform(records(), lambda r: r[0].cast("long"))).alias("page_last_open"),
     )
     latest = F.max_by(
         F.struct(F.col("n"), F.col("end_ms")), F.struct(F.col("fetched_at"), F.col("page_id"))

@@ -67,12 +67,12 @@ def ingest_kline_pages(
     Every page is checked once; invalid pages are written to
     ``quarantine_path`` with their page id and reason, valid pages are
     decoded into fact rows written to ``fact_path``, replacing earlier
-    output.  The check result is stored first, so decoding reads parsed
-    pages back instead of parsing twice.  Returns (fact, quarantine) as
-    stored."""
+    output.  The checked pages are stored first, so the quarantine and the
+    fact table are written from one validation pass.  Returns (fact,
+    quarantine) as stored."""
     checked_path = f"{quarantine_path.rstrip('/')}_checked"
     checked = page_ops.check_pages(pages).select(
-        "page_id", "symbol", "interval", "http_status", "reason", "_rows"
+        "page_id", "symbol", "interval", "http_status", "reason", "payload"
     )
     checked.write.mode("overwrite").parquet(checked_path)
     stored = spark.read.parquet(checked_path)

@@ -21,8 +21,21 @@ from candlestack import schemas as S
 RECORD_WIDTH = 12
 INTEGER_FIELDS = (0, 6, 8)
 NUMERIC_FIELDS = (1, 2, 3, 4, 5, 7, 9, 10)
-# A numeric string: optional sign, digits with an optional fraction, optional exponent.
-NUMERIC_STRING = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+# JSON text of a field as the parsed value prints it (canonical, no blanks):
+# an integer number, or any number or quoted numeric string (optional sign,
+# digits with an optional fraction, optional exponent).
+INTEGER_JSON = r"-?[0-9]+"
+NUMERIC_JSON = (
+    r'(-?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?'
+    r'|"[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?")'
+)
+# A whole 12-field record: the 11 typed fields, then the unused one (any value).
+RECORD_JSON = (
+    r"^\["
+    + ",".join(INTEGER_JSON if i in INTEGER_FIELDS else NUMERIC_JSON for i in range(11))
+    + r",.*\]$"
+)
+RECORDS_AS_TEXT = "array<array<string>>"
 
 # Failure reasons, in the order they are tested.
 REASONS = ("http_status", "not_json", "not_array", "width", "not_numeric")
@@ -31,33 +44,23 @@ _RECORDS = "try_variant_get(_v, '$', 'array<variant>')"
 _ROWS = f"transform({_RECORDS}, e -> try_variant_get(e, '$', 'array<variant>'))"
 
 
-def _is_integer(field: str) -> str:
-    return f"(schema_of_variant({field}) = 'BIGINT')"
-
-
-def _is_number_or_numeric_string(field: str) -> str:
-    t = f"schema_of_variant({field})"
-    return (
-        f"({t} IN ('BIGINT', 'DOUBLE', 'FLOAT') OR {t} LIKE 'DECIMAL%' "
-        f"OR ({t} = 'STRING' AND variant_get({field}, '$', 'string') RLIKE '{NUMERIC_STRING}'))"
-    )
-
-
-def _record_fields_ok() -> str:
-    checks = [_is_integer(f"r[{i}]") for i in INTEGER_FIELDS]
-    checks += [_is_number_or_numeric_string(f"r[{i}]") for i in NUMERIC_FIELDS]
-    return " AND ".join(checks)
+def _record_fields_ok(r):
+    # One canonical print and one match per record, instead of one per field.
+    return F.to_json(r).rlike(RECORD_JSON)
 
 
 def check_pages(pages: DataFrame) -> DataFrame:
-    """Adds ``reason`` (null for a valid page) and ``_rows``, the records as
-    arrays of VARIANT fields, to every page.
+    """Adds ``reason`` to every page: null for a valid page, else the first
+    reason it fails.
 
     Reasons, first that applies: ``http_status`` (not 200), ``not_json``
     (empty or cut-off body), ``not_array`` (not an array of arrays),
     ``width`` (a record without exactly 12 fields), ``not_numeric`` (fields
     0, 6, 8 not integers, or fields 1-5, 7, 9, 10 neither numbers nor numeric
     strings).  An empty array is valid and holds no bar.
+
+    The payload is parsed once into a VARIANT, which keeps JSON types, so an
+    integer, a decimal and a numeric string are told apart exactly.
     """
     parsed = pages.withColumn("_v", F.expr("try_parse_json(payload)"))
     with_rows = parsed.withColumn("_rows", F.expr(_ROWS))
@@ -69,9 +72,9 @@ def check_pages(pages: DataFrame) -> DataFrame:
             F.expr(f"{rows} IS NULL OR NOT forall({rows}, r -> r IS NOT NULL)"), "not_array"
         )
         .when(F.expr(f"NOT forall({rows}, r -> size(r) = {RECORD_WIDTH})"), "width")
-        .when(F.expr(f"NOT forall({rows}, r -> {_record_fields_ok()})"), "not_numeric")
+        .when(~F.forall(F.col(rows), _record_fields_ok), "not_numeric")
     )
-    return with_rows.withColumn("reason", reason).drop("_v")
+    return with_rows.withColumn("reason", reason).drop("_v", "_rows")
 
 
 def invalid_pages(pages: DataFrame) -> DataFrame:
@@ -90,17 +93,27 @@ def quarantine_summary(pages: DataFrame) -> DataFrame:
     )
 
 
+def records(payload: str = "payload"):
+    """The records of a valid page's payload, each field as its JSON text
+    (numbers keep their digits; strings lose their quotes)."""
+    return F.from_json(F.col(payload), RECORDS_AS_TEXT)
+
+
 def _field(i: int, cast: str):
-    return F.expr(f"variant_get(_r[{i}], '$', 'string')").cast(cast)
+    return F.col("_r")[i].cast(cast)
 
 
 def decode_pages(checked: DataFrame, keep: tuple[str, ...] = ("page_id",)) -> DataFrame:
     """One typed row per record of each valid checked page (see
     :func:`check_pages`), all numeric fields kept, plus the ``keep`` columns
-    of its page.  Records repeated across pages are all kept."""
+    of its page.  Records repeated across pages are all kept.
+
+    Valid pages are known to hold 12 numeric fields per record, so they are
+    unpacked as text arrays and cast, which is cheaper than walking the
+    typed VARIANT again."""
     valid = checked.where(F.col("reason").isNull())
-    records = valid.select(*keep, F.explode("_rows").alias("_r"))
-    return records.select(
+    exploded = valid.select(*keep, F.explode(records()).alias("_r"))
+    return exploded.select(
         *keep,
         F.timestamp_millis(_field(0, "long")).alias("open_time_utc"),
         F.timestamp_millis(_field(6, "long")).alias("close_time_utc"),
@@ -169,11 +182,11 @@ def ingest_counts_per_symbol(pages: DataFrame) -> DataFrame:
     per_page = checked.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("pages"),
         F.count_if(valid).alias("valid_pages"),
-        F.coalesce(F.sum(F.when(valid, F.size("_rows"))), F.lit(0)).cast("long").alias("bars"),
+        F.coalesce(F.sum(F.when(valid, F.size(records()))), F.lit(0)).cast("long").alias("bars"),
     )
     opens = checked.where(valid).select(
         "symbol",
-        F.explode(F.expr("transform(_rows, r -> variant_get(r[0], '$', 'bigint'))")).alias("o"),
+        F.explode(F.transform(records(), lambda r: r[0].cast("long"))).alias("o"),
     )
     distinct = opens.groupBy("symbol").agg(F.count_distinct("o").alias("distinct_bars"))
     joined = per_page.join(distinct, "symbol", "left")
