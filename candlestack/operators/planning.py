@@ -72,19 +72,20 @@ def next_page_cursor(pages: DataFrame, limit: int = S.DEFAULT_PAGE_LIMIT) -> Dat
     page's requested end.  Only symbols with at least one received bar get
     a row.  One aggregate per (symbol, interval) over page-level summaries:
     records are never exploded."""
-    checked = check_pages(pages).where(F.col("reason").isNull())
+    checked = check_pages(pages)
+    valid = F.col("reason").isNull()
     per_page = checked.select(
         "symbol",
         "interval",
-        "fetched_at",
-        "page_id",
+        F.when(valid, F.struct("fetched_at", "page_id")).alias("fetch_order"),
         "end_ms",
-        F.size(records()).alias("n"),
-        F.array_max(F.transform(records(), lambda r: r[0].cast("long"))).alias("page_last_open"),
-    )
-    latest = F.max_by(
-        F.struct(F.col("n"), F.col("end_ms")), F.struct(F.col("fetched_at"), F.col("page_id"))
+        F.when(valid, F.size(records())).alias("n"),
+        F.when(
+            valid, F.array_max(F.transform(records(), lambda r: r[0].cast("long")))
+        ).alias("page_last_open"),
     )
+    # max_by skips rows whose order is null, so only valid pages compete.
+    latest = F.max_by(F.struct(F.col("n"), F.col("end_ms")), F.col("fetch_order"))
     per_series = per_page.groupBy("symbol", "interval").agg(
         F.max("page_last_open").alias("last_open_ms"), latest.alias("latest")
     )

@@ -76,9 +76,7 @@ def ingest_kline_pages(
     )
     checked.write.mode("overwrite").parquet(checked_path)
     stored = spark.read.parquet(checked_path)
-    stored.where(F.col("reason").isNotNull()).select(
-        "page_id", "symbol", "http_status", "reason"
-    ).write.mode("overwrite").parquet(quarantine_path)
+    page_ops.invalid_rows(stored).write.mode("overwrite").parquet(quarantine_path)
     decoded = page_ops.decode_pages(stored, keep=("symbol", "interval"))
     page_ops.fact_klines(decoded, market).write.mode("overwrite").parquet(fact_path)
     return spark.read.parquet(fact_path), spark.read.parquet(quarantine_path)
@@ -153,8 +151,16 @@ def upsert_klines_from_pages(
 ) -> DataFrame:
     """Merges bars of newly fetched pages into the stored bar table (newer
     fetches winning) and writes the merged table to ``out_path``, replacing
-    earlier output.  Rerunning with the same pages writes the same table."""
-    winners = merge.winning_page_bars(page_ops.page_bars_with_fetch(pages))
+    earlier output.  Rerunning with the same pages writes the same table.
+
+    The winning page bars are stored first (next to ``out_path``), so pages
+    are decoded once and the merge reads a small stored table whose size is
+    known before it is broadcast."""
+    winners_path = f"{out_path.rstrip('/')}_page_winners"
+    merge.winning_page_bars(page_ops.page_bars_with_fetch(pages)).write.mode(
+        "overwrite"
+    ).parquet(winners_path)
+    winners = spark.read.parquet(winners_path)
     merge.upsert_klines(stored, winners).write.mode("overwrite").parquet(out_path)
     return spark.read.parquet(out_path)
 

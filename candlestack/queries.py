@@ -32,7 +32,8 @@ def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_kline_pages(spark, data_dir)
+    pages = read_kline_pages(spark, data_dir)
+    return page_ops.spread_pages(pages, spark.sparkContext.defaultParallelism)
 
 
 def _daily(spark: SparkSession, data_dir: str) -> DataFrame:

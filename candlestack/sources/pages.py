@@ -49,6 +49,19 @@ def _record_fields_ok(r):
     return F.to_json(r).rlike(RECORD_JSON)
 
 
+def spread_pages(pages: DataFrame, partitions: int) -> DataFrame:
+    """Spreads pages over at least ``partitions`` tasks.
+
+    A page is tens of kilobytes of JSON and costs far more to parse than to
+    move, but file splits are cut by bytes: a few large files give a few
+    tasks.  When the scan yields fewer splits than ``partitions``, one
+    round-robin shuffle of the raw pages lets every core parse; otherwise the
+    scan is left as it is."""
+    if pages.rdd.getNumPartitions() >= partitions:
+        return pages
+    return pages.repartition(partitions)
+
+
 def check_pages(pages: DataFrame) -> DataFrame:
     """Adds ``reason`` to every page: null for a valid page, else the first
     reason it fails.
@@ -77,13 +90,21 @@ def check_pages(pages: DataFrame) -> DataFrame:
     return with_rows.withColumn("reason", reason).drop("_v", "_rows")
 
 
+def invalid_rows(checked: DataFrame) -> DataFrame:
+    """The invalid pages of a checked table (page_id, symbol, http_status,
+    reason).
+
+    Emitted by a generator rather than a filter: a filter on ``reason`` would
+    be pushed below any earlier repartition and would inline the whole check,
+    parsing each payload once per test; a generator keeps the check computed
+    once, after the spread."""
+    row = F.struct("page_id", "symbol", "http_status", "reason")
+    return checked.select(F.inline(F.when(F.col("reason").isNotNull(), F.array(row))))
+
+
 def invalid_pages(pages: DataFrame) -> DataFrame:
     """Every page that cannot be decoded, with the first reason it fails."""
-    return (
-        check_pages(pages)
-        .where(F.col("reason").isNotNull())
-        .select("page_id", "symbol", "http_status", "reason")
-    )
+    return invalid_rows(check_pages(pages))
 
 
 def quarantine_summary(pages: DataFrame) -> DataFrame:
@@ -111,8 +132,10 @@ def decode_pages(checked: DataFrame, keep: tuple[str, ...] = ("page_id",)) -> Da
     Valid pages are known to hold 12 numeric fields per record, so they are
     unpacked as text arrays and cast, which is cheaper than walking the
     typed VARIANT again."""
-    valid = checked.where(F.col("reason").isNull())
-    exploded = valid.select(*keep, F.explode(records()).alias("_r"))
+    # Invalid pages explode to nothing; no filter, so the check stays computed
+    # once in the projection below this one (see invalid_rows).
+    valid_records = F.when(F.col("reason").isNull(), records())
+    exploded = checked.select(*keep, F.explode(valid_records).alias("_r"))
     return exploded.select(
         *keep,
         F.timestamp_millis(_field(0, "long")).alias("open_time_utc"),
@@ -184,9 +207,9 @@ def ingest_counts_per_symbol(pages: DataFrame) -> DataFrame:
         F.count_if(valid).alias("valid_pages"),
         F.coalesce(F.sum(F.when(valid, F.size(records()))), F.lit(0)).cast("long").alias("bars"),
     )
-    opens = checked.where(valid).select(
+    opens = checked.select(
         "symbol",
-        F.explode(F.transform(records(), lambda r: r[0].cast("long"))).alias("o"),
+        F.explode(F.when(valid, F.transform(records(), lambda r: r[0].cast("long")))).alias("o"),
     )
     distinct = opens.groupBy("symbol").agg(F.count_distinct("o").alias("distinct_bars"))
     joined = per_page.join(distinct, "symbol", "left")

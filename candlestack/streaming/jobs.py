@@ -120,9 +120,9 @@ def _ingest_batch(fact_dir: str, quarantine_dir: str, market: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         checked = page_ops.check_pages(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            checked.where(F.col("reason").isNotNull()).select(
-                "page_id", "symbol", "http_status", "reason"
-            ).write.mode("overwrite").parquet(f"{quarantine_dir}/batch_id={batch_id}")
+            page_ops.invalid_rows(checked).write.mode("overwrite").parquet(
+                f"{quarantine_dir}/batch_id={batch_id}"
+            )
             decoded = page_ops.decode_pages(checked, keep=("symbol", "interval"))
             page_ops.fact_klines(decoded, market).write.mode("overwrite").parquet(
                 f"{fact_dir}/batch_id={batch_id}"
@@ -170,9 +170,7 @@ def run_upsert_stream(
         f"{work_dir}/_checkpoints/page_winners",
         available_now,
     )
-    invalid = page_ops.check_pages(pages).where(F.col("reason").isNotNull()).select(
-        "page_id", "symbol", "http_status", "reason"
-    )
+    invalid = page_ops.invalid_rows(page_ops.check_pages(pages))
     q2 = _run(
         invalid.writeStream.foreachBatch(batch_writer(f"{work_dir}/quarantine")),
         f"{work_dir}/_checkpoints/quarantine",
