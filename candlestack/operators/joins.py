@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -19,6 +20,7 @@ def join_small(
     on: Sequence[str],
     how: str,
     max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
+    null_safe: bool = False,
 ) -> DataFrame:
     """Joins ``large`` with ``small``, broadcasting ``small`` only when a count
     proves it holds at most ``max_rows`` rows.
@@ -27,8 +29,13 @@ def join_small(
     join read it once.  Beyond the bound the join is left to the planner (a
     shuffled sort-merge join, re-planned by AQE at run time), which scales
     with the data instead of failing on an oversized broadcast.
+
+    With ``null_safe`` the keys match with ``<=>`` (null equals null); use it
+    for semi and anti joins, whose output has only the columns of ``large``.
     """
     small = small.persist(StorageLevel.MEMORY_AND_DISK)
-    if small.count() <= max_rows:
-        return large.join(F.broadcast(small), list(on), how)
-    return large.join(small, list(on), how)
+    right = F.broadcast(small) if small.count() <= max_rows else small
+    if not null_safe:
+        return large.join(right, list(on), how)
+    cond = reduce(lambda a, b: a & b, [large[c].eqNullSafe(right[c]) for c in on])
+    return large.join(right, cond, how)

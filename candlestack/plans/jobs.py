@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from candlestack import schemas as S
 from candlestack.operators import anomalies, bars, daily, merge, quality, reports, symbols
 from candlestack.sources import csv, pages as page_ops
-from candlestack.sources.table_set import publish_tables
+from candlestack.operators.joins import join_small
+from candlestack.sources.table_set import publish_tables, read_published
 
 KPI_TABLES = ("dim_symbol", "agg_daily", "data_quality", "anomaly_events")
 
@@ -191,6 +192,60 @@ def refresh_anomalies_after_upsert(
     return anomalies.anomaly_events(merged_daily, z_thresh)
 
 
+def refresh_kpi_tables_for_touched_symbols(
+    spark: SparkSession,
+    stored: DataFrame,
+    pages: DataFrame,
+    kpi_root: str,
+    bars_dir: str,
+    z_thresh: float = S.DEFAULT_Z_THRESHOLD,
+) -> tuple[str, dict[str, DataFrame]]:
+    """Brings the KPI set published under ``kpi_root`` (built from
+    ``stored``) up to date with new pages, recomputing only the symbols that
+    the pages touch.
+
+    Every KPI table is computed per symbol (daily windows, quality spans,
+    z-scores over a symbol's whole history), so a symbol without a page bar
+    keeps its published rows unchanged and the new set equals a full rebuild
+    over the merged bar table.  Only the touched symbols' bars are read,
+    merged with the winning page bars and re-aggregated; the merged bars of
+    those symbols are stored under ``bars_dir`` (with the bar table
+    partitioned by symbol they replace exactly the touched partitions).  The
+    touched-symbol list is counted before it is broadcast; symbols match
+    null-safely.  Publishes and returns a new version of the set."""
+    winners_path = f"{bars_dir}/page_winners"
+    merge.winning_page_bars(page_ops.page_bars_with_fetch(pages)).write.mode(
+        "overwrite"
+    ).parquet(winners_path)
+    winners = spark.read.parquet(winners_path)
+    touched = winners.select("symbol").distinct()
+
+    def only_touched(df: DataFrame) -> DataFrame:
+        return join_small(df, touched, ["symbol"], "left_semi", null_safe=True)
+
+    def untouched(df: DataFrame) -> DataFrame:
+        return join_small(df, touched, ["symbol"], "left_anti", null_safe=True)
+
+    merged_path = f"{bars_dir}/merged_touched_symbols"
+    merge.upsert_klines(only_touched(stored), winners).write.mode("overwrite").parquet(merged_path)
+    merged = spark.read.parquet(merged_path)
+
+    prior = {name: read_published(spark, kpi_root, name) for name in KPI_TABLES}
+    builders = {
+        "dim_symbol": lambda _: untouched(prior["dim_symbol"]).unionByName(
+            symbols.dim_symbol(merged)
+        ),
+        "agg_daily": lambda _: untouched(prior["agg_daily"]).unionByName(daily.agg_daily(merged)),
+        "data_quality": lambda _: untouched(prior["data_quality"]).unionByName(
+            quality.data_quality(merged)
+        ),
+        "anomaly_events": lambda done: untouched(prior["anomaly_events"]).unionByName(
+            anomalies.anomaly_events(only_touched(done["agg_daily"]), z_thresh)
+        ),
+    }
+    return publish_tables(spark, kpi_root, builders)
+
+
 def dedup_fact_klines(spark: SparkSession, fact: DataFrame, out_path: str) -> DataFrame:
     """Writes the bar table with one row per bar key, replacing earlier output."""
     bars.dedup_fact_klines(fact).write.mode("overwrite").parquet(out_path)

@@ -299,6 +299,18 @@ def refresh_anomalies_after_upsert(spark: SparkSession, data_dir: str) -> DataFr
     )
 
 
+def incremental_anomaly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes the KPI set of the stored bars, then refreshes it with the
+    pages, rescoring only the symbols they touch; returns the new events."""
+    out = new_run_dir(spark, "incremental_anomaly_refresh")
+    fact = _fact(spark, data_dir)
+    jobs.build_kpi_tables(spark, fact, f"{out}/kpi")
+    _, tables = jobs.refresh_kpi_tables_for_touched_symbols(
+        spark, fact, _pages(spark, data_dir), f"{out}/kpi", f"{out}/bars"
+    )
+    return tables["anomaly_events"]
+
+
 # --- published table sets ---------------------------------------------------
 
 def build_kpi_tables(spark: SparkSession, data_dir: str) -> DataFrame:
