@@ -353,6 +353,15 @@ def stream_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_jobs.current_daily_rollup(spark, work)
 
 
+def daily_rollup_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs the daily rollup stream, folds its changelog into one row per
+    key, and reads the rollup back through the compacted table."""
+    work = new_run_dir(spark, "daily_rollup_compaction")
+    stream_jobs.run_daily_rollup_stream(spark, _bar_source(data_dir), work)
+    stream_jobs.compact_daily_rollup(spark, work)
+    return stream_jobs.current_daily_rollup(spark, work)
+
+
 def stream_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_run_dir(spark, "stream_data_quality")
     stream_jobs.run_bar_time_counts_stream(spark, _bar_source(data_dir), work)

@@ -25,7 +25,13 @@ from candlestack import schemas as S
 from candlestack.operators import anomalies, daily, merge, quality, reports
 from candlestack.operators.bars import BAR_KEY
 from candlestack.sources import pages as page_ops
-from candlestack.streaming.changelog import batch_writer, latest_per_key, read_batches
+from candlestack.streaming.changelog import (
+    batch_writer,
+    compact_changelog,
+    latest_per_key,
+    newest_rows,
+    read_batches,
+)
 
 
 @dataclass(frozen=True)
@@ -70,11 +76,33 @@ def run_daily_rollup_stream(
     return _run(builder, f"{work_dir}/_checkpoints/daily_rollup", available_now)
 
 
+def _daily_rollup_schema(spark: SparkSession):
+    return daily.daily_rollup(spark.createDataFrame([], S.FACT_KLINES)).schema
+
+
 def current_daily_rollup(spark: SparkSession, work_dir: str) -> DataFrame:
-    """The daily rollup as of the last processed micro-batch."""
-    schema = daily.daily_rollup(spark.createDataFrame([], S.FACT_KLINES)).schema
-    changes = read_batches(spark, f"{work_dir}/daily_rollup", schema)
-    return latest_per_key(changes, daily.GROUP_KEYS).select(*S.DAILY_ROLLUP_COLUMNS)
+    """The daily rollup as of the last processed micro-batch, read from the
+    last compaction (if any) and the batches after it."""
+    rows = newest_rows(
+        spark,
+        f"{work_dir}/daily_rollup",
+        daily.GROUP_KEYS,
+        _daily_rollup_schema(spark),
+        f"{work_dir}/daily_rollup_compacted",
+    )
+    return rows.select(*S.DAILY_ROLLUP_COLUMNS)
+
+
+def compact_daily_rollup(spark: SparkSession, work_dir: str) -> str:
+    """Folds the daily rollup changelog into one row per (symbol, market,
+    interval, date); readers then scan that table and newer batches only."""
+    return compact_changelog(
+        spark,
+        f"{work_dir}/daily_rollup",
+        daily.GROUP_KEYS,
+        _daily_rollup_schema(spark),
+        f"{work_dir}/daily_rollup_compacted",
+    )
 
 
 def _time_counts(bars: DataFrame) -> DataFrame:

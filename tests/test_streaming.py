@@ -83,3 +83,31 @@ def test_stream_upsert_matches_batch_merge(spark, data_root, odd_fact, arrivals_
     winners = merge.winning_page_bars(page_ops.page_bars_with_fetch(pages))
     expected = merge.upsert_klines(odd_fact, winners).select(*S.FACT_COLUMNS)
     assert_same_rows(spark_rows(sj.current_upserted_fact(spark, odd_fact, work)), spark_rows(expected))
+
+
+def test_compacted_daily_rollup_equals_batch_rollup(spark, odd_fact, arrivals_dir):
+    runs = []
+
+    def run_compacting_first_wave(spark, source, work):
+        sj.run_daily_rollup_stream(spark, source, work)
+        if not runs:
+            sj.compact_daily_rollup(spark, work)
+        runs.append(work)
+
+    # Read = compaction of the first wave + the later waves' batches.
+    work = _flat_arrivals(spark, odd_fact, arrivals_dir, run_compacting_first_wave)
+    expected = spark_rows(daily.daily_rollup(odd_fact))
+    assert_same_rows(spark_rows(sj.current_daily_rollup(spark, work)), expected)
+
+    # Folding the later batches into the compaction keeps the same table.
+    sj.compact_daily_rollup(spark, work)
+    assert_same_rows(spark_rows(sj.current_daily_rollup(spark, work)), expected)
+
+    # The folded batches are pruned from the read by their batch id.
+    from tests.test_plans import plan_text
+    plan = plan_text(sj.current_daily_rollup(spark, work))
+    assert "PartitionFilters: [isnotnull(batch_id" in plan
+
+    # Compacting again with nothing new changes nothing.
+    sj.compact_daily_rollup(spark, work)
+    assert_same_rows(spark_rows(sj.current_daily_rollup(spark, work)), expected)
