@@ -383,4 +383,10 @@ STATEMENTS_BY_QUERY = {
     "report_anomalies_by_type": REPORT_ANOMALIES_BY_TYPE_SQL,
     "report_anomaly_timeline": REPORT_ANOMALY_TIMELINE_SQL,
     "report_quality": REPORT_QUALITY_SQL,
+    # Streaming jobs end equal to the batch queries over everything received.
+    "stream_daily_rollup": DAILY_ROLLUP_SQL,
+    "daily_rollup_compaction": DAILY_ROLLUP_SQL,
+    "stream_data_quality": DATA_QUALITY_SQL,
+    "stream_anomaly_events": ANOMALY_EVENTS_SQL,
+    "stream_report_kpis": REPORT_KPIS_SQL,
 }
