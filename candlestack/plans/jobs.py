@@ -22,6 +22,7 @@ from candlestack.operators import anomalies, bars, daily, merge, quality, report
 from candlestack.sources import csv, pages as page_ops
 from candlestack.operators.joins import join_small
 from candlestack.sources.table_set import publish_tables, read_published
+from candlestack.sources.tables import write_fact_klines
 
 KPI_TABLES = ("dim_symbol", "agg_daily", "data_quality", "anomaly_events")
 
@@ -79,7 +80,7 @@ def ingest_kline_pages(
     stored = spark.read.parquet(checked_path)
     page_ops.invalid_rows(stored).write.mode("overwrite").parquet(quarantine_path)
     decoded = page_ops.decode_pages(stored, keep=("symbol", "interval"))
-    page_ops.fact_klines(decoded, market).write.mode("overwrite").parquet(fact_path)
+    write_fact_klines(page_ops.fact_klines(decoded, market), fact_path)
     return spark.read.parquet(fact_path), spark.read.parquet(quarantine_path)
 
 
@@ -162,7 +163,7 @@ def upsert_klines_from_pages(
         "overwrite"
     ).parquet(winners_path)
     winners = spark.read.parquet(winners_path)
-    merge.upsert_klines(stored, winners).write.mode("overwrite").parquet(out_path)
+    write_fact_klines(merge.upsert_klines(stored, winners), out_path)
     return spark.read.parquet(out_path)
 
 
@@ -227,7 +228,7 @@ def refresh_kpi_tables_for_touched_symbols(
         return join_small(df, touched, ["symbol"], "left_anti", null_safe=True)
 
     merged_path = f"{bars_dir}/merged_touched_symbols"
-    merge.upsert_klines(only_touched(stored), winners).write.mode("overwrite").parquet(merged_path)
+    write_fact_klines(merge.upsert_klines(only_touched(stored), winners), merged_path)
     merged = spark.read.parquet(merged_path)
 
     prior = {name: read_published(spark, kpi_root, name) for name in KPI_TABLES}
@@ -248,7 +249,7 @@ def refresh_kpi_tables_for_touched_symbols(
 
 def dedup_fact_klines(spark: SparkSession, fact: DataFrame, out_path: str) -> DataFrame:
     """Writes the bar table with one row per bar key, replacing earlier output."""
-    bars.dedup_fact_klines(fact).write.mode("overwrite").parquet(out_path)
+    write_fact_klines(bars.dedup_fact_klines(fact), out_path)
     return spark.read.parquet(out_path)
 
 
@@ -262,9 +263,7 @@ def validate_fact_klines(
     bars.with_bar_check(fact).write.mode("overwrite").parquet(flagged_path)
     flagged = spark.read.parquet(flagged_path)
     flagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(rejected_path)
-    flagged.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(
-        checked_path
-    )
+    write_fact_klines(flagged.where(F.col("reason").isNull()).drop("reason"), checked_path)
     return spark.read.parquet(rejected_path)
 
 

@@ -1,4 +1,5 @@
-"""Readers of the input tables stored as Parquet under one folder."""
+"""Readers of the input tables stored as Parquet under one folder, and the
+writer jobs use to store bar tables."""
 
 from __future__ import annotations
 
@@ -31,3 +32,14 @@ def read_tracked_symbols(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "tracked_symbols").select(
         *S.TRACKED_SYMBOLS.fieldNames()
     )
+
+
+def write_fact_klines(fact: DataFrame, path: str) -> None:
+    """Stores a bar table at ``path``, replacing earlier output.
+
+    Rows are sorted by symbol and open time within each write task (a local
+    sort, no shuffle), so every Parquet row group covers a narrow range of
+    symbols and times.  Its min/max statistics then let the symbol and
+    look-back filters that later jobs push into the scan skip whole row
+    groups instead of reading them."""
+    fact.sortWithinPartitions("symbol", "open_time_utc").write.mode("overwrite").parquet(path)

@@ -25,6 +25,7 @@ from candlestack import schemas as S
 from candlestack.operators import anomalies, daily, merge, quality, reports
 from candlestack.operators.bars import BAR_KEY
 from candlestack.sources import pages as page_ops
+from candlestack.sources.tables import write_fact_klines
 from candlestack.streaming.changelog import (
     batch_writer,
     compact_changelog,
@@ -152,8 +153,8 @@ def _ingest_batch(fact_dir: str, quarantine_dir: str, market: str):
                 f"{quarantine_dir}/batch_id={batch_id}"
             )
             decoded = page_ops.decode_pages(checked, keep=("symbol", "interval"))
-            page_ops.fact_klines(decoded, market).write.mode("overwrite").parquet(
-                f"{fact_dir}/batch_id={batch_id}"
+            write_fact_klines(
+                page_ops.fact_klines(decoded, market), f"{fact_dir}/batch_id={batch_id}"
             )
         finally:
             checked.unpersist()

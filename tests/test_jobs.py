@@ -92,3 +92,16 @@ def test_dashboard_csv_read_back_counts(spark, data_root, scratch_dir):
     assert counts["dim_symbol"] == fact.select("symbol").distinct().count()
     line = open(sorted(glob.glob(f"{scratch_dir}/data_quality/part-*.csv"))[0]).readlines()[1]
     assert "+00:00" in line
+
+
+def test_stored_bar_files_are_sorted_by_symbol_and_time(spark, data_root, scratch_dir):
+    import pyarrow.parquet as pq
+
+    fact = read_fact_klines(spark, f"{data_root}/sf0.01").repartition(4)
+    jobs.dedup_fact_klines(spark, fact, f"{scratch_dir}/dedup")
+    files = sorted(glob.glob(f"{scratch_dir}/dedup/part-*.parquet"))
+    assert files
+    for f in files:
+        t = pq.read_table(f, columns=["symbol", "open_time_utc"]).to_pylist()
+        keys = [(r["symbol"] is not None, r["symbol"] or "", r["open_time_utc"]) for r in t]
+        assert keys == sorted(keys)
