@@ -39,12 +39,14 @@ def table_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def kpi_builders(fact: DataFrame, z_thresh: float = S.DEFAULT_Z_THRESHOLD):
-    """Builders of the four KPI tables; anomaly events are scored from the
-    stored daily table just written."""
+    """Builders of the four KPI tables, reading the bars twice: the quality
+    report has a row for every symbol of the bars, so the dimension is taken
+    from the stored report (one row per symbol) rather than a third scan, and
+    anomaly events are scored from the stored daily table just written."""
     return {
-        "dim_symbol": lambda _: symbols.dim_symbol(fact),
-        "agg_daily": lambda _: daily.agg_daily(fact),
         "data_quality": lambda _: quality.data_quality(fact),
+        "dim_symbol": lambda done: symbols.dim_symbol(done["data_quality"]),
+        "agg_daily": lambda _: daily.agg_daily(fact),
         "anomaly_events": lambda done: anomalies.anomaly_events(done["agg_daily"], z_thresh),
     }
 

@@ -105,3 +105,12 @@ def test_stored_bar_files_are_sorted_by_symbol_and_time(spark, data_root, scratc
         t = pq.read_table(f, columns=["symbol", "open_time_utc"]).to_pylist()
         keys = [(r["symbol"] is not None, r["symbol"] or "", r["open_time_utc"]) for r in t]
         assert keys == sorted(keys)
+
+
+def test_stored_dimension_equals_dimension_of_the_bars(spark, data_root, scratch_dir):
+    from candlestack.operators import symbols
+    from tests.frames import assert_same_rows, spark_rows
+
+    fact = read_fact_klines(spark, f"{data_root}/odd")
+    _, tables = jobs.build_kpi_tables(spark, fact, scratch_dir)
+    assert_same_rows(spark_rows(tables["dim_symbol"]), spark_rows(symbols.dim_symbol(fact)))
