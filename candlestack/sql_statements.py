@@ -344,6 +344,81 @@ SELECT symbol, is_total, CAST(expected_hours AS BIGINT) AS expected_hours,
 FROM r"""
 
 # Query name -> statement.
+# -- raw pages ----------------------------------------------------------------------
+# A page is valid when its status is 200 and its body is a JSON array of
+# 12-field arrays: fields 0, 6 and 8 integers, fields 1-5, 7, 9 and 10 numbers
+# or numeric strings.  The check reads DuckDB's JSON types of each field.
+
+_NUMERIC_TEXT = r"[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?"
+
+
+def _field_ok(i: int) -> str:
+    kind = f"json_type(e, '$[{i}]')"
+    if i in (0, 6, 8):
+        return f"{kind} IN ('UBIGINT', 'BIGINT')"
+    return (
+        f"({kind} IN ('UBIGINT', 'BIGINT', 'DOUBLE')"
+        f" OR ({kind} = 'VARCHAR' AND regexp_full_match(e ->> '$[{i}]', '{_NUMERIC_TEXT}')))"
+    )
+
+
+_RECORD_OK = " AND ".join(
+    ["json_type(e) = 'ARRAY'", "json_array_length(e) = 12"] + [_field_ok(i) for i in range(11)]
+)
+
+_PAGES = f"""
+parsed AS (
+    SELECT *, CASE WHEN json_valid(payload) THEN CAST(payload AS JSON) END AS j FROM kline_pages
+), checked AS (
+    SELECT *, coalesce(http_status = 200 AND j IS NOT NULL AND json_type(j) = 'ARRAY'
+              AND coalesce(list_bool_and(list_transform(json_extract(j, '$[*]'), lambda e: {_RECORD_OK})), true),
+              false) AS valid
+    FROM parsed
+), recs AS (
+    SELECT page_id, symbol, interval, unnest(json_extract(j, '$[*]')) AS e FROM checked WHERE valid
+)"""
+
+INGEST_COUNTS_PER_SYMBOL_SQL = f"""
+WITH {_PAGES},
+per_page AS (
+    SELECT symbol, CAST(count(*) AS BIGINT) AS pages,
+           CAST(count(*) FILTER (WHERE valid) AS BIGINT) AS valid_pages,
+           CAST(coalesce(sum(json_array_length(j)) FILTER (WHERE valid), 0) AS BIGINT) AS bars
+    FROM checked GROUP BY symbol
+), opens AS (
+    SELECT symbol, CAST(count(DISTINCT CAST(e ->> '$[0]' AS BIGINT)) AS BIGINT) AS distinct_bars
+    FROM recs GROUP BY symbol
+)
+SELECT p.symbol, pages, valid_pages, bars, coalesce(o.distinct_bars, 0) AS distinct_bars
+FROM per_page p LEFT JOIN opens o ON p.symbol IS NOT DISTINCT FROM o.symbol"""
+
+PAGE_DATA_QUALITY_SQL = (
+    f"WITH {_PAGES}, page_bars AS ("
+    "SELECT symbol, make_timestamp(CAST(e ->> '$[0]' AS BIGINT) * 1000) AS open_time_utc FROM recs)"
+    + _quality_sql("page_bars")
+)
+
+NEXT_PAGE_CURSOR_SQL = f"""
+WITH {_PAGES},
+valid_pages AS (
+    SELECT symbol, interval, page_id, fetched_at, end_ms, json_array_length(j) AS n,
+           list_max(list_transform(json_extract(j, '$[*]'), lambda e: CAST(e ->> '$[0]' AS BIGINT))) AS last_open
+    FROM checked WHERE valid
+), series AS (
+    SELECT symbol, interval, max(last_open) AS last_open_ms FROM valid_pages GROUP BY symbol, interval
+), latest AS (
+    SELECT symbol, interval, n, end_ms FROM (
+        SELECT *, row_number() OVER (PARTITION BY symbol, interval ORDER BY fetched_at DESC, page_id DESC) AS rn
+        FROM valid_pages) WHERE rn = 1
+)
+SELECT s.symbol, s.interval, CAST(last_open_ms AS BIGINT) AS last_open_ms,
+       CAST(last_open_ms + 1 AS BIGINT) AS next_start_ms,
+       (l.n < 1000 OR last_open_ms + 1 >= l.end_ms) AS complete
+FROM series s JOIN latest l
+  ON s.symbol IS NOT DISTINCT FROM l.symbol AND s.interval IS NOT DISTINCT FROM l.interval
+WHERE last_open_ms IS NOT NULL"""
+
+
 STATEMENTS_BY_QUERY = {
     "daily_rollup": DAILY_ROLLUP_SQL,
     "agg_daily": AGG_DAILY_SQL,
@@ -383,6 +458,9 @@ STATEMENTS_BY_QUERY = {
     "report_anomalies_by_type": REPORT_ANOMALIES_BY_TYPE_SQL,
     "report_anomaly_timeline": REPORT_ANOMALY_TIMELINE_SQL,
     "report_quality": REPORT_QUALITY_SQL,
+    "ingest_counts_per_symbol": INGEST_COUNTS_PER_SYMBOL_SQL,
+    "page_data_quality": PAGE_DATA_QUALITY_SQL,
+    "next_page_cursor": NEXT_PAGE_CURSOR_SQL,
     # Streaming jobs end equal to the batch queries over everything received.
     "stream_daily_rollup": DAILY_ROLLUP_SQL,
     "daily_rollup_compaction": DAILY_ROLLUP_SQL,
