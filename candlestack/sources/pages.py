@@ -66,7 +66,7 @@ def check_pages(pages: DataFrame) -> DataFrame:
     """Adds ``reason`` to every page: null for a valid page, else the first
     reason it fails.
 
-    Reasons, first that applies: ``http_status`` (not 200), ``not_json``
+    Reasons, first that applies: ``http_status`` (not 200, or missing), ``not_json``
     (empty or cut-off body), ``not_array`` (not an array of arrays),
     ``width`` (a record without exactly 12 fields), ``not_numeric`` (fields
     0, 6, 8 not integers, or fields 1-5, 7, 9, 10 neither numbers nor numeric
@@ -79,7 +79,8 @@ def check_pages(pages: DataFrame) -> DataFrame:
     with_rows = parsed.withColumn("_rows", F.expr(_ROWS))
     rows = "_rows"
     reason = (
-        F.when(F.col("http_status") != 200, "http_status")
+        # A missing status is not 200 either.
+        F.when(~F.coalesce(F.col("http_status") == 200, F.lit(False)), "http_status")
         .when(F.col("_v").isNull(), "not_json")
         .when(
             F.expr(f"{rows} IS NULL OR NOT forall({rows}, r -> r IS NOT NULL)"), "not_array"

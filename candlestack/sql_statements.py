@@ -375,7 +375,7 @@ parsed AS (
               false) AS valid
     FROM parsed
 ), recs AS (
-    SELECT page_id, symbol, interval, unnest(json_extract(j, '$[*]')) AS e FROM checked WHERE valid
+    SELECT page_id, symbol, interval, fetched_at, unnest(json_extract(j, '$[*]')) AS e FROM checked WHERE valid
 )"""
 
 INGEST_COUNTS_PER_SYMBOL_SQL = f"""
@@ -419,6 +419,82 @@ FROM series s JOIN latest l
 WHERE last_open_ms IS NOT NULL"""
 
 
+def _all_records(condition: str) -> str:
+    return f"coalesce(list_bool_and(list_transform(json_extract(j, '$[*]'), lambda e: {condition})), true)"
+
+
+_FIELDS_OK = " AND ".join(_field_ok(i) for i in range(11))
+
+VALIDATE_KLINE_PAGES_SQL = f"""
+WITH parsed AS (
+    SELECT *, CASE WHEN json_valid(payload) THEN CAST(payload AS JSON) END AS j FROM kline_pages
+), reasons AS (
+    SELECT page_id, symbol, http_status,
+           CASE WHEN http_status IS NULL OR http_status <> 200 THEN 'http_status'
+                WHEN j IS NULL THEN 'not_json'
+                WHEN json_type(j) <> 'ARRAY' OR NOT {_all_records("json_type(e) = 'ARRAY'")} THEN 'not_array'
+                WHEN NOT {_all_records("json_array_length(e) = 12")} THEN 'width'
+                WHEN NOT {_all_records(_FIELDS_OK)} THEN 'not_numeric'
+           END AS reason
+    FROM parsed
+)
+SELECT page_id, symbol, http_status, reason FROM reasons WHERE reason IS NOT NULL"""
+
+QUARANTINE_SUMMARY_SQL = f"""
+SELECT symbol, reason, CAST(count(*) AS BIGINT) AS pages
+FROM ({VALIDATE_KLINE_PAGES_SQL})
+GROUP BY symbol, reason"""
+
+
+def _ms_time(i: int) -> str:
+    return f"make_timestamp(CAST(e ->> '$[{i}]' AS BIGINT) * 1000)"
+
+
+def _double(i: int) -> str:
+    return f"CAST(e ->> '$[{i}]' AS DOUBLE)"
+
+
+_PAGE_BAR_COLUMNS = f"""{_ms_time(0)} AS open_time_utc, {_ms_time(6)} AS close_time_utc,
+       symbol, 'SPOT' AS market, interval,
+       {_double(1)} AS open, {_double(2)} AS high, {_double(3)} AS low, {_double(4)} AS close,
+       {_double(5)} AS volume_base, {_double(7)} AS quote_asset_volume,
+       CAST(e ->> '$[8]' AS BIGINT) AS trades_count"""
+
+DECODE_KLINE_PAGES_SQL = f"""
+WITH {_PAGES}
+SELECT page_id, {_ms_time(0)} AS open_time_utc, {_ms_time(6)} AS close_time_utc,
+       {_double(1)} AS open, {_double(2)} AS high, {_double(3)} AS low, {_double(4)} AS close,
+       {_double(5)} AS volume_base, {_double(7)} AS quote_asset_volume,
+       CAST(e ->> '$[8]' AS BIGINT) AS trades_count,
+       {_double(9)} AS taker_buy_base_vol, {_double(10)} AS taker_buy_quote_vol
+FROM recs"""
+
+APPEND_PAGE_BARS_SQL = f"""
+WITH {_PAGES}
+SELECT {_FACT_COLS} FROM fact_klines
+UNION ALL
+SELECT {_PAGE_BAR_COLUMNS} FROM recs"""
+
+UPSERT_KLINES_FROM_PAGES_SQL = f"""
+WITH {_PAGES},
+page_bars AS (
+    SELECT {_PAGE_BAR_COLUMNS}, fetched_at, page_id FROM recs
+), winners AS (
+    SELECT {_FACT_COLS} FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY symbol, market, interval, open_time_utc
+            ORDER BY fetched_at DESC, page_id DESC) AS rn
+        FROM page_bars) WHERE rn = 1
+)
+SELECT {_FACT_COLS} FROM fact_klines f
+WHERE NOT EXISTS (
+    SELECT 1 FROM winners w
+    WHERE w.symbol = f.symbol AND w.market = f.market AND w.interval = f.interval
+      AND w.open_time_utc = f.open_time_utc)
+UNION ALL
+SELECT {_FACT_COLS} FROM winners"""
+
+
 STATEMENTS_BY_QUERY = {
     "daily_rollup": DAILY_ROLLUP_SQL,
     "agg_daily": AGG_DAILY_SQL,
@@ -461,6 +537,11 @@ STATEMENTS_BY_QUERY = {
     "ingest_counts_per_symbol": INGEST_COUNTS_PER_SYMBOL_SQL,
     "page_data_quality": PAGE_DATA_QUALITY_SQL,
     "next_page_cursor": NEXT_PAGE_CURSOR_SQL,
+    "validate_kline_pages": VALIDATE_KLINE_PAGES_SQL,
+    "quarantine_summary": QUARANTINE_SUMMARY_SQL,
+    "decode_kline_pages": DECODE_KLINE_PAGES_SQL,
+    "append_page_bars": APPEND_PAGE_BARS_SQL,
+    "upsert_klines_from_pages": UPSERT_KLINES_FROM_PAGES_SQL,
     # Streaming jobs end equal to the batch queries over everything received.
     "stream_daily_rollup": DAILY_ROLLUP_SQL,
     "daily_rollup_compaction": DAILY_ROLLUP_SQL,

@@ -53,6 +53,7 @@ def test_empty_page_is_valid_and_empty(spark):
     "payload, status, reason",
     [
         ([GOOD_RECORD], 503, "http_status"),
+        ([GOOD_RECORD], None, "http_status"),
         ("", 200, "not_json"),
         ('[[1704067200000, "100.0"', 200, "not_json"),
         ({"code": -1, "msg": "rejected"}, 200, "not_array"),
