@@ -495,6 +495,43 @@ UNION ALL
 SELECT {_FACT_COLS} FROM winners"""
 
 
+PAGE_BARS_SQL = f"""
+WITH {_PAGES}
+SELECT {_PAGE_BAR_COLUMNS} FROM recs"""
+
+# The upsert as CTEs (pages, winners, merged), to put in front of other statements.
+_MERGED = UPSERT_KLINES_FROM_PAGES_SQL.replace("WITH ", "", 1).replace(
+    f"\nSELECT {_FACT_COLS} FROM fact_klines f",
+    f",\nmerged AS (\nSELECT {_FACT_COLS} FROM fact_klines f",
+    1,
+) + ")"
+
+AGG_DAILY_AFTER_UPSERT_SQL = (
+    _kpi_ctes(source="merged").replace("WITH ", "WITH " + _MERGED + ",", 1)
+    + f" SELECT {_AGG_DAILY_COLS} FROM kpi"
+)
+
+REFRESH_ANOMALIES_AFTER_UPSERT_SQL = (
+    _event_ctes(source="merged").replace("WITH ", "WITH " + _MERGED + ",", 1)
+    + " SELECT * FROM events"
+)
+
+REVISED_BARS_SQL = f"""
+WITH {_MERGED}
+SELECT f.symbol, f.market, f.interval, f.open_time_utc,
+       f.close AS old_close, w.close AS new_close,
+       f.volume_base AS old_volume_base, w.volume_base AS new_volume_base
+FROM fact_klines f JOIN winners w
+  ON w.symbol = f.symbol AND w.market = f.market AND w.interval = f.interval
+ AND w.open_time_utc = f.open_time_utc
+WHERE NOT (f.close_time_utc IS NOT DISTINCT FROM w.close_time_utc
+       AND f.open IS NOT DISTINCT FROM w.open AND f.high IS NOT DISTINCT FROM w.high
+       AND f.low IS NOT DISTINCT FROM w.low AND f.close IS NOT DISTINCT FROM w.close
+       AND f.volume_base IS NOT DISTINCT FROM w.volume_base
+       AND f.quote_asset_volume IS NOT DISTINCT FROM w.quote_asset_volume
+       AND f.trades_count IS NOT DISTINCT FROM w.trades_count)"""
+
+
 STATEMENTS_BY_QUERY = {
     "daily_rollup": DAILY_ROLLUP_SQL,
     "agg_daily": AGG_DAILY_SQL,
@@ -542,6 +579,13 @@ STATEMENTS_BY_QUERY = {
     "decode_kline_pages": DECODE_KLINE_PAGES_SQL,
     "append_page_bars": APPEND_PAGE_BARS_SQL,
     "upsert_klines_from_pages": UPSERT_KLINES_FROM_PAGES_SQL,
+    "stream_upsert_klines": UPSERT_KLINES_FROM_PAGES_SQL,
+    "ingest_kline_pages": PAGE_BARS_SQL,
+    "stream_ingest_pages": PAGE_BARS_SQL,
+    "agg_daily_after_upsert": AGG_DAILY_AFTER_UPSERT_SQL,
+    "refresh_anomalies_after_upsert": REFRESH_ANOMALIES_AFTER_UPSERT_SQL,
+    "incremental_anomaly_refresh": REFRESH_ANOMALIES_AFTER_UPSERT_SQL,
+    "revised_bars": REVISED_BARS_SQL,
     # Streaming jobs end equal to the batch queries over everything received.
     "stream_daily_rollup": DAILY_ROLLUP_SQL,
     "daily_rollup_compaction": DAILY_ROLLUP_SQL,
