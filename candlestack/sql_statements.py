@@ -532,6 +532,54 @@ WHERE NOT (f.close_time_utc IS NOT DISTINCT FROM w.close_time_utc
        AND f.trades_count IS NOT DISTINCT FROM w.trades_count)"""
 
 
+EXPORT_FACT_CSV_ROUNDTRIP_SQL = f"SELECT {_FACT_COLS} FROM fact_klines"
+
+# Bar length of each interval label, in microseconds.
+_INTERVAL_US = "CASE interval WHEN '1s' THEN 1000000 WHEN '15m' THEN 900000000 WHEN '1h' THEN 3600000000 " \
+    "WHEN '4h' THEN 14400000000 WHEN '1d' THEN 86400000000 END"
+
+VALIDATE_FACT_KLINES_SQL = f"""
+WITH checked AS (
+    SELECT *, {_INTERVAL_US} AS len FROM fact_klines
+), reasons AS (
+    SELECT {_FACT_COLS},
+           CASE WHEN open_time_utc IS NULL OR close_time_utc IS NULL THEN 'null_time'
+                WHEN len IS NULL THEN 'interval'
+                WHEN epoch_us(open_time_utc) % len <> 0 THEN 'off_grid'
+                WHEN epoch_us(close_time_utc) <> epoch_us(open_time_utc) + len - 1000 THEN 'close_time'
+                WHEN open IS NULL OR high IS NULL OR low IS NULL OR close IS NULL
+                     OR isnan(open) OR isnan(high) OR isnan(low) OR isnan(close) THEN 'null_price'
+                WHEN open <= 0 OR high <= 0 OR low <= 0 OR close <= 0 THEN 'zero_price'
+                WHEN high < greatest(open, close) OR low > least(open, close) THEN 'range'
+                WHEN volume_base IS NULL OR isnan(volume_base) OR volume_base < 0 THEN 'volume'
+           END AS reason
+    FROM checked
+)
+SELECT * FROM reasons WHERE reason IS NOT NULL"""
+
+
+def _kpi_set_counts(source: str) -> str:
+    """Row counts of the four KPI tables over the bars of ``source``."""
+    return f"""
+SELECT 'dim_symbol' AS table_name, CAST((SELECT count(DISTINCT symbol) FROM {source}) AS BIGINT) AS rows
+UNION ALL SELECT 'agg_daily', CAST((SELECT count(*) FROM kpi) AS BIGINT)
+UNION ALL SELECT 'data_quality', CAST((SELECT count(*) FROM (SELECT DISTINCT symbol FROM {source})) AS BIGINT)
+UNION ALL SELECT 'anomaly_events', CAST((SELECT count(*) FROM events) AS BIGINT)"""
+
+
+BUILD_KPI_TABLES_SQL = _event_ctes() + _kpi_set_counts("fact_klines")
+
+REFRESH_FROM_PAGES_SQL = (
+    _event_ctes(source="page_bars").replace(
+        "WITH ", f"WITH {_PAGES}, page_bars AS (SELECT {_PAGE_BAR_COLUMNS} FROM recs),", 1
+    )
+    + _kpi_set_counts("page_bars")
+    + """
+UNION ALL SELECT 'fact_klines', CAST((SELECT count(*) FROM page_bars) AS BIGINT)
+UNION ALL SELECT 'quarantine', CAST((SELECT count(*) FROM checked WHERE NOT valid) AS BIGINT)"""
+)
+
+
 STATEMENTS_BY_QUERY = {
     "daily_rollup": DAILY_ROLLUP_SQL,
     "agg_daily": AGG_DAILY_SQL,
@@ -586,6 +634,11 @@ STATEMENTS_BY_QUERY = {
     "refresh_anomalies_after_upsert": REFRESH_ANOMALIES_AFTER_UPSERT_SQL,
     "incremental_anomaly_refresh": REFRESH_ANOMALIES_AFTER_UPSERT_SQL,
     "revised_bars": REVISED_BARS_SQL,
+    "export_fact_csv_roundtrip": EXPORT_FACT_CSV_ROUNDTRIP_SQL,
+    "validate_fact_klines": VALIDATE_FACT_KLINES_SQL,
+    "build_kpi_tables": BUILD_KPI_TABLES_SQL,
+    "export_dashboard_csv": BUILD_KPI_TABLES_SQL,
+    "refresh_from_pages": REFRESH_FROM_PAGES_SQL,
     # Streaming jobs end equal to the batch queries over everything received.
     "stream_daily_rollup": DAILY_ROLLUP_SQL,
     "daily_rollup_compaction": DAILY_ROLLUP_SQL,
