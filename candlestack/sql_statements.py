@@ -580,6 +580,23 @@ UNION ALL SELECT 'quarantine', CAST((SELECT count(*) FROM checked WHERE NOT vali
 )
 
 
+_REPORTS = {
+    "report_prices": REPORT_PRICES_SQL,
+    "report_kpis": REPORT_KPIS_SQL,
+    "report_activity": REPORT_ACTIVITY_SQL,
+    "report_recent_anomalies": REPORT_RECENT_ANOMALIES_SQL,
+    "report_event_table": REPORT_EVENT_TABLE_SQL,
+    "report_anomalies_by_type": REPORT_ANOMALIES_BY_TYPE_SQL,
+    "report_anomaly_timeline": REPORT_ANOMALY_TIMELINE_SQL,
+    "report_quality": REPORT_QUALITY_SQL,
+}
+
+REFRESH_DASHBOARD_REPORTS_SQL = "\nUNION ALL ".join(
+    f"SELECT '{name}' AS table_name, CAST((SELECT count(*) FROM ({sql})) AS BIGINT) AS rows"
+    for name, sql in _REPORTS.items()
+)
+
+
 STATEMENTS_BY_QUERY = {
     "daily_rollup": DAILY_ROLLUP_SQL,
     "agg_daily": AGG_DAILY_SQL,
@@ -639,6 +656,7 @@ STATEMENTS_BY_QUERY = {
     "build_kpi_tables": BUILD_KPI_TABLES_SQL,
     "export_dashboard_csv": BUILD_KPI_TABLES_SQL,
     "refresh_from_pages": REFRESH_FROM_PAGES_SQL,
+    "refresh_dashboard_reports": REFRESH_DASHBOARD_REPORTS_SQL,
     # Streaming jobs end equal to the batch queries over everything received.
     "stream_daily_rollup": DAILY_ROLLUP_SQL,
     "daily_rollup_compaction": DAILY_ROLLUP_SQL,
