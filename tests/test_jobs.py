@@ -114,3 +114,14 @@ def test_stored_dimension_equals_dimension_of_the_bars(spark, data_root, scratch
     fact = read_fact_klines(spark, f"{data_root}/odd")
     _, tables = jobs.build_kpi_tables(spark, fact, scratch_dir)
     assert_same_rows(spark_rows(tables["dim_symbol"]), spark_rows(symbols.dim_symbol(fact)))
+
+
+def test_dedup_over_odd_rows_keeps_one_input_row_per_key(spark, data_root, scratch_dir):
+    from candlestack.operators.bars import BAR_KEY
+
+    fact = read_fact_klines(spark, f"{data_root}/odd")
+    out = jobs.dedup_fact_klines(spark, fact, f"{scratch_dir}/dedup")
+    timed_keys = fact.where("open_time_utc IS NOT NULL").select(*BAR_KEY).distinct().count()
+    assert out.count() == timed_keys == out.select(*BAR_KEY).distinct().count()
+    # Every stored row is a whole input row (EXCEPT compares nulls and NaN as equal).
+    assert out.subtract(fact).count() == 0
