@@ -114,3 +114,15 @@ def test_small_side_is_broadcast_only_under_its_bound(spark, no_auto_broadcast):
     over = plan_text(join_small(large, small, ["k"], "inner", max_rows=5))
     assert "BroadcastHashJoin" not in over
     assert "SortMergeJoin" in over
+
+
+def test_null_safe_semi_and_anti_joins_match_null_keys(spark):
+    large = spark.createDataFrame([("a", 1), (None, 2), ("b", 3)], "k string, v int")
+    small = spark.createDataFrame([("a",), (None,)], "k string")
+    semi = join_small(large, small, ["k"], "left_semi", null_safe=True)
+    anti = join_small(large, small, ["k"], "left_anti", null_safe=True)
+    assert sorted(r.v for r in semi.collect()) == [1, 2]
+    assert [r.v for r in anti.collect()] == [3]
+    # Without it, a null key matches nothing.
+    plain = join_small(large, small, ["k"], "left_semi")
+    assert [r.v for r in plain.collect()] == [1]
