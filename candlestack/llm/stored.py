@@ -1,0 +1,18 @@
+"""Intermediate tables in the folder that all executors share."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from candlestack.sources.workspace import new_run_dir
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Writes the rows once and reads them back.
+
+    A lost executor then costs no earlier step again, and Spark knows the
+    table's size when it picks how to join it.
+    """
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
