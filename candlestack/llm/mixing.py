@@ -25,7 +25,9 @@ ROWS_PER_RANGE = 20_000
 LEAST_QUALITY = 0.1
 
 
-@F.arrow_udf("struct<size: bigint, letters: bigint, characters: bigint>")
+COUNTS_DDL = "struct<size: bigint, letters: bigint, characters: bigint>"
+
+
 def word_counts(column: pa.Array) -> pa.Array:
     """Words, letters and all characters that aren't blanks; none in a null text."""
     is_letter = BEGINS_CHARACTER.copy()
@@ -88,7 +90,7 @@ def mix(docs: DataFrame, text: str = "text", source: str = "source", key: str =
     drawn = (F.shiftrightunsigned(F.xxhash64(F.lit("mix"), "key"), 12) + 0.5) / F.lit(2.0**52)
     quality = F.greatest(F.lit(LEAST_QUALITY), F.try_divide("counts.letters", "counts.characters"))
     counted = docs.select(
-        F.col(key).alias("key"), F.col(source).alias("source"), word_counts(F.col(text)).alias("counts")
+        F.col(key).alias("key"), F.col(source).alias("source"), F.arrow_udf(word_counts, COUNTS_DDL)(text).alias("counts")
     )
     sized = stored(
         counted.select("key", "source", "counts.size", (-F.ln(drawn) / quality).alias("order")), "mixing"

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlestack.llm import (
-    decontaminate, language_id, license_scan, mixing, quality, secret_scan, token_lengths,
+    decontaminate, language_id, license_scan, mixing, near_duplicates, quality, secret_scan, token_lengths,
 )
 from candlestack.llm.word_grams import words
 from candlestack.sources.tables import read_table
@@ -118,3 +118,8 @@ def text_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("labels", F.lit("")).alias("labels"),
         F.coalesce("score", F.lit(0.0)).alias("score"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to, named by its smallest document."""
+    return near_duplicates.near_duplicates(_documents(spark, data_dir)).select("doc_id", "group")
