@@ -77,7 +77,7 @@ def source_targets(sized: DataFrame) -> DataFrame:
 
 
 def mix(docs: DataFrame, text: str = "text", source: str = "source", key: str = "doc_id") -> DataFrame:
-    """Per document its ``key``, ``size`` in words, ``source_size``, ``target`` and ``copies``.
+    """Per document its ``key``, ``text_hash``, ``size`` in words, ``source_size``, ``target`` and ``copies``.
 
     ``copies`` says how often the mix holds the document, 0 to 3.  A document at
     the end of a budget is taken if at least half of it fits.
@@ -90,10 +90,11 @@ def mix(docs: DataFrame, text: str = "text", source: str = "source", key: str =
     drawn = (F.shiftrightunsigned(F.xxhash64(F.lit("mix"), "key"), 12) + 0.5) / F.lit(2.0**52)
     quality = F.greatest(F.lit(LEAST_QUALITY), F.try_divide("counts.letters", "counts.characters"))
     counted = docs.select(
-        F.col(key).alias("key"), F.col(source).alias("source"), F.arrow_udf(word_counts, COUNTS_DDL)(text).alias("counts")
+        F.col(key).alias("key"), F.xxhash64(text).alias("text_hash"), F.col(source).alias("source"),
+        F.arrow_udf(word_counts, COUNTS_DDL)(text).alias("counts")
     )
     sized = stored(
-        counted.select("key", "source", "counts.size", (-F.ln(drawn) / quality).alias("order")), "mixing"
+        counted.select("key", "text_hash", "source", "counts.size", (-F.ln(drawn) / quality).alias("order")), "mixing"
     )
     targets = stored(source_targets(sized), "mixing-targets")
 
@@ -109,7 +110,7 @@ def mix(docs: DataFrame, text: str = "text", source: str = "source", key: str =
         .select("in_source", "in_range", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("words_before"))
     )
     within = (
-        Window.partitionBy("source", "range").orderBy("order", "key", "size")
+        Window.partitionBy("source", "range").orderBy("order", "key", "size", "text_hash")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     placed = ranged.join(
@@ -119,4 +120,17 @@ def mix(docs: DataFrame, text: str = "text", source: str = "source", key: str =
     passes = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     sampled = F.col("words_until") - F.col("size") / 2 <= F.col("target") - passes * F.col("source_size")
     copies = F.least(F.lit(MOST_PASSES), passes + sampled.cast("int")).cast("int")
-    return placed.select(F.col("key").alias(key), "size", "source_size", "target", copies.alias("copies"))
+    return placed.select(
+        F.col("key").alias(key), "text_hash", "size", "source_size", "target", copies.alias("copies")
+    )
+
+
+def keep_mixed(docs: DataFrame, text: str = "text", source: str = "source", key: str = "doc_id") -> DataFrame:
+    """The documents that the mix holds, with how often in ``copies``, which replaces a
+    column of that name.  Rows with the same key and text get the same ``copies``."""
+    held = mix(docs, text, source, key).where("copies > 0").groupBy("text_hash", F.col(key).alias("held")).agg(
+        F.max("copies").alias("copies")
+    )
+    docs = docs.drop("copies")
+    same = docs[key].eqNullSafe(held["held"]) & F.xxhash64(docs[text]).eqNullSafe(held["text_hash"])
+    return docs.join(held, same).select(*[docs[f"`{c}`"] for c in docs.columns], held["copies"])

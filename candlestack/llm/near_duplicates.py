@@ -195,3 +195,23 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
         F.col("id.key").alias(key), "id.text_hash", F.col("group.key").alias("group"),
         F.col("group.text_hash").alias("group_hash"),
     )
+
+
+def keep_one_of_each(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """The smallest row of each group, with its columns unchanged.
+
+    Of rows with the same key and text one stays; a document without words always stays.
+    """
+    groups = near_duplicates(docs, text, key)
+    smallest = F.col(key).eqNullSafe(F.col("group")) & (F.col("text_hash") == F.col("group_hash"))
+    firsts = groups.where(smallest).groupBy(F.col(key).alias("first_key"), F.col("text_hash").alias("first_hash")).agg(
+        F.count("*").alias("n_rows")
+    )
+    firsts = stored(firsts, "first-of-group")
+
+    def kept(which: str) -> DataFrame:
+        some = firsts.where(which)
+        same = docs[key].eqNullSafe(some["first_key"]) & (F.xxhash64(docs[text]) == some["first_hash"])
+        return docs.join(some, same, "left_semi")
+
+    return kept("n_rows = 1").unionByName(kept("n_rows > 1").dropDuplicates([key, text]))

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlestack.llm import (
-    decontaminate, language_id, license_scan, mixing, near_duplicates, quality, secret_scan, token_lengths,
+    decontaminate, language_id, license_scan, line_dedup, mixing, near_duplicates, quality,
+    secret_scan, token_lengths,
 )
 from candlestack.llm.word_grams import words
 from candlestack.sources.tables import read_table
@@ -123,3 +124,12 @@ def text_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to, named by its smallest document."""
     return near_duplicates.near_duplicates(_documents(spark, data_dir)).select("doc_id", "group")
+
+
+def line_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines removed from each document as later repeats, and a digest of what is left."""
+    return line_dedup.dedup_lines(_documents(spark, data_dir)).select(
+        "doc_id", F.col("removed_lines").cast("long"),
+        F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("kept_bytes"),
+        F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"),
+    )
