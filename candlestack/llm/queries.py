@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from candlestack.llm import (
     decontaminate, language_id, license_scan, line_dedup, mixing, near_duplicates, quality,
-    secret_scan, token_lengths,
+    repeated_text, secret_scan, token_lengths,
 )
 from candlestack.llm.word_grams import words
 from candlestack.sources.tables import read_table
@@ -133,3 +133,14 @@ def line_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:
         F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("kept_bytes"),
         F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"),
     )
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes removed from each document because an earlier one has them, and a digest of the rest."""
+    rows = repeated_text.remove_repeats(_documents(spark, data_dir))
+    return rows.select(
+        "doc_id", "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
