@@ -14,12 +14,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlestack.llm.flat_text import FlatTexts, slices
 from candlestack.llm.shard_merge import END, common_prefixes, transform
-from candlestack.llm.stored import stored
 
 LENGTH = 50
 ANCHOR = 24
@@ -31,6 +31,7 @@ SHARD_BYTES = 1 << 17
 MERGE_BYTES = 1 << 20
 
 RUN_FIELDS = {"doc": np.int64, "row": np.int32, "anchor": np.int32, "start": np.int32, "strings": np.int32}
+SPANS = pa.list_(pa.struct([("begin", pa.int32()), ("end", pa.int32())]))
 SPANS_DDL = "array<struct<begin: int, end: int>>"
 RUNS_DDL = "bucket int, " + ", ".join(f"{name} binary" for name in RUN_FIELDS)
 
@@ -60,12 +61,19 @@ def anchored_runs(texts: FlatTexts) -> tuple[np.ndarray, ...]:
     return anchors[first], text_of[first], first - texts.offsets[text_of[first]], size
 
 
-def _pieces(values: np.ndarray, edges: np.ndarray) -> pa.Array:
-    """The values, or rows of them, between each two edges as bytes."""
-    values = np.ascontiguousarray(values)
-    offsets = (edges * values.strides[0]).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
-    return pa.BinaryArray.from_buffers(pa.binary(), len(edges) - 1, buffers)
+def _packed(values: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """The values between each two edges, compressed: first the lowest byte of each, then the next."""
+    planes = [values[a:b].view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+              for a, b in zip(edges[:-1], edges[1:], strict=True)]
+    return pa.array([zstandard.compress(x, 1) for x in planes], pa.binary())
+
+
+def _unpacked(column: pa.ChunkedArray | list, kind: type) -> np.ndarray:
+    """The values of all rows, one after the other."""
+    rows = column if isinstance(column, list) else column.to_pylist()
+    size = np.dtype(kind).itemsize
+    planes = [np.frombuffer(zstandard.decompress(x), np.uint8).reshape(size, -1).T for x in rows]
+    return np.ascontiguousarray(np.concatenate([np.zeros((0, size), np.uint8), *planes])).view(kind).ravel()
 
 
 def _dealt(bucket: np.ndarray, fields: dict[str, np.ndarray]) -> pa.RecordBatch:
@@ -76,14 +84,13 @@ def _dealt(bucket: np.ndarray, fields: dict[str, np.ndarray]) -> pa.RecordBatch:
     edges = np.append(cuts, len(order))
     columns = [pa.array(ordered[cuts], pa.int32())]
     for name, kind in RUN_FIELDS.items():
-        values = fields[name].astype(kind)[order]
-        columns.append(_pieces(values, edges))
+        columns.append(_packed(fields[name].astype(kind)[order], edges))
     return pa.RecordBatch.from_arrays(columns, ["bucket", *RUN_FIELDS])
 
 
 def _gathered(table: pa.Table) -> dict[str, np.ndarray]:
     """The fields of all rows, one after the other."""
-    return {name: np.frombuffer(b"".join(table[name].to_pylist()), kind) for name, kind in RUN_FIELDS.items()}
+    return {name: _unpacked(table[name], kind) for name, kind in RUN_FIELDS.items()}
 
 
 def _by_anchor(table: pa.Table) -> tuple[dict[str, np.ndarray], np.ndarray]:
@@ -105,9 +112,11 @@ def shared_runs(table: pa.Table) -> pa.Table:
     new = np.append(True, (doc[1:] != doc[:-1]) | (row[1:] != row[:-1]))[: len(doc)]
     cuts = np.flatnonzero(new)
     places = np.stack([np.full(len(doc), table["bucket"][0].as_py(), np.int32),
-                       *[runs[name][order] for name in ("anchor", "start", "strings")]], 1).astype(np.int32)
-    return pa.table({"doc": pa.array(doc[cuts]), "row": pa.array(row[cuts], pa.int32()),
-                     "places": _pieces(places, np.append(cuts, len(doc)))})
+                       *[runs[name][order] for name in ("anchor", "start", "strings")]], 1)
+    edges = (places.strides[0] * np.append(cuts, len(doc))).astype(np.int32)
+    pieces = pa.BinaryArray.from_buffers(
+        pa.binary(), len(cuts), [None, pa.py_buffer(edges), pa.py_buffer(np.ascontiguousarray(places))])
+    return pa.table({"doc": pa.array(doc[cuts]), "row": pa.array(row[cuts], pa.int32()), "places": pieces})
 
 
 def cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,7 +139,7 @@ def cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             begins = texts.offsets[text_of[order]] + start[order]
             segments = texts.data[np.repeat(begins - until[:-1], size) + np.arange(until[-1])]
             edges = np.searchsorted(bucket[order], dealt.column("bucket").to_numpy())
-            yield dealt.append_column("segments", _pieces(segments, until[np.append(edges, len(order))]))
+            yield dealt.append_column("segments", _packed(segments, until[np.append(edges, len(order))]))
 
 
 def _repeated_strings(data: np.ndarray, begins: np.ndarray, strings: np.ndarray, doc: np.ndarray) -> np.ndarray:
@@ -158,7 +167,7 @@ def _repeated_strings(data: np.ndarray, begins: np.ndarray, strings: np.ndarray,
 
 def repeats(table: pa.Table) -> pa.Table:
     """Per run the spans of bytes to remove from its document."""
-    data = np.frombuffer(b"".join(table["segments"].to_pylist()), np.uint8)
+    data = _unpacked(table["segments"], np.uint8)
     runs = _gathered(table)
     size = runs["strings"].astype(np.int64) + LENGTH - 1
     until = np.append(0, np.cumsum(size))
@@ -213,6 +222,10 @@ def merged_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
     """Each text's bytes outside all spans, and the spans merged."""
     kept, merged = [], []
     for text, found in zip(texts.cast(pa.binary()).to_pylist(), spans, strict=True):
+        if not found.is_valid:
+            kept.append(text)
+            merged.append([])
+            continue
         begin, end = (found.values.field(i).to_numpy() for i in (0, 1))
         change = np.zeros(len(text) + 1, np.int64)
         np.add.at(change, begin, 1)
@@ -222,8 +235,7 @@ def merged_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
         edges = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]]).astype(np.int8)))
         merged.append([{"begin": b, "end": e} for b, e in edges.reshape(-1, 2).tolist()])
     return pa.StructArray.from_arrays(
-        [pa.array(kept, pa.binary()), pa.array(merged, pa.list_(pa.struct([("begin", pa.int32()), ("end", pa.int32())])))],
-        ["kept", "spans"],
+        [pa.array(kept, pa.binary()), pa.array(merged, SPANS)], ["kept", "spans"]
     )
 
 
@@ -259,18 +271,13 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
         .groupBy("bucket").applyInArrow(shared_runs, "doc bigint, row int, places binary")
         .groupBy("doc", "row").agg(F.collect_list("places").alias("places"))
     )
-    places = stored(places, "shared-anchors")
     spans = (
         texts.join(places, ["doc", "row"]).mapInArrow(cut_segments, RUNS_DDL + ", segments binary")
         .groupBy("bucket").applyInArrow(repeats, "doc bigint, row int, begin int, end int")
         .groupBy("doc", "row").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
     )
-    spans = stored(spans, "repeated-spans")
     merged = F.arrow_udf(merged_spans, f"struct<kept: binary, spans: {SPANS_DDL}>")
-    some = F.col("spans").isNotNull()
-    joined = texts.join(spans, ["doc", "row"], "left")
-    shorter = joined.where(some).select("doc", "text", merged("text", "spans").alias("m")).select("doc", "text", "m.*")
-    whole = joined.where(~some).select("doc", "text", F.col("text").cast("binary").alias("kept"), F.array().cast(SPANS_DDL).alias("spans"))
-    return shorter.unionByName(whole).select(
-        F.nullif("doc", F.lit(least)).alias(key), F.octet_length("text").cast("long").alias("n_bytes"), "kept", "spans"
+    joined = texts.join(spans, ["doc", "row"], "left").select("doc", "text", merged("text", "spans").alias("merged"))
+    return joined.select(
+        F.nullif("doc", F.lit(least)).alias(key), F.octet_length("text").cast("long").alias("n_bytes"), "merged.*"
     )
