@@ -25,7 +25,7 @@ LENGTH = 50
 ANCHOR = 24
 
 # Bytes of text whose anchors are compared in one task.
-TASK_BYTES = 32 << 20
+TASK_BYTES = 16 << 20
 # Bytes of segments in suffix order at a time, and merged at a time.
 SHARD_BYTES = 1 << 17
 MERGE_BYTES = 1 << 20
@@ -102,21 +102,13 @@ def _by_anchor(table: pa.Table) -> tuple[dict[str, np.ndarray], np.ndarray]:
 
 
 def shared_runs(table: pa.Table) -> pa.Table:
-    """Per document its runs whose anchor another document has as well."""
+    """The runs whose anchor another document has as well."""
     runs, first = _by_anchor(table)
     sizes = np.diff(np.append(first, len(runs["doc"])))
     shared = np.repeat(np.minimum.reduceat(runs["doc"], first) < np.maximum.reduceat(runs["doc"], first), sizes)
     runs = {name: values[shared] for name, values in runs.items()}
-    order = np.lexsort((runs["row"], runs["doc"]))
-    doc, row = runs["doc"][order], runs["row"][order]
-    new = np.append(True, (doc[1:] != doc[:-1]) | (row[1:] != row[:-1]))[: len(doc)]
-    cuts = np.flatnonzero(new)
-    places = np.stack([np.full(len(doc), table["bucket"][0].as_py(), np.int32),
-                       *[runs[name][order] for name in ("anchor", "start", "strings")]], 1)
-    edges = (places.strides[0] * np.append(cuts, len(doc))).astype(np.int32)
-    pieces = pa.BinaryArray.from_buffers(
-        pa.binary(), len(cuts), [None, pa.py_buffer(edges), pa.py_buffer(np.ascontiguousarray(places))])
-    return pa.table({"doc": pa.array(doc[cuts]), "row": pa.array(row[cuts], pa.int32()), "places": pieces})
+    bucket = np.full(len(runs["doc"]), table["bucket"][0].as_py(), np.int32)
+    return pa.table({"bucket": bucket, **runs})
 
 
 def cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,10 +116,9 @@ def cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         done = 0
         for texts in slices(batch.column("text")):
-            places = [np.frombuffer(b"".join(x), np.int32).reshape(-1, 4)
-                      for x in batch.column("places").slice(done, len(texts)).to_pylist()]
-            text_of = np.repeat(np.arange(len(texts)), [len(x) for x in places])
-            bucket, anchor, start, strings = np.concatenate(places).T
+            places = batch.column("places").slice(done, len(texts))
+            text_of = np.repeat(np.arange(len(texts)), places.value_lengths().to_numpy())
+            bucket, anchor, start, strings = (x.to_numpy() for x in places.flatten().flatten())
             order = np.argsort(bucket, kind="stable")
             rows = done + text_of[order]
             done += len(texts)
@@ -268,8 +259,10 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
 
     places = (
         texts.mapInArrow(find_anchors, RUNS_DDL)
-        .groupBy("bucket").applyInArrow(shared_runs, "doc bigint, row int, places binary")
-        .groupBy("doc", "row").agg(F.collect_list("places").alias("places"))
+        .groupBy("bucket").applyInArrow(
+            shared_runs, "bucket int, doc bigint, row int, anchor int, start int, strings int")
+        .groupBy("doc", "row")
+        .agg(F.collect_list(F.struct("bucket", "anchor", "start", "strings")).alias("places"))
     )
     spans = (
         texts.join(places, ["doc", "row"]).mapInArrow(cut_segments, RUNS_DDL + ", segments binary")
