@@ -242,7 +242,13 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
         F.coalesce(F.col(key).cast("long"), F.lit(least)).alias("doc"),
         F.hash(text).alias("row"), F.coalesce(text, F.lit("")).alias("text"),
     )
-    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    # A copy of a whole text goes entirely and has nothing that its original lacks.
+    named = texts.select("doc", "row", F.md5(F.col("text").cast("binary")).alias("digest"))
+    originals = named.groupBy("digest").agg(F.min("doc").alias("original"))
+    copies = named.join(originals, "digest").where("original < doc").select("doc", "row", F.lit(True).alias("copy"))
+    texts = texts.join(copies.distinct(), ["doc", "row"], "left")
+    first = texts.where("copy is null")
+    total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     n_buckets = -(-total // TASK_BYTES) or 1
 
     def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -258,19 +264,22 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
                 })
 
     places = (
-        texts.mapInArrow(find_anchors, RUNS_DDL)
+        first.mapInArrow(find_anchors, RUNS_DDL)
         .groupBy("bucket").applyInArrow(
             shared_runs, "bucket int, doc bigint, row int, anchor int, start int, strings int")
         .groupBy("doc", "row")
         .agg(F.collect_list(F.struct("bucket", "anchor", "start", "strings")).alias("places"))
     )
     spans = (
-        texts.join(places, ["doc", "row"]).mapInArrow(cut_segments, RUNS_DDL + ", segments binary")
+        first.join(places, ["doc", "row"]).mapInArrow(cut_segments, RUNS_DDL + ", segments binary")
         .groupBy("bucket").applyInArrow(repeats, "doc bigint, row int, begin int, end int")
         .groupBy("doc", "row").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
     )
     merged = F.arrow_udf(merged_spans, f"struct<kept: binary, spans: {SPANS_DDL}>")
-    joined = texts.join(spans, ["doc", "row"], "left").select("doc", "text", merged("text", "spans").alias("merged"))
+    size = F.octet_length("text")
+    whole = F.array(F.struct(F.lit(0).alias("begin"), size.alias("end")))
+    removed = F.when(F.col("copy") & (size >= LENGTH), whole).otherwise(F.col("spans"))
+    joined = texts.join(spans, ["doc", "row"], "left").select("doc", "text", merged("text", removed).alias("merged"))
     return joined.select(
         F.nullif("doc", F.lit(least)).alias(key), F.octet_length("text").cast("long").alias("n_bytes"), "merged.*"
     )
