@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 # Blanks that part words: space, tab, line feed, vertical tab, form feed, carriage return.
 IS_BLANK = np.zeros(256, bool)
@@ -38,7 +38,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=2)
 def _powers(base: int, n: int) -> np.ndarray:
     steps = np.full(n, base, np.uint64)
     steps[0] = 1
@@ -104,15 +104,14 @@ class FlatTexts:
     @cached_property
     def _prefix(self) -> np.ndarray:
         prefix = np.zeros(len(self.data) + 1, np.uint64)
-        size = 1 << max(12, int(len(self.data)).bit_length())
-        np.cumsum(_BYTE_VALUES[self.data] * _powers(_BASE, size)[: len(self.data)], out=prefix[1:])
+        powers = _powers(_BASE, max(SLICE_BYTES, len(self.data)) + 1)
+        np.cumsum(_BYTE_VALUES[self.data] * powers[: len(self.data)], out=prefix[1:])
         return prefix
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """64-bit hash of the bytes of each span; the same in every process."""
-        size = 1 << max(12, int(len(self.data)).bit_length())
-        back = _powers(_INVERSE, size)
-        spans = (self._prefix[ends] - self._prefix[starts]) * back[np.minimum(starts, size - 1)]
+        back = _powers(_INVERSE, max(SLICE_BYTES, len(self.data)) + 1)
+        spans = (self._prefix[ends] - self._prefix[starts]) * back[starts]
         return mixed(spans + (ends - starts).astype(np.uint64))
 
 

@@ -93,12 +93,12 @@ def repeated_runs(later: pa.Array, earlier: pa.Array, shift: pa.Array, places: p
 def without_lines(column: pa.Array, removed: pa.Array) -> pa.Array:
     """Texts without the given lines and the blank ones between two of them."""
     out = []
-    for text, gone in zip(column.to_pylist(), removed.to_pylist(), strict=True):
-        if not gone:
+    for text, gone in zip(column, removed, strict=True):
+        if not gone.is_valid:
             out.append(text)
             continue
-        gone, kept, n, last = set(gone), [], -1, False
-        for line in text.split("\n"):
+        gone, kept, n, last = set(gone.as_py()), [], -1, False
+        for line in text.as_py().split("\n"):
             if line.strip(" \t\v\f\r"):
                 n += 1
                 last = n in gone
