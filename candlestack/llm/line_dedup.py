@@ -145,7 +145,8 @@ def dedup_lines(docs: DataFrame, text: str = "text", key: str = "doc_id") -> Dat
     removed = stored(repeated_lines(docs, text, key), "repeated-lines")
     identity = F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("text_hash"))
     rows = docs.select(identity.alias("id"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
-    joined = rows.join(removed, "id", "left")
+    # The repeats grow with the documents, so they are joined by a merge at any size.
+    joined = rows.join(removed.hint("merge"), "id", "left")
     shorter = F.when(
         F.col("removed").isNotNull(), F.arrow_udf(without_lines, "string")(f"row.{text}", "removed")
     ).otherwise(F.col(f"row.{text}"))
