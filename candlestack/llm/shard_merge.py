@@ -60,6 +60,8 @@ def common_prefixes(shards: list[Shard], length: int) -> tuple[np.ndarray, np.nd
     rows = np.arange(len(front), dtype=np.int32)
     group = np.zeros(len(front), np.int32)
     for _ in range(length):
+        if not len(rows):
+            break
         byte = front[rows]
         order = np.argsort(byte, kind="stable")
         rows, byte, group = in_front[rows[order]], byte[order], group[order]
