@@ -149,8 +149,16 @@ def quality_summary(quality: DataFrame) -> DataFrame:
     """Per-symbol quality rows plus one overall row (symbol null, is_total
     true).  Counts are summed skipping nulls; the overall completeness is a
     ratio of sums, not an average of rates."""
-    rolled = quality.rollup("symbol").agg(
-        F.grouping("symbol").alias("g"),
+    counts = ("expected_hours", "present_unique_hours", "missing_hours", "duplicate_rows")
+    # Every row counts for its symbol and for the total; a row without counts makes
+    # sure that there is a total.
+    total = F.struct(F.lit(None).cast("string").alias("symbol"), F.lit(1).alias("g"))
+    own = F.struct(F.col("symbol"), F.lit(0).alias("g"))
+    none = quality.sparkSession.range(1).select(
+        total.alias("k"), *[F.lit(None).cast("long").alias(c) for c in counts]
+    )
+    rolled = quality.select(F.explode(F.array(own, total)).alias("k"), *counts).unionByName(none)
+    rolled = rolled.groupBy("k.symbol", "k.g").agg(
         F.sum("expected_hours").alias("expected_hours"),
         F.sum("present_unique_hours").alias("present_unique_hours"),
         F.sum("missing_hours").alias("missing_hours"),

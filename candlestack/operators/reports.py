@@ -98,7 +98,7 @@ def report_anomalies_by_type(events: DataFrame) -> DataFrame:
             F.struct(
                 F.lit(kind).alias("anomaly_type"),
                 F.col(c).cast("long").alias("events"),
-                (F.col(c) / total).alias("share"),
+                F.try_divide(F.col(c), total).alias("share"),
             )
             for kind, c in ((RETURN_SPIKE, "r"), (VOLUME_SPIKE, "v"))
         ]

@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlestack import schemas as S
-from candlestack.operators import anomalies, bars, daily, merge, quality, reports, symbols
+from candlestack.operators import anomalies, bars, daily, merge, planning, quality, reports, symbols
 from candlestack.sources import csv, pages as page_ops
 from candlestack.operators.joins import join_small
+from candlestack.sources.fetch import Fetch, fetch_pages
 from candlestack.sources.table_set import publish_tables, read_published
 from candlestack.sources.tables import write_fact_klines
 
@@ -86,6 +87,31 @@ def ingest_kline_pages(
     return spark.read.parquet(fact_path), spark.read.parquet(quarantine_path)
 
 
+def download_bars(
+    spark: SparkSession, slices: DataFrame, fetch: Fetch, out: str, limit: int = S.DEFAULT_PAGE_LIMIT
+) -> DataFrame:
+    """From planned ranges to stored bars: fetches every slice until it is covered,
+    stores the pages, and writes their bars as the fact table ``<out>/fact_klines``,
+    each bar once.  Returns the stored bars."""
+    fetch_pages(slices, fetch, limit=limit).write.mode("overwrite").parquet(f"{out}/kline_pages")
+    pages = spark.read.parquet(f"{out}/kline_pages")
+    quarantine = page_ops.invalid_pages(pages)
+    quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
+    once = merge.winning_page_bars(page_ops.page_bars_with_fetch(pages))
+    write_fact_klines(once, f"{out}/fact_klines")
+    return spark.read.parquet(f"{out}/fact_klines")
+
+
+def refill_missing_bars(spark: SparkSession, fact: DataFrame, fetch: Fetch, out: str) -> DataFrame:
+    """Downloads only the runs of missing hours, in each interval that the symbol has,
+    and stores the bars with those found added as ``<out>/merged``."""
+    gaps = planning.plan_gap_requests(quality.missing_bar_runs(fact))
+    intervals = fact.select("symbol", "interval").distinct()
+    found = download_bars(spark, gaps.join(intervals, "symbol"), fetch, f"{out}/download")
+    write_fact_klines(bars.union_batches(fact.select(*S.FACT_COLUMNS), found), f"{out}/merged")
+    return spark.read.parquet(f"{out}/merged")
+
+
 def refresh_from_pages(
     spark: SparkSession, pages: DataFrame, work_dir: str, z_thresh: float = S.DEFAULT_Z_THRESHOLD
 ) -> DataFrame:

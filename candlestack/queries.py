@@ -17,7 +17,9 @@ from candlestack import schemas as S
 from candlestack.operators import anomalies, bars, daily, merge, planning, quality, reports, symbols
 from candlestack.plans import jobs
 from candlestack.sources import pages as page_ops
-from candlestack.sources.tables import read_fact_klines, read_kline_pages, read_tracked_symbols
+from candlestack.sources.tables import (
+    read_fact_klines, read_kline_pages, read_tracked_symbols, table_path,
+)
 from candlestack.sources.workspace import new_run_dir
 from candlestack.streaming import jobs as stream_jobs
 from candlestack.streaming.jobs import StreamSource
@@ -340,11 +342,11 @@ def refresh_dashboard_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 # returns the current table.
 
 def _bar_source(data_dir: str) -> StreamSource:
-    return StreamSource(data_dir, "fact_klines.parquet")
+    return StreamSource.of_table(table_path(data_dir, "fact_klines"))
 
 
 def _page_source(data_dir: str) -> StreamSource:
-    return StreamSource(data_dir, "kline_pages.parquet")
+    return StreamSource.of_table(table_path(data_dir, "kline_pages"))
 
 
 def stream_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

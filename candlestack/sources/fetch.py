@@ -2,7 +2,7 @@
 
 The download range of each symbol is cut beforehand into slices of at most
 ``limit`` bars (:func:`candlestack.operators.planning.plan_request_slices`),
-so each slice needs exactly one request and slices are independent.  The
+so a slice of bars as long as planned needs one request; shorter bars need more.  The
 slices are spread over ``parallelism`` partitions and each Python worker
 calls the supplied ``fetch`` for its slices, one Arrow batch at a time; the
 partition count bounds the number of requests in flight.
@@ -15,6 +15,8 @@ request itself, so a retried request keeps its id.
 
 from __future__ import annotations
 
+import hashlib
+import json
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -25,28 +27,49 @@ from candlestack import schemas as S
 
 Fetch = Callable[[str, str, int, int, int], tuple[int, str]]
 
+_PAGE_COLUMNS = [
+    "page_id", "symbol", "interval", "start_ms", "end_ms", "fetched_at", "http_status", "payload",
+]
 _PAGE_DDL = (
     "page_id bigint, symbol string, interval string, start_ms bigint, end_ms bigint, "
     "fetched_at timestamp, http_status int, payload string"
 )
 
 
+def _next_start(body: str, limit: int) -> int | None:
+    """Where the next request starts after a full answer; None after any other."""
+    try:
+        records = json.loads(body)
+        if isinstance(records, list) and len(records) >= limit:
+            return max(int(r[0]) for r in records) + 1
+    except (ValueError, TypeError, IndexError):
+        pass
+    return None
+
+
+def _page_id(*request: str | int) -> int:
+    digest = hashlib.blake2b(repr(request).encode(), digest_size=8).digest()
+    return int.from_bytes(digest, "big", signed=True)
+
+
 def _call_each(fetch: Fetch, limit: int):
+    def answers(symbol: str, interval: str, start: int, end: int) -> Iterator[tuple]:
+        at: int | None = start
+        while at is not None and at <= end:
+            status, body = fetch(symbol, interval, at, end, limit)
+            fetched = pd.Timestamp.now(tz="UTC")
+            yield _page_id(symbol, interval, at, end), symbol, interval, at, end, fetched, int(status), body
+            following = _next_start(body, limit) if status == 200 else None
+            at = following if following and following > at else None
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            statuses, bodies, fetched = [], [], []
-            for symbol, interval, start, end in zip(
-                batch["symbol"], batch["interval"], batch["start_ms"], batch["end_ms"]
-            ):
-                status, body = fetch(symbol, interval, int(start), int(end), limit)
-                statuses.append(int(status))
-                bodies.append(body)
-                fetched.append(pd.Timestamp.now(tz="UTC"))
-            yield batch.assign(
-                fetched_at=pd.to_datetime(fetched, utc=True),
-                http_status=pd.array(statuses, dtype="int32"),
-                payload=bodies,
-            )[["page_id", "symbol", "interval", "start_ms", "end_ms", "fetched_at", "http_status", "payload"]]
+            for request in batch.itertuples(index=False):
+                pages = pd.DataFrame(
+                    answers(request.symbol, request.interval, int(request.start_ms), int(request.end_ms)),
+                    columns=_PAGE_COLUMNS,
+                )
+                yield pages.astype({"http_status": "int32"})
 
     return run
 
@@ -58,14 +81,17 @@ def fetch_pages(
     limit: int = S.DEFAULT_PAGE_LIMIT,
     parallelism: int = 8,
 ) -> DataFrame:
-    """Calls ``fetch`` once per request slice (columns symbol, slice_start_ms,
-    slice_end_ms) and returns one page row per call, shaped like the stored
-    page table."""
+    """Fetches every request slice (columns symbol, slice_start_ms, slice_end_ms, and
+    interval if the slices differ in it) and returns one page row per call,
+    shaped like the stored page table.
+
+    After a full answer the next call starts 1 ms past its last bar, until an answer
+    is short or the slice is covered."""
     requests = slices.select(
         "symbol",
-        F.lit(interval).alias("interval"),
+        F.col("interval") if "interval" in slices.columns else F.lit(interval).alias("interval"),
         F.col("slice_start_ms").alias("start_ms"),
         F.col("slice_end_ms").alias("end_ms"),
-    ).withColumn("page_id", F.xxhash64("symbol", "interval", "start_ms", "end_ms"))
+    )
     spread = requests.repartition(parallelism)
     return spread.mapInPandas(_call_each(fetch, limit), _PAGE_DDL)

@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 from candlestack import schemas as S
 
 RECORD_WIDTH = 12
-INTEGER_FIELDS = (0, 6, 8)
-NUMERIC_FIELDS = (1, 2, 3, 4, 5, 7, 9, 10)
 # JSON text of a field as the parsed value prints it (canonical, no blanks):
 # an integer number, or any number or quoted numeric string (optional sign,
 # digits with an optional fraction, optional exponent).
-INTEGER_JSON = r"-?[0-9]+"
+# Eighteen digits fit a long, fifteen a time in milliseconds.
+COUNT_JSON = r"-?[0-9]{1,18}"
+TIME_JSON = r"-?[0-9]{1,15}"
 NUMERIC_JSON = (
     r'(-?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?'
     r'|"[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?")'
@@ -32,7 +32,7 @@ NUMERIC_JSON = (
 # A whole 12-field record: the 11 typed fields, then the unused one (any value).
 RECORD_JSON = (
     r"^\["
-    + ",".join(INTEGER_JSON if i in INTEGER_FIELDS else NUMERIC_JSON for i in range(11))
+    + ",".join({0: TIME_JSON, 6: TIME_JSON, 8: COUNT_JSON}.get(i, NUMERIC_JSON) for i in range(11))
     + r",.*\]$"
 )
 RECORDS_AS_TEXT = "array<array<string>>"
@@ -40,7 +40,15 @@ RECORDS_AS_TEXT = "array<array<string>>"
 # Failure reasons, in the order they are tested.
 REASONS = ("http_status", "not_json", "not_array", "width", "not_numeric")
 
-_RECORDS = "try_variant_get(_v, '$', 'array<variant>')"
+# The parser stops after the first value, so a payload is parsed inside an array with a
+# last element of its own: anything after the payload's value then shows.
+_LAST = "end of answer"
+_PARSED = f"""try_parse_json(concat('[', payload, ',"{_LAST}"]'))"""
+_ONE_VALUE = (
+    "size(try_variant_get(_v, '$', 'array<variant>')) = 2 "
+    f"AND try_variant_get(_v, '$[1]', 'string') = '{_LAST}'"
+)
+_RECORDS = "try_variant_get(_v, '$[0]', 'array<variant>')"
 _ROWS = f"transform({_RECORDS}, e -> try_variant_get(e, '$', 'array<variant>'))"
 
 
@@ -67,7 +75,7 @@ def check_pages(pages: DataFrame) -> DataFrame:
     reason it fails.
 
     Reasons, first that applies: ``http_status`` (not 200, or missing), ``not_json``
-    (empty or cut-off body), ``not_array`` (not an array of arrays),
+    (empty or cut-off body, or text after it), ``not_array`` (not an array of arrays),
     ``width`` (a record without exactly 12 fields), ``not_numeric`` (fields
     0, 6, 8 not integers, or fields 1-5, 7, 9, 10 neither numbers nor numeric
     strings).  An empty array is valid and holds no bar.
@@ -75,13 +83,13 @@ def check_pages(pages: DataFrame) -> DataFrame:
     The payload is parsed once into a VARIANT, which keeps JSON types, so an
     integer, a decimal and a numeric string are told apart exactly.
     """
-    parsed = pages.withColumn("_v", F.expr("try_parse_json(payload)"))
+    parsed = pages.withColumn("_v", F.expr(_PARSED))
     with_rows = parsed.withColumn("_rows", F.expr(_ROWS))
     rows = "_rows"
     reason = (
         # A missing status is not 200 either.
         F.when(~F.coalesce(F.col("http_status") == 200, F.lit(False)), "http_status")
-        .when(F.col("_v").isNull(), "not_json")
+        .when(~F.coalesce(F.expr(_ONE_VALUE), F.lit(False)), "not_json")
         .when(
             F.expr(f"{rows} IS NULL OR NOT forall({rows}, r -> r IS NOT NULL)"), "not_array"
         )

@@ -14,6 +14,7 @@ import time
 import uuid
 from collections.abc import Callable, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,7 +51,9 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
     """The newest committed version under ``root``, or None."""
     try:
         log = spark.read.schema("version string, committed_ns long").json(f"{root}/{COMMITS}")
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     row = log.agg(F.max_by("version", F.struct("committed_ns", "version"))).first()
     return row[0] if row else None

@@ -52,6 +52,13 @@ class StreamSource:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
         return reader.parquet(self.folder)
 
+    @classmethod
+    def of_table(cls, path: str, max_files_per_trigger: int | None = None) -> StreamSource:
+        """A table's own files, whether ``path`` is one file or a folder of parts."""
+        # A stream takes a single file only through a pattern, so the name is written as one.
+        folder, _, name = path.rstrip("/").rpartition("/")
+        return cls(f"{folder}/[{name[0]}]{name[1:]}", "*", max_files_per_trigger)
+
 
 def _run(query_builder, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
     writer = query_builder.option("checkpointLocation", checkpoint_dir)
