@@ -51,7 +51,7 @@ def filter_lookback(
 def filter_tracked_symbols(fact: DataFrame, tracked: DataFrame) -> DataFrame:
     """Keeps bars whose symbol is on any user list, compared exactly.  A bar
     appears once however many entries match it (a semi join); the list side
-    is broadcast when a count bounds its size."""
+    is broadcast when its stored size allows."""
     listed = tracked.select("symbol").distinct()
     return join_small(fact, listed, ["symbol"], "left_semi").select(*S.FACT_COLUMNS)
 

@@ -1,40 +1,28 @@
-"""Joins whose small side is broadcast only behind a measured size bound."""
+"""Joins with a side that is usually small but has no bound."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest small side, in rows, that is broadcast.  Key-only sides of a few
-# columns stay far below the default 8 GiB broadcast limit at this size.
-DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
+from candlestack.sources.workspace import stored
 
 
 def join_small(
-    large: DataFrame,
-    small: DataFrame,
-    on: Sequence[str],
-    how: str,
-    max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
-    null_safe: bool = False,
+    large: DataFrame, small: DataFrame, on: Sequence[str], how: str, null_safe: bool = False
 ) -> DataFrame:
-    """Joins ``large`` with ``small``, broadcasting ``small`` only when a count
-    proves it holds at most ``max_rows`` rows.
+    """Joins ``large`` with ``small``, which is stored first.
 
-    The small side is persisted before it is counted, so the count and the
-    join read it once.  Beyond the bound the join is left to the planner (a
-    shuffled sort-merge join, re-planned by AQE at run time), which scales
-    with the data instead of failing on an oversized broadcast.
+    Spark then knows its size in bytes and broadcasts it under
+    ``spark.sql.autoBroadcastJoinThreshold``; above that both sides are shuffled.
+    Nothing stays cached.
 
     With ``null_safe`` the keys match with ``<=>`` (null equals null); use it
     for semi and anti joins, whose output has only the columns of ``large``.
     """
-    small = small.persist(StorageLevel.MEMORY_AND_DISK)
-    right = F.broadcast(small) if small.count() <= max_rows else small
+    right = stored(small, "join")
     if not null_safe:
         return large.join(right, list(on), how)
     cond = reduce(lambda a, b: a & b, [large[c].eqNullSafe(right[c]) for c in on])

@@ -8,7 +8,7 @@ unchanged.  Applying the same pages twice changes nothing.
 
 Plan shape: page bars are reduced to one winner per key first (an aggregate
 with map-side partial aggregation), then the stored table is anti-joined on
-the key.  The winners side is broadcast when its counted size allows, so the
+the key.  The winners side is broadcast when its stored size allows, so the
 large stored table is scanned once and never shuffled; beyond the bound the
 planner falls back to a shuffled join.
 """
@@ -25,14 +25,19 @@ from candlestack.operators.joins import join_small
 _BAR_VALUES = [c for c in S.FACT_COLUMNS if c not in BAR_KEY]
 
 
-def winning_page_bars(bars_with_fetch: DataFrame) -> DataFrame:
-    """One bar per key: the one from the latest fetch, ties to the greater page id."""
+FETCH = ("fetched_at", "page_id")
+
+
+def winning_page_bars(bars_with_fetch: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One bar per key: the one from the latest fetch, ties to the greater page id.
+
+    With ``FETCH`` kept, winners of several parts can compete again."""
     winner = F.max_by(
-        F.struct(*[F.col(c) for c in _BAR_VALUES]),
+        F.struct(*[F.col(c) for c in (*_BAR_VALUES, *keep)]),
         F.struct(F.col("fetched_at"), F.col("page_id")),
     )
     won = bars_with_fetch.groupBy(*BAR_KEY).agg(winner.alias("_w"))
-    return won.select(*BAR_KEY, "_w.*").select(*S.FACT_COLUMNS)
+    return won.select(*BAR_KEY, "_w.*").select(*S.FACT_COLUMNS, *keep)
 
 
 def upsert_klines(stored: DataFrame, winners: DataFrame) -> DataFrame:

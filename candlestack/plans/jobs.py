@@ -240,7 +240,7 @@ def refresh_kpi_tables_for_touched_symbols(
     merged with the winning page bars and re-aggregated; the merged bars of
     those symbols are stored under ``bars_dir`` (with the bar table
     partitioned by symbol they replace exactly the touched partitions).  The
-    touched-symbol list is counted before it is broadcast; symbols match
+    touched-symbol list is stored before it is joined; symbols match
     null-safely.  Publishes and returns a new version of the set."""
     winners_path = f"{bars_dir}/page_winners"
     merge.winning_page_bars(page_ops.page_bars_with_fetch(pages)).write.mode(

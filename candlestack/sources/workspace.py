@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -36,3 +36,14 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder for one run of a job under the shared folder."""
     return f"{shared_dir(spark)}/{job}/run-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Writes the rows once and reads them back.
+
+    A lost executor then costs no earlier step again, and Spark knows the
+    table's size in bytes when it picks how to join it.
+    """
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

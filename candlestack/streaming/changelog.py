@@ -16,7 +16,7 @@ readers then take that table plus only the later batch folders, which the
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,11 +30,11 @@ COMPACTED = "current"
 FOLDED = "folded_through"
 
 
-def batch_writer(sink_dir: str):
-    """foreachBatch function writing each micro-batch to its own folder."""
+def batch_writer(sink_dir: str, reduce: Callable[[DataFrame], DataFrame] = lambda batch: batch):
+    """foreachBatch function writing each micro-batch, reduced, to its own folder."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink_dir}/{BATCH_COLUMN}={batch_id}")
+        reduce(batch).write.mode("overwrite").parquet(f"{sink_dir}/{BATCH_COLUMN}={batch_id}")
 
     return write
 

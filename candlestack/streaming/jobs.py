@@ -1,9 +1,10 @@
 """Streaming jobs over arriving bars and service pages.
 
-The batch operators are reused on streaming DataFrames: the daily rollup,
-bar-time counts and merge winners are stateful streaming aggregates without
-a watermark, so no row is ever dropped for arriving late, and each key's
-state holds one small aggregate buffer, not the rows.  Results that depend
+The batch operators are reused on streaming DataFrames.  The daily rollup is a
+stateful streaming aggregate without a watermark, so no row is ever dropped for
+arriving late; its state holds one small buffer per symbol and day.  Bar-time
+counts and merge winners keep no state: each micro-batch stores its own part,
+and readers combine the parts.  Results that depend
 on a symbol's whole history (KPI windows, z-scores) are recomputed from the
 current aggregate table, which is small: one row per symbol and day.
 
@@ -20,16 +21,15 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from candlestack import schemas as S
 from candlestack.operators import anomalies, daily, merge, quality, reports
-from candlestack.operators.bars import BAR_KEY
 from candlestack.sources import pages as page_ops
 from candlestack.sources.tables import write_fact_klines
 from candlestack.streaming.changelog import (
     batch_writer,
     compact_changelog,
-    latest_per_key,
     newest_rows,
     read_batches,
 )
@@ -120,11 +120,12 @@ def _time_counts(bars: DataFrame) -> DataFrame:
 def run_bar_time_counts_stream(
     spark: SparkSession, source: StreamSource, work_dir: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Keeps a count of received rows per (symbol, open time), the state the
-    quality report needs; streaming cannot count distinct values directly."""
-    counts = _time_counts(source.read(spark, S.FACT_KLINES))
-    builder = counts.writeStream.outputMode("update").foreachBatch(
-        batch_writer(f"{work_dir}/bar_time_counts")
+    """Counts received rows per (symbol, open time), which the quality report needs.
+
+    Each micro-batch stores its own counts, and readers add them up, so the stream
+    keeps no state that grows with all data received."""
+    builder = source.read(spark, S.FACT_KLINES).writeStream.foreachBatch(
+        batch_writer(f"{work_dir}/bar_time_counts", _time_counts)
     )
     return _run(builder, f"{work_dir}/_checkpoints/bar_time_counts", available_now)
 
@@ -132,8 +133,8 @@ def run_bar_time_counts_stream(
 def current_data_quality(spark: SparkSession, work_dir: str) -> DataFrame:
     """data_quality over everything received so far."""
     schema = _time_counts(spark.createDataFrame([], S.FACT_KLINES)).schema
-    changes = read_batches(spark, f"{work_dir}/bar_time_counts", schema)
-    counts = latest_per_key(changes, ["symbol", "open_time_utc"])
+    parts = read_batches(spark, f"{work_dir}/bar_time_counts", schema)
+    counts = parts.groupBy("symbol", "open_time_utc").agg(F.sum("n").alias("n"))
     return quality.quality_from_time_counts(counts)
 
 
@@ -196,13 +197,17 @@ def run_upsert_stream(
 ) -> list[StreamingQuery]:
     """Keeps, per bar key, the page bar of the latest fetch (ties to the
     greater page id) whatever order pages arrive in, and sets invalid pages
-    aside.  Two queries over one source, each with its own checkpoint."""
+    aside.  Two queries over one source, each with its own checkpoint.
+
+    Each micro-batch stores the winners among its own bars with their fetch, and
+    readers pick the winners of all, so the stream keeps no state."""
     pages = source.read(spark, S.KLINE_PAGES)
-    winners = merge.winning_page_bars(page_ops.page_bars_with_fetch(pages))
+
+    def winners(batch: DataFrame) -> DataFrame:
+        return merge.winning_page_bars(page_ops.page_bars_with_fetch(batch), merge.FETCH)
+
     q1 = _run(
-        winners.writeStream.outputMode("update").foreachBatch(
-            batch_writer(f"{work_dir}/page_winners")
-        ),
+        pages.writeStream.foreachBatch(batch_writer(f"{work_dir}/page_winners", winners)),
         f"{work_dir}/_checkpoints/page_winners",
         available_now,
     )
@@ -217,6 +222,6 @@ def run_upsert_stream(
 
 def current_upserted_fact(spark: SparkSession, stored: DataFrame, work_dir: str) -> DataFrame:
     """The stored bar table with every page bar received so far merged in."""
-    changes = read_batches(spark, f"{work_dir}/page_winners", S.FACT_KLINES)
-    winners = latest_per_key(changes, BAR_KEY).select(*S.FACT_COLUMNS)
-    return merge.upsert_klines(stored, winners)
+    fetch = [f for f in S.KLINE_PAGES.fields if f.name in merge.FETCH]
+    parts = read_batches(spark, f"{work_dir}/page_winners", StructType([*S.FACT_KLINES.fields, *fetch]))
+    return merge.upsert_klines(stored, merge.winning_page_bars(parts))

@@ -3,8 +3,8 @@
 These check what Catalyst makes of the operators, not their results:
 filters and column lists reach the Parquet scan, aggregates reduce rows
 before every exchange, per-symbol windows see reduced rows, Python stays
-out of the KPI path, and a join broadcasts its small side only when a count
-bounds it.
+out of the KPI path, and a join broadcasts its small side only when its
+stored size bounds it.
 """
 
 from __future__ import annotations
@@ -107,13 +107,18 @@ def test_no_python_in_the_plan(spark, small_dir, name):
     assert "MapInPandas" not in plan
 
 
-def test_small_side_is_broadcast_only_under_its_bound(spark, no_auto_broadcast):
+def test_small_side_is_broadcast_by_its_stored_size(spark):
     large = spark.range(1000).withColumnRenamed("id", "k")
     small = spark.range(10).withColumnRenamed("id", "k")
     assert "BroadcastHashJoin" in plan_text(join_small(large, small, ["k"], "inner"))
-    over = plan_text(join_small(large, small, ["k"], "inner", max_rows=5))
-    assert "BroadcastHashJoin" not in over
-    assert "SortMergeJoin" in over
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+
+
+def test_large_side_is_never_broadcast(spark, no_auto_broadcast):
+    large = spark.range(1000).withColumnRenamed("id", "k")
+    plan = plan_text(join_small(large, large, ["k"], "left_semi"))
+    assert "BroadcastHashJoin" not in plan
+    assert "SortMergeJoin" in plan
 
 
 def test_null_safe_semi_and_anti_joins_match_null_keys(spark):
