@@ -111,3 +111,16 @@ def threshold_sweep(daily: DataFrame, thresholds: Sequence[float] = SWEEP_THRESH
         ]
     )
     return one_row.select(F.inline(rows))
+
+
+def event_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Events that only one of two event tables has: ``added`` or ``removed``.
+
+    An event is a date, symbol and type; one on both sides gives no row, whatever its score."""
+    sides = before.select("date", "symbol", "anomaly_type", "score", F.lit("removed").alias("change")).unionByName(
+        after.select("date", "symbol", "anomaly_type", "score", F.lit("added").alias("change"))
+    )
+    merged = sides.groupBy("date", "symbol", "anomaly_type").agg(
+        F.min("change").alias("change"), F.max("change").alias("other"), F.max("score").alias("score")
+    )
+    return merged.where(F.col("change") == F.col("other")).select("date", "symbol", "anomaly_type", "change", "score")

@@ -12,6 +12,7 @@ from candlestack import schemas as S
 from candlestack.operators.joins import join_small
 
 BAR_KEY = ["symbol", "market", "interval", "open_time_utc"]
+PRICES = ("open", "high", "low", "close")
 
 
 def epoch_micros(instant: datetime) -> int:
@@ -132,6 +133,32 @@ def preview_fact(fact: DataFrame, n: int = 3) -> DataFrame:
     return ordered_head(fact, [F.col("symbol").asc(), F.col("open_time_utc").asc_nulls_last()], n)
 
 
+def resample_hourly(fact: DataFrame) -> DataFrame:
+    """Bars of an hour or less as hourly bars, one series per stored interval.
+
+    The first and last known price of the hour open and close it; bars at the same time
+    go to the greater price.  NaN counts as null.  Repeated bars count every time in the sums."""
+    at = F.col("open_time_utc")
+    hour = F.date_trunc("hour", at)
+    known = {c: F.when(~F.isnan(c), F.col(c)) for c in (*PRICES, "volume_base", "quote_asset_volume")}
+    first = F.min(F.when(known["open"].isNotNull(), F.struct(at, (-known["open"]).alias("price"))))
+    last = F.max(F.when(known["close"].isNotNull(), F.struct(at, known["close"].alias("price"))))
+    total = lambda c: F.coalesce(F.sum(known[c]), F.lit(0.0)).alias(c)
+    hourly = fact.where(F.col("interval").isin("1s", "15m", "1h") & at.isNotNull()).groupBy(
+        "symbol", "market", F.col("interval").alias("source_interval"), hour.alias("hour")
+    ).agg(
+        (-first["price"]).alias("open"), F.max(known["high"]).alias("high"), F.min(known["low"]).alias("low"),
+        last["price"].alias("close"), total("volume_base"), total("quote_asset_volume"),
+        F.coalesce(F.sum("trades_count"), F.lit(0)).alias("trades_count"),
+    )
+    return hourly.select(
+        F.col("hour").alias("open_time_utc"),
+        (F.col("hour") + F.expr("interval 3599.999 seconds")).alias("close_time_utc"),
+        "symbol", "market", F.lit("1h").alias("interval"), "source_interval",
+        *PRICES, "volume_base", "quote_asset_volume", "trades_count",
+    )
+
+
 __all__ = [
     "BAR_KEY",
     "dedup_fact_klines",
@@ -144,4 +171,5 @@ __all__ = [
     "timestamp_literal",
     "union_batches",
     "with_bar_check",
+    "resample_hourly",
 ]

@@ -336,6 +336,15 @@ def refresh_dashboard_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.refresh_dashboard_reports(spark, _fact(spark, data_dir), out)
 
 
+def resample_hourly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bars.resample_hourly(_fact(spark, data_dir))
+
+
+def anomaly_changes_after_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    return anomalies.event_changes(
+        _events(spark, data_dir), refresh_anomalies_after_upsert(spark, data_dir)
+    )
+
 
 # --- streaming --------------------------------------------------------------
 # Each runs the stream over everything that has arrived in the folder, then

@@ -10,7 +10,7 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from candlestack import queries, schemas as S
-from candlestack.operators import quality, reports
+from candlestack.operators import anomalies, bars, quality, reports
 from candlestack.plans import jobs
 from candlestack.sources import csv, fetch, pages as page_ops
 from tests.bars import T0, bar, fact_df
@@ -77,8 +77,8 @@ def test_a_full_answer_is_followed_up(spark, scratch_dir):
     pages = fetch.fetch_pages(slices, quarter_hours, interval="15m", limit=10).collect()
     assert len({p.page_id for p in pages}) == len(pages) == 6
     assert sorted(p.start_ms for p in pages if p.symbol == "A") == [0, 8_100_001, 17_100_001, 26_100_001, 35_100_001]
-    bars = jobs.download_bars(spark, slices.withColumn("interval", F.lit("15m")), quarter_hours, scratch_dir, limit=10)
-    assert sorted(r["count"] for r in bars.groupBy("symbol").count().collect()) == [1, 41]
+    found = jobs.download_bars(spark, slices.withColumn("interval", F.lit("15m")), quarter_hours, scratch_dir, limit=10)
+    assert sorted(r["count"] for r in found.groupBy("symbol").count().collect()) == [1, 41]
 
 
 def hours(symbol: str, interval: str, start_ms: int, end_ms: int, limit: int) -> tuple[int, str]:
@@ -94,3 +94,22 @@ def test_refill_adds_only_missing_hours(spark, scratch_dir):
     assert sorted((r.open_time_utc.hour, r.close) for r in filled.collect()) == [
         (0, 5.0), (1, 5.0), (1, 5.0), (2, 1.0), (3, 1.0), (5, 1.0), (6, 1.0), (7, 5.0)]
     assert jobs.refill_missing_bars(spark, filled, hours, f"{scratch_dir}/again").count() == filled.count()
+
+
+def test_short_bars_become_hourly_ones(spark):
+    nan = float("nan")
+    rows = [bar(0.25, 3, symbol="A", interval="15m", open_=2, high=4, low=1), bar(0, nan, symbol="A", interval="15m", open_=nan, high=9, low=nan),
+            bar(0.25, 5, symbol="A", interval="15m", open_=7, high=4, low=1), bar(1, 8, symbol="A", interval="15m"),
+            bar(0, 1, symbol="A", interval="4h"), bar(None, 1, symbol="A")]
+    hourly = bars.resample_hourly(fact_df(spark, rows)).orderBy("open_time_utc").collect()
+    assert [(r.open_time_utc.hour, r.open, r.high, r.low, r.close, r.volume_base, r.trades_count) for r in hourly] == [
+        (0, 7.0, 9.0, 1.0, 5.0, 3.0, 3), (1, 8.0, 8.0, 8.0, 8.0, 1.0, 1)]
+    assert (hourly[0].close_time_utc - hourly[0].open_time_utc).total_seconds() == 3599.999
+
+
+def test_events_on_one_side_only(spark):
+    schema = "date string, symbol string, anomaly_type string, score double"
+    before = spark.createDataFrame([("d", "A", "x", 3.5), ("d", "B", "x", 4.0), ("d", "B", "x", 5.0)], schema)
+    after = spark.createDataFrame([("d", "A", "x", 9.0), ("e", "A", "x", 3.1)], schema)
+    changes = anomalies.event_changes(before, after).collect()
+    assert sorted(map(tuple, changes)) == [("d", "B", "x", "removed", 5.0), ("e", "A", "x", "added", 3.1)]
