@@ -63,6 +63,32 @@ def plan_gap_requests(
     return slices.select("symbol", "s.slice_start_ms", "s.slice_end_ms")
 
 
+def plan_catch_up_requests(
+    fact: DataFrame,
+    tracked: DataFrame,
+    as_of: datetime,
+    days_back: int = S.DEFAULT_DAYS_BACK,
+    limit: int = S.DEFAULT_PAGE_LIMIT,
+    step_ms: int = S.MS_PER_HOUR,
+    list_name: str = "core",
+) -> DataFrame:
+    """Request slices from each listed symbol's last stored bar up to ``as_of``, per
+    stored interval.  The last bar is asked for again, as it may have been stored
+    before it closed.  A symbol without stored bars gets the whole look-back of hourly bars."""
+    end_ms = epoch_micros(as_of) // 1000
+    symbols = tracked.where(F.col("list_name") == list_name).select("symbol").distinct()
+    last = fact.groupBy("symbol", "interval").agg(F.max("open_time_utc").alias("last")).where(
+        "last is not null and interval is not null"
+    )
+    start_ms = F.coalesce(F.unix_millis("last"), F.lit(end_ms - days_back * S.MS_PER_DAY))
+    slices = symbols.join(last, "symbol", "left").select(
+        "symbol",
+        F.coalesce("interval", F.lit(S.DEFAULT_INTERVAL)).alias("interval"),
+        F.explode(slice_range(start_ms, F.lit(end_ms), limit, step_ms)).alias("s"),
+    )
+    return slices.select("symbol", "interval", "s.slice_start_ms", "s.slice_end_ms")
+
+
 def next_page_cursor(pages: DataFrame, limit: int = S.DEFAULT_PAGE_LIMIT) -> DataFrame:
     """Where each symbol and interval's next request must start, and whether
     its download is complete.

@@ -12,6 +12,7 @@ stored table, not from the raw input.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -112,6 +113,17 @@ def refill_missing_bars(spark: SparkSession, fact: DataFrame, fetch: Fetch, out:
     return spark.read.parquet(f"{out}/merged")
 
 
+def catch_up_bars(
+    spark: SparkSession, fact: DataFrame, tracked: DataFrame, fetch: Fetch, as_of: datetime, out: str
+) -> DataFrame:
+    """Downloads what came since each listed symbol's last stored bar and stores the
+    bars with it merged in as ``<out>/merged``; a downloaded bar replaces its stored copies."""
+    slices = planning.plan_catch_up_requests(fact, tracked, as_of)
+    found = download_bars(spark, slices, fetch, f"{out}/download")
+    write_fact_klines(merge.upsert_klines(fact, found), f"{out}/merged")
+    return spark.read.parquet(f"{out}/merged")
+
+
 def refresh_from_pages(
     spark: SparkSession, pages: DataFrame, work_dir: str, z_thresh: float = S.DEFAULT_Z_THRESHOLD
 ) -> DataFrame:
@@ -284,12 +296,11 @@ def dedup_fact_klines(spark: SparkSession, fact: DataFrame, out_path: str) -> Da
 def validate_fact_klines(
     spark: SparkSession, fact: DataFrame, rejected_path: str, checked_path: str
 ) -> DataFrame:
-    """Checks every bar row once: rows breaking a bar rule go to
-    ``rejected_path`` with the first broken rule, the others to
-    ``checked_path``.  Returns the rejected rows as stored."""
-    flagged_path = f"{rejected_path.rstrip('/')}_flagged"
-    bars.with_bar_check(fact).write.mode("overwrite").parquet(flagged_path)
-    flagged = spark.read.parquet(flagged_path)
+    """Sorts bar rows by the bar rules: those breaking one go to ``rejected_path``
+    with the first broken rule, the others to ``checked_path``.  Returns the
+    rejected rows as stored.  The rules cost less than storing their outcome, so
+    each output is a filtered pass of its own."""
+    flagged = bars.with_bar_check(fact)
     flagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(rejected_path)
     write_fact_klines(flagged.where(F.col("reason").isNull()).drop("reason"), checked_path)
     return spark.read.parquet(rejected_path)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import sys
+from datetime import timedelta
 
 import pytest
 from pyspark import cloudpickle
@@ -96,6 +97,20 @@ def test_refill_adds_only_missing_hours(spark, scratch_dir):
     assert jobs.refill_missing_bars(spark, filled, hours, f"{scratch_dir}/again").count() == filled.count()
 
 
+def test_catching_up_replaces_the_last_bar_and_adds_newer_ones(spark, scratch_dir):
+    fact = fact_df(spark, [bar(0, 5, symbol="A"), bar(1, 5, symbol="A"), bar(1, 6, symbol="A"), bar(None, 5, symbol="A"), bar(1, 5, symbol="B")])
+    tracked = spark.createDataFrame([("A", "core"), ("A", "core"), ("B", "watch"), ("C", "core")], "symbol string, list_name string")
+    as_of = T0 + timedelta(hours=3)
+    merged = jobs.catch_up_bars(spark, fact, tracked, hours, as_of, f"{scratch_dir}/once")
+    a_and_b = [(r.symbol, r.open_time_utc and r.open_time_utc.hour, r.close) for r in merged.where("symbol < 'C'").collect()]
+    assert sorted(a_and_b, key=str) == [
+        ("A", 0, 5.0), ("A", 1, 1.0), ("A", 2, 1.0), ("A", 3, 1.0), ("A", None, 5.0), ("B", 1, 5.0)]
+    # Never stored before: the whole look-back, both ends included.
+    assert merged.where("symbol = 'C'").count() == 180 * 24 + 1
+    again = jobs.catch_up_bars(spark, merged, tracked, hours, as_of, f"{scratch_dir}/again")
+    assert again.exceptAll(merged).count() == merged.exceptAll(again).count() == 0
+
+
 def test_short_bars_become_hourly_ones(spark):
     nan = float("nan")
     rows = [bar(0.25, 3, symbol="A", interval="15m", open_=2, high=4, low=1), bar(0, nan, symbol="A", interval="15m", open_=nan, high=9, low=nan),
