@@ -4,7 +4,9 @@ A document is a sequence of line hashes.  Of the hashes of neighbouring line
 pairs, the smallest of every window is a fingerprint, so any long enough run
 that two documents share holds a common one.  Each fingerprint is matched with
 its first occurrence, the match is extended both ways while lines agree, and
-the later run goes.  A long line is a fingerprint of its own.
+the later run goes.  A long line is a fingerprint of its own, and so is a pair of
+short lines that together are long.  So every repeated run of ``LONG_LINE`` words or of
+``WINDOW`` + 1 lines is found.
 """
 
 from __future__ import annotations
@@ -17,9 +19,9 @@ from pyspark.sql import functions as F
 from candlestack.llm.flat_text import FlatTexts, mixed, slices
 from candlestack.sources.workspace import stored
 
-# Neighbouring pairs of lines of which one is chosen. Any repeated run of WINDOW + 1 lines is found.
+# Neighbouring pairs of lines of which one is chosen.
 WINDOW = 2
-# A single line goes, too, if it has so many words.
+# One or two lines go, too, if they have so many words.
 LONG_LINE = 50
 
 LINES_DDL = "struct<lines: array<bigint>, prints: array<struct<hash: bigint, at: int>>>"
@@ -50,7 +52,9 @@ def fingerprints(texts: FlatTexts) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     joined = np.concatenate([[False], text_of[:-1] == text_of[1:], [False]])
     before = np.where(joined[:-1], padded[:-2], last)
     after = padded[2:]
-    chosen = (pairs < last) & ((pairs <= before) | (pairs <= after))
+    following = np.append(n_words[1:], 0)
+    long_pair = (np.maximum(n_words, following) < LONG_LINE) & (n_words + following >= LONG_LINE)
+    chosen = (pairs < last) & ((pairs <= before) | (pairs <= after) | long_pair)
     at = np.concatenate([np.flatnonzero(chosen), np.flatnonzero(n_words >= LONG_LINE)])
     prints = np.concatenate([pairs[chosen], mixed(lines[n_words >= LONG_LINE])])
     order = np.argsort(at, kind="stable")

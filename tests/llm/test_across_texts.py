@@ -101,6 +101,14 @@ def test_repeated_lines(spark):
     assert line_dedup.dedup_lines(documents(spark, []).where("false")).count() == 0
 
 
+def test_two_repeated_lines_of_fifty_words(spark):
+    passages = [prose(100 + i, 50, per_line=25 + i % 3) for i in range(40)]
+    texts = [f"start {n} {i}\n{p}\nend {n} {i}" for n in range(2) for i, p in enumerate(passages)]
+    rows = {r.doc_id: r for r in line_dedup.dedup_lines(documents(spark, texts)).collect()}
+    assert [rows[i].text for i in range(40)] == texts[:40]
+    assert [rows[40 + i].text for i in range(40)] == [f"start 1 {i}\nend 1 {i}" for i in range(40)]
+
+
 def test_test_items_in_long_documents(spark):
     items = {i: prose(100 + i, 12 + 9 * i) for i in range(8)}
     texts = [prose(i, 900) + " " + (items[i].upper() if i % 2 else changed(items[i], 40)) + " " + prose(50 + i, 500) for i in range(8)]
