@@ -8,8 +8,10 @@ sketches are compared by aligning their shingles within a band.
 
 Texts with the same words are one node from the start.  In each group of texts with a
 common sketch, all are compared with the few most central ones, those whose
-sketches are the most common overall, so comparisons grow with the number of texts
-and not with the square of a group's size.
+sketches are the most common overall.  That connects most groups at once.  Where texts
+with a common sketch are still apart, as in a family of forms that differ in more than
+their template, an exact search follows: similar texts must share one of their rarest
+shingles, so all texts that do are compared.
 """
 
 from __future__ import annotations
@@ -132,24 +134,35 @@ def aligned(a: np.ndarray, b: np.ndarray) -> float:
     return n / max(1, len(a) + len(b) - n)
 
 
+def distinct_shingles(column: pa.Array) -> list[np.ndarray]:
+    """The shingles of each text in order; a repeated one counts once."""
+    values = []
+    for texts in slices(column):
+        shingles, text_of, first, _ = labelled_shingles(texts)
+        shingles, text_of = shingles[first], text_of[first]
+        values += np.split(shingles, np.searchsorted(text_of, np.arange(1, len(texts))))
+    return values
+
+
+def shingles_column(column: pa.Array) -> pa.Array:
+    return pa.array([x.view(np.int64) for x in distinct_shingles(column)], pa.list_(pa.int64()))
+
+
 def similarity_column(left: pa.Array, right: pa.Array) -> pa.Array:
     """Similarity of each pair of texts, from 0 to 1; a shingle counts once in a text."""
-    sides = []
-    for column in (left, right):
-        values = []
-        for texts in slices(column):
-            shingles, text_of, first, _ = labelled_shingles(texts)
-            shingles, text_of = shingles[first], text_of[first]
-            values += np.split(shingles, np.searchsorted(text_of, np.arange(1, len(texts))))
-        sides.append(values)
+    sides = distinct_shingles(left), distinct_shingles(right)
     return pa.array([aligned(a, b) for a, b in zip(*sides, strict=True)], pa.float64())
 
 
-def candidate_pairs(sketched: DataFrame) -> DataFrame:
-    """Pairs to compare: ``id`` and ``central``, from rows of ``id`` and ``sketches``."""
+def sketch_members(sketched: DataFrame) -> DataFrame:
+    """Each ``id`` with its sketches that others have, too, and how many have it, ``n``."""
     members = sketched.select("id", F.explode("sketches").alias("sketch"))
     common = members.groupBy("sketch").agg(F.count("*").alias("n")).where("n > 1")
-    members = stored(members.join(common, "sketch"), "sketch-members")
+    return members.join(common, "sketch")
+
+
+def candidate_pairs(members: DataFrame) -> DataFrame:
+    """Pairs to compare first: ``id`` and ``central``."""
     centrality = members.groupBy("id").agg(F.sum("n").alias("centrality"))
     by_centrality = Window.partitionBy("sketch").orderBy(F.desc("centrality"), "id")
     central = (
@@ -159,6 +172,54 @@ def candidate_pairs(sketched: DataFrame) -> DataFrame:
     return members.join(central, "sketch").where(F.col("id") != F.col("central")).select("id", "central").distinct()
 
 
+def still_apart(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Texts that have a sketch in common with one of another group: ``id``, ``group``."""
+    # In smaller sets, every text has been compared with every other.
+    grouped = (
+        members.where(F.col("n") > CENTRAL + 1).join(groups, F.col("id") == F.col("node"), "left")
+        .select("sketch", "id", F.coalesce("group", "id").alias("group"))
+    )
+    several = grouped.groupBy("sketch").agg(F.min("group").alias("least"), F.max("group").alias("most"))
+    return grouped.join(several.where("least != most"), "sketch", "left_semi").select("id", "group").distinct()
+
+
+def pairs_by_rare_shingles(texts: DataFrame) -> DataFrame:
+    """All pairs of texts in different groups that can be similar: ``id``, ``central`` and their groups.
+
+    ``texts`` has one row per ``id``, with its ``group`` and ``shingles``.  With the shingles of all
+    texts in one order, rare ones first, two texts have at most as many in common as follow
+    on the first common one in either.  So that one stands early in both.
+    """
+    # A little less, so that rounding loses no pair.
+    least = LEAST_SIMILAR - 1e-9
+    of_both = least / (1 + least)
+    each = texts.select("id", "group", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    common = (
+        each.groupBy("shingle", "group").agg(F.count("*").alias("n"))
+        .groupBy("shingle").agg(F.sum("n").alias("n"), F.max_by("group", "n").alias("largest"), F.count("*").alias("n_groups"))
+        .where("n_groups > 1")
+    )
+    # Shingles that one group alone has come before all others and need no row.
+    from_end = Window.partitionBy("id").orderBy(F.desc("n"), "shingle")
+    early = (
+        each.join(common, "shingle").withColumn("rest", F.row_number().over(from_end))
+        .where(F.col("rest") >= least * F.col("size"))
+        .select("shingle", "id", "group", "size", "rest", (F.col("group") == F.col("largest")).alias("in_largest"))
+    )
+    early = stored(early, "rare-shingles")
+    longer = early.select("shingle", *[F.col(c).alias(f"other_{c}") for c in early.columns if c != "shingle"])
+    shorter = early.where(F.col("rest") >= 2 * of_both * F.col("size"))
+    similar = (
+        (F.col("size") <= F.col("other_size")) & (F.col("group") != F.col("other_group"))
+        & (F.least("rest", "other_rest") >= of_both * (F.col("size") + F.col("other_size")))
+    )
+    # A shingle's largest group is never joined with itself.
+    pairs = shorter.where("not in_largest").join(longer, "shingle").where(similar).unionByName(
+        shorter.where("in_largest").join(longer.where("not other_in_largest"), "shingle").where(similar)
+    )
+    return pairs.select("id", F.col("other_id").alias("central"), "group", "other_group").distinct()
+
+
 def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Per row of ``docs`` its ``key``, ``text_hash``, ``group`` and ``group_hash``.
 
@@ -177,17 +238,27 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
         F.min("id").alias("first"), F.first("sketches").alias("sketches")
     )
     copies = stored(copies, "distinct-texts")
-    pairs = stored(candidate_pairs(copies.select(F.col("first").alias("id"), "sketches")), "candidate-pairs")
-
+    members = stored(sketch_members(copies.select(F.col("first").alias("id"), "sketches")), "sketch-members")
     texts = docs.select(identity, F.col(text).alias("text"))
-    left = pairs.join(texts, "id").select("id", "central", F.col("text").alias("left"))
-    both = left.join(texts.select(F.col("id").alias("central"), F.col("text").alias("right")), "central")
-    links = both.where(similarity("left", "right") >= LEAST_SIMILAR).select("id", "central")
-    groups = smallest_connected(links)
+
+    def links(pairs: DataFrame) -> DataFrame:
+        left = pairs.join(texts, "id").select(*pairs.columns, F.col("text").alias("left"))
+        both = left.join(texts.select(F.col("id").alias("central"), F.col("text").alias("right")), "central")
+        return both.where(similarity("left", "right") >= LEAST_SIMILAR).select(*pairs.columns)
+
+    groups = smallest_connected(links(stored(candidate_pairs(members), "candidate-pairs")))
+    apart = stored(still_apart(members, groups), "still-apart")
+    shingles = F.arrow_udf(shingles_column, "array<bigint>")("text").alias("shingles")
+    apart = stored(apart.join(texts, "id").dropDuplicates(["id"]).select("id", "group", shingles), "shingles")
+    more = links(stored(pairs_by_rare_shingles(apart), "candidate-pairs"))
+    joined = smallest_connected(more.select("group", "other_group")).select(
+        F.col("node").alias("group"), F.col("group").alias("whole")
+    )
 
     named = (
         copies.join(groups, F.col("first") == F.col("node"), "left")
-        .select(*same_words, F.coalesce("group", "first").alias("group"))
+        .select(*same_words, F.coalesce("group", "first").alias("group")).join(joined, "group", "left")
+        .select(*same_words, F.coalesce("whole", "group").alias("group"))
     )
     alone = rows.where(~F.col("has_words")).select("id", F.col("id").alias("group"))
     grouped = rows.where("has_words").join(named, same_words).select("id", "group").unionByName(alone)

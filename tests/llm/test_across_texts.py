@@ -44,6 +44,18 @@ def test_near_duplicates_are_connected(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(group.values()))
 
 
+def test_near_duplicates_within_a_family_of_forms(spark):
+    form, texts = prose(1, 170, per_line=200), []
+    for i in range(150):
+        entry = prose(1000 + i, 17, per_line=20)
+        texts += [f"{form} {entry} {prose(2000 + 2 * i + k, 16, per_line=20)}" for k in range(2)]
+    group = {r.doc_id: r.group for r in near_duplicates.near_duplicates(documents(spark, texts)).collect()}
+    for i in range(0, len(texts), 2):
+        x, y, z = (shingles(texts[k]) for k in (i, i + 1, i - 1))
+        assert len(x & y) >= 0.8 * len(x | y) and len(x & z) < 0.8 * len(x | z)
+    assert group == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_connected_groups_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(40, 30)], "a int, b int")
     groups = {r.node: r.group for r in smallest_connected(links).collect()}
