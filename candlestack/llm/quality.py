@@ -6,7 +6,8 @@ capitals, digits, ...) and its words by whether they are one of the common
 words of a few languages.  The references are the same histograms summed over
 every document of a language, so nothing has to be labelled by hand.  A
 text's divergence is the Jensen-Shannon distance (0 to 1) to the nearest
-reference, for either histogram.
+reference, for either histogram.  Every text is compared with the frequent
+languages, and one in a rare language with its own as well.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from candlestack.llm.flat_text import (
     BEGINS_CHARACTER, IS_BLANK, FlatTexts, chained, flat, mixed, repeated, slices,
 )
+from candlestack.sources.workspace import stored
 
 # Common words of English, German, French and Spanish.
 COMMON_WORDS = (
@@ -40,8 +42,8 @@ _CLASS_OF[0x80:] = CLASSES.index("other")
 _IS_SYMBOL = np.zeros(256, bool)
 _IS_SYMBOL[list(b"#*$%&|<>")] = True
 
-# A language needs this share of all words to serve as a reference, which
-# bounds the references at a thousand.
+# A language needs this share of all words to serve as a reference for texts of
+# other languages, which bounds these references at a thousand.
 LEAST_SHARE = 0.001
 # Shorter texts say too little about their distribution; only the counts judge them.
 LEAST_WORDS = 50
@@ -113,9 +115,11 @@ def repeat_counts(texts: FlatTexts) -> tuple[np.ndarray, np.ndarray]:
 
 
 def js_distance(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
-    """Jensen-Shannon distance to base 2 of each row's distribution from the reference's."""
+    """Jensen-Shannon distance to base 2 of each row's distribution from the reference's.
+
+    There is one reference for all rows or one for each."""
     p = counts / np.maximum(counts.sum(1, keepdims=True), 1)
-    q = reference / max(reference.sum(), 1)
+    q = reference / np.maximum(reference.sum(-1, keepdims=True), 1)
     middle = (p + q) / 2
 
     def divergence(x: np.ndarray) -> np.ndarray:
@@ -126,8 +130,8 @@ def js_distance(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(0, (divergence(p) + divergence(q)) / 2))
 
 
-def language_references(docs: DataFrame) -> list[tuple[list[int], list[int]]]:
-    """Both histograms summed over all documents of each language.
+def language_references(docs: DataFrame) -> DataFrame:
+    """Both histograms summed over all documents of each language: ``lang``, ``counts``, ``n_words``.
 
     Documents without a language count towards none.  Tasks hand on one row
     per language and batch, so only sums are shuffled.
@@ -153,33 +157,42 @@ def language_references(docs: DataFrame) -> list[tuple[list[int], list[int]]]:
     summed = (
         docs.where("lang is not null").select("lang", "text")
         .mapInArrow(sums, "lang string, counts array<bigint>")
-        .groupBy("lang").agg(*[F.sum(F.col("counts")[i]).alias(f"c{i}") for i in range(n)])
-    )
-    n_words = sum((F.col(f"c{i}") for i in range(len(CLASSES), n)), F.lit(0))
-    rows = (
-        summed.withColumn("n", n_words).orderBy(F.desc("n"), "lang")
-        .limit(round(1 / LEAST_SHARE)).collect()
+        .groupBy("lang").agg(F.array(*[F.sum(F.col("counts")[i]) for i in range(n)]).alias("counts"))
     )
-    total = sum(r["n"] for r in rows)
-    return [
-        ([r[f"c{i}"] for i in range(len(CLASSES))], [r[f"c{i}"] for i in range(len(CLASSES), n)])
-        for r in rows if r["n"] and r["n"] >= LEAST_SHARE * total
-    ]
-
-
-def rules(references: list[tuple[list[int], list[int]]]):
-    """The column function that judges texts against the given references."""
-    references = [tuple(np.array(x, float) for x in pair) for pair in references]
-
-    def judged(texts: FlatTexts) -> dict[str, np.ndarray]:
+    words = F.slice("counts", len(CLASSES) + 1, n - len(CLASSES))
+    return summed.withColumn("n_words", F.aggregate(words, F.lit(0).cast("long"), lambda total, x: total + x))
+
+
+def frequent_languages(references: DataFrame) -> dict[str, list[int]]:
+    """Histograms of the languages that all texts are compared with."""
+    rows = references.orderBy(F.desc("n_words"), "lang").limit(round(1 / LEAST_SHARE)).collect()
+    total = sum(r["n_words"] for r in rows)
+    return {r["lang"]: r["counts"] for r in rows if r["n_words"] and r["n_words"] >= LEAST_SHARE * total}
+
+
+def rules(references: list[list[int]]):
+    """The column function that judges texts against the given references and, if not null, one of their own."""
+    references = [np.array(x, float) for x in references]
+    parts = slice(None, len(CLASSES)), slice(len(CLASSES), None)
+
+    def distances(counts: np.ndarray, part: slice, own: pa.Array) -> np.ndarray:
+        far = [js_distance(counts, reference[part]) for reference in references]
+        has_own = np.flatnonzero(own.is_valid())
+        if len(has_own):
+            of_own = np.full(len(counts), np.inf)
+            reference = own.drop_null().flatten().to_numpy().reshape(len(has_own), -1)
+            of_own[has_own] = js_distance(counts[has_own], reference[:, part])
+            far.append(of_own)
+        nearest = np.min(far, axis=0) if far else np.zeros(len(counts))
+        return np.where(np.isinf(nearest), 0, nearest)
+
+    def judged(texts: FlatTexts, own: pa.Array) -> dict[str, np.ndarray]:
         starts, _ = texts.words
         n_words = texts.counts(starts)
         characters, words = histograms(texts)
         n_dup_lines, n_repeat_words = repeat_counts(texts)
         base_failed = (n_words < 10) | (100 * n_repeat_words > 20 * n_words)
-        far = [np.min([js_distance(counts, pair[i]) for pair in references], axis=0)
-               if references else np.zeros(len(texts))
-               for i, counts in enumerate((characters, words))]
+        far = [distances(counts, part, own) for counts, part in zip((characters, words), parts, strict=True)]
         odd = (far[0] > MOST_CHARACTER_DISTANCE) | (far[1] > MOST_WORD_DISTANCE)
         return {
             "n_words": n_words,
@@ -194,18 +207,22 @@ def rules(references: list[tuple[list[int], list[int]]]):
         }
 
     @F.arrow_udf(RULES_DDL)
-    def judge(column: pa.Array) -> pa.Array:
-        parts = [judged(texts) for texts in slices(column)]
+    def judge(column: pa.Array, own: pa.Array) -> pa.Array:
+        done, found = 0, []
+        for texts in slices(column):
+            found.append(judged(texts, own.slice(done, len(texts))))
+            done += len(texts)
         return pa.StructArray.from_arrays(
-            [pa.array(np.concatenate([p[f.name] for p in parts]) if parts else [], f.type)
+            [pa.array(np.concatenate([x[f.name] for x in found]) if found else [], f.type)
              for f in RULES_TYPE], fields=list(RULES_TYPE),
         )
 
     return judge
 
 
-def quality_column(docs: DataFrame, text: str | Column = "text") -> Column:
-    """A struct column with every count, both distances and the verdict ``kept``.
+def judged_documents(docs: DataFrame) -> DataFrame:
+    """Each row of ``docs`` as the struct ``row``, and ``quality`` with every count, both distances
+    and the verdict ``kept``.
 
     ``docs`` needs ``text`` and ``lang``; its documents give the references.  Null
     and empty texts count nothing and fail (fewer than ten words).  Texts under
@@ -213,11 +230,22 @@ def quality_column(docs: DataFrame, text: str | Column = "text") -> Column:
     language there is no reference and the counts decide.  Repeated rows are
     judged alike; other columns are not looked at.
     """
-    return rules(language_references(docs))(text)
+    references = stored(language_references(docs), "language-references")
+    frequent = frequent_languages(references)
+    judge = rules(list(frequent.values()))
+
+    def judged(rows: DataFrame, own: Column) -> DataFrame:
+        return rows.select("row", judge(F.col("row.text"), own).alias("quality"))
+
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    is_frequent = F.col("lang").isNull() | F.col("lang").isin(list(frequent))
+    # Only documents in rare languages are joined, so no language brings many to one task.
+    rare = docs.where(~is_frequent).select(row).join(references, F.col("row.lang") == F.col("lang"))
+    return judged(docs.where(is_frequent).select(row), F.lit(None).cast("array<bigint>")).unionByName(
+        judged(rare, F.col("counts"))
+    )
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The documents that pass all rules, with their columns unchanged."""
-    # A filter on a Python column is pushed below the projection and so needs no name
-    # that might clash with one of the table's columns.
-    return docs.where(quality_column(docs)["kept"])
+    return judged_documents(docs).where("quality.kept").select("row.*")

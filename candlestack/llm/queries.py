@@ -33,8 +33,7 @@ def _tokenizer(name: str) -> str:
 
 def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word, symbol and repeat counts, distances from the languages, and the verdict."""
-    docs = _documents(spark, data_dir)
-    return docs.select("doc_id", quality.quality_column(docs).alias("q")).select("doc_id", "q.*")
+    return quality.judged_documents(_documents(spark, data_dir)).select("row.doc_id", "quality.*")
 
 
 def _spans(found: Column) -> Column:
