@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from candlestack.llm.flat_text import FlatTexts, slices
 
-# The sample of each language: so many texts, each cut to so many characters.
+# The sample of each language: so many different texts, and so many characters of each.
 SAMPLE_TEXTS = 40
 SAMPLE_CHARACTERS = 750
 UNKNOWN = "und"
@@ -126,15 +126,18 @@ def phrase_counts(texts: FlatTexts, samples: tuple[str, ...]) -> np.ndarray:
 
 
 def language_samples(labelled: DataFrame, text: str = "text", lang: str = "lang") -> dict[str, str]:
-    """Some text of each language: parts of the ``SAMPLE_TEXTS`` texts that come first by hash."""
-    rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where(
-        F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
-    )
-    hashed = rows.select(
-        "lang", F.xxhash64("text").alias("order"), F.substring("text", 1, SAMPLE_CHARACTERS).alias("part")
-    )
-    first = Window.partitionBy("lang").orderBy("order", "part")
-    chosen = hashed.withColumn("n", F.row_number().over(first)).where(F.col("n") <= SAMPLE_TEXTS)
+    """Some text of each language: parts of the ``SAMPLE_TEXTS`` different texts that come first by hash.
+
+    The hash also sets where in its text a part begins, so openings that many texts share weigh no more than the rest.
+    """
+    rows = labelled.select(F.col(lang).alias("lang"), F.xxhash64(text).alias("order"), F.col(text).alias("text"))
+    different = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "order").distinct()
+    first = Window.partitionBy("lang").orderBy("order")
+    named = different.withColumn("n", F.row_number().over(first)).where(F.col("n") <= SAMPLE_TEXTS).drop("n")
+    # The driver gets the samples themselves, which are larger than this table.
+    start = 1 + F.pmod("order", F.greatest(F.length("text") - SAMPLE_CHARACTERS, F.lit(0)) + 1)
+    part = F.substring("text", start.cast("int"), SAMPLE_CHARACTERS)
+    chosen = rows.join(F.broadcast(named), ["lang", "order"]).groupBy("lang", "order").agg(F.min(part).alias("part"))
     joined = chosen.groupBy("lang").agg(F.array_join(F.array_sort(F.collect_list("part")), "\n").alias("sample"))
     return {row["lang"]: row["sample"] for row in joined.orderBy("lang").collect()}
 
