@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlestack.llm import (
-    decontaminate, language_id, license_scan, line_dedup, mixing, near_duplicates, quality,
-    repeated_text, secret_scan, token_lengths,
+    decontaminate, language_id, license_scan, line_dedup, mixing, near_duplicates, phrase_graph,
+    piece_encoding, quality, repeated_text, secret_scan, token_lengths, whitening,
 )
 from candlestack.llm.word_grams import words
 from candlestack.sources.tables import read_table
@@ -143,3 +143,30 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrase_graph.collocations(_documents(spark, data_dir)).select(
+        "lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score"
+    )
+
+
+def text_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of each text with digests of their ids and of the text decoded from them."""
+    model = _tokenizer("piece_bpe_32k.model")
+    ids = _documents(spark, data_dir).select("doc_id", piece_encoding.encoded_column(spark, model).alias("ids"))
+    return ids.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(piece_encoding.packed_column(), 256).alias("ids_sha256"),
+        F.sha2(piece_encoding.decoded_column(spark, model), 256).alias("decoded_sha256"),
+    )
+
+
+def white_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first components of each embedding, whitened; one row for each."""
+    # The exact deviation outgrows a long with some millions of vectors; then only the last column has it.
+    return whitening.whiten(read_table(spark, data_dir, "embeddings")).select(
+        "vec_id", "component", "n", F.expr("try_cast(exact_deviation as bigint)").alias("deviation"),
+        "whitened", "explained", "identity_error", "exact_deviation",
+    )
