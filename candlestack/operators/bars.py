@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlestack import schemas as S
+from candlestack.functions import hour_start
 from candlestack.operators.joins import join_small
 
 BAR_KEY = ["symbol", "market", "interval", "open_time_utc"]
@@ -134,12 +135,12 @@ def preview_fact(fact: DataFrame, n: int = 3) -> DataFrame:
 
 
 def resample_hourly(fact: DataFrame) -> DataFrame:
-    """Bars of an hour or less as hourly bars, one series per stored interval.
+    """Bars of an hour or less as bars of UTC hours, one series per stored interval.
 
     The first and last known price of the hour open and close it; bars at the same time
     go to the greater price.  NaN counts as null.  Repeated bars count every time in the sums."""
     at = F.col("open_time_utc")
-    hour = F.date_trunc("hour", at)
+    hour = hour_start(at)
     known = {c: F.when(~F.isnan(c), F.col(c)) for c in (*PRICES, "volume_base", "quote_asset_volume")}
     first = F.min(F.when(known["open"].isNotNull(), F.struct(at, (-known["open"]).alias("price"))))
     last = F.max(F.when(known["close"].isNotNull(), F.struct(at, known["close"].alias("price"))))

@@ -5,8 +5,8 @@ recent anomalies), an anomalies page (event table, distribution by type,
 timeline) and a quality page.  Each visual is one query here.
 
 Base and quote assets are computed from the symbol by expression rather than
-joined from the dimension table, and scalars such as "the last date" are
-scalar subqueries: none of these reports needs a join of two large inputs.
+joined from the dimension table: none of these reports needs a join of two large
+inputs.
 """
 
 from __future__ import annotations
@@ -57,17 +57,18 @@ def report_recent_anomalies(daily: DataFrame, z_thresh: float = S.DEFAULT_Z_THRE
     """Events per symbol over the ``days`` calendar days ending on the last
     daily date; 0 for quiet symbols.
 
-    Events are counted straight from the scored daily rows (every daily row
-    is scored), so quiet symbols keep their row without a join; the last date
-    is a scalar subquery."""
-    last = daily.select(F.max("date")).scalar()
-    scored = zscore_daily(daily)
-    in_window = (F.col("date") > F.date_sub(last, days)) & (F.col("date") <= last)
-    fired = (F.abs("z_return") >= z_thresh).cast("long") + (
-        F.col("z_value_traded") >= z_thresh
-    ).cast("long")
-    return scored.groupBy("symbol").agg(
-        F.coalesce(F.sum(F.when(in_window, fired)), F.lit(0)).cast("long").alias("events_30d")
+    One pass over the scored daily rows gives each symbol's events and last date.  Only
+    these few rows per symbol are then compared with the last date of all, so the bars
+    are read and rolled up once."""
+    fired = (F.abs("z_return") >= z_thresh).cast("int") + (F.col("z_value_traded") >= z_thresh).cast("int")
+    per_symbol = zscore_daily(daily).groupBy("symbol").agg(
+        F.max("date").alias("last"),
+        F.collect_list(F.when(fired > 0, F.struct("date", fired.alias("n")))).alias("events"),
+    )
+    of_all = per_symbol.withColumn("last", F.max("last").over(Window.partitionBy(F.lit(0))))
+    recent = F.filter("events", lambda e: e["date"] > F.date_sub("last", days))
+    return of_all.select(
+        "symbol", F.aggregate(recent, F.lit(0).cast("long"), lambda total, e: total + e["n"]).alias("events_30d")
     )
 
 

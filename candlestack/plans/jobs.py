@@ -22,7 +22,7 @@ from candlestack import schemas as S
 from candlestack.operators import anomalies, bars, daily, merge, planning, quality, reports, symbols
 from candlestack.sources import csv, pages as page_ops
 from candlestack.operators.joins import join_small
-from candlestack.sources.fetch import Fetch, fetch_pages
+from candlestack.sources.fetch import Fetch, RequestFailed, fetch_pages
 from candlestack.sources.table_set import publish_tables, read_published
 from candlestack.sources.tables import write_fact_klines
 
@@ -71,21 +71,17 @@ def ingest_kline_pages(
     """Raw pages to the stored fact table.
 
     Every page is checked once; invalid pages are written to
-    ``quarantine_path`` with their page id and reason, valid pages are
+    ``quarantine_path`` with their page id and reason, the others are
     decoded into fact rows written to ``fact_path``, replacing earlier
-    output.  The checked pages are stored first, so the quarantine and the
-    fact table are written from one validation pass.  Returns (fact,
-    quarantine) as stored."""
-    checked_path = f"{quarantine_path.rstrip('/')}_checked"
-    checked = page_ops.check_pages(pages).select(
-        "page_id", "symbol", "interval", "http_status", "reason", "payload"
-    )
-    checked.write.mode("overwrite").parquet(checked_path)
-    stored = spark.read.parquet(checked_path)
-    page_ops.invalid_rows(stored).write.mode("overwrite").parquet(quarantine_path)
-    decoded = page_ops.decode_pages(stored, keep=("symbol", "interval"))
+    output.  The stored quarantine tells which pages to leave out (page ids are
+    unique), so no page is checked again and no payload is stored a second
+    time.  Returns (fact, quarantine) as stored."""
+    page_ops.invalid_pages(pages).write.mode("overwrite").parquet(quarantine_path)
+    quarantine = spark.read.parquet(quarantine_path)
+    valid = join_small(pages, quarantine.select("page_id"), ["page_id"], "left_anti")
+    decoded = page_ops.decode_pages(page_ops.without_check(valid), keep=("symbol", "interval"))
     write_fact_klines(page_ops.fact_klines(decoded, market), fact_path)
-    return spark.read.parquet(fact_path), spark.read.parquet(quarantine_path)
+    return spark.read.parquet(fact_path), quarantine
 
 
 def download_bars(
@@ -93,12 +89,16 @@ def download_bars(
 ) -> DataFrame:
     """From planned ranges to stored bars: fetches every slice until it is covered,
     stores the pages, and writes their bars as the fact table ``<out>/fact_klines``,
-    each bar once.  Returns the stored bars."""
+    each bar once.  Returns the stored bars.
+
+    A request without a usable answer fails the job before any bar is stored, and so
+    does a page with a bar that can't be decoded; ``<out>/quarantine`` then lists it."""
     fetch_pages(slices, fetch, limit=limit).write.mode("overwrite").parquet(f"{out}/kline_pages")
     pages = spark.read.parquet(f"{out}/kline_pages")
-    quarantine = page_ops.invalid_pages(pages)
-    quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
-    once = merge.winning_page_bars(page_ops.page_bars_with_fetch(pages))
+    page_ops.invalid_pages(pages).write.mode("overwrite").parquet(f"{out}/quarantine")
+    if bad := spark.read.parquet(f"{out}/quarantine").first():
+        raise RequestFailed(f"undecodable answer for {bad['symbol']} ({bad['reason']}), see {out}/quarantine")
+    once = merge.winning_page_bars(page_ops.page_bars_with_fetch(pages, checked=True))
     write_fact_klines(once, f"{out}/fact_klines")
     return spark.read.parquet(f"{out}/fact_klines")
 

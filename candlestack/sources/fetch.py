@@ -11,12 +11,18 @@ partition count bounds the number of requests in flight.
 must be importable on executors and safe to call again: a lost task is
 retried and its slices are requested anew.  Page ids are derived from the
 request itself, so a retried request keeps its id.
+
+A service refuses requests when it is busy, drops connections and cuts answers off.
+Such a request is sent again after a pause that doubles each time.  One that stays
+without a usable answer fails the job: a hole in the bars would go unnoticed, as
+later downloads start at the last stored bar.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
+import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -24,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlestack import schemas as S
+from candlestack.sources.pages import RECORD_WIDTH
 
 Fetch = Callable[[str, str, int, int, int], tuple[int, str]]
 
@@ -36,15 +43,38 @@ _PAGE_DDL = (
 )
 
 
-def _next_start(body: str, limit: int) -> int | None:
-    """Where the next request starts after a full answer; None after any other."""
-    try:
-        records = json.loads(body)
-        if isinstance(records, list) and len(records) >= limit:
-            return max(int(r[0]) for r in records) + 1
-    except (ValueError, TypeError, IndexError):
-        pass
-    return None
+# Tries of one request, and the seconds before the second; each later pause is twice as long.
+ATTEMPTS = 6
+FIRST_PAUSE = 1.0
+
+
+class RequestFailed(RuntimeError):
+    """A request that got no usable answer, however often it was sent."""
+
+
+def _open_times(status: int, body: str) -> list[int]:
+    """Open times of an answer's bars; raises ValueError if it is no usable answer."""
+    if status != 200:
+        raise ValueError(f"HTTP status {status}")
+    records = json.loads(body or "")
+    if not isinstance(records, list):
+        raise ValueError("the answer is no list of bars")
+    if any(not isinstance(r, list) or len(r) != RECORD_WIDTH or type(r[0]) is not int for r in records):
+        raise ValueError("the answer has a malformed bar")
+    return [r[0] for r in records]
+
+
+def _answer(fetch: Fetch, request: tuple, attempts: int, pause: float) -> tuple[str, list[int]]:
+    """Body and open times of the first usable answer."""
+    for attempt in range(attempts):
+        if attempt:
+            time.sleep(pause * 2 ** (attempt - 1))
+        try:
+            status, body = fetch(*request)
+            return body, _open_times(int(status), body)
+        except (ValueError, OSError) as error:  # refused, cut off, or no connection
+            last = error
+    raise RequestFailed(f"no usable answer to {request} in {attempts} tries: {last}") from last
 
 
 def _page_id(*request: str | int) -> int:
@@ -52,15 +82,17 @@ def _page_id(*request: str | int) -> int:
     return int.from_bytes(digest, "big", signed=True)
 
 
-def _call_each(fetch: Fetch, limit: int):
+def _call_each(fetch: Fetch, limit: int, attempts: int, pause: float):
     def answers(symbol: str, interval: str, start: int, end: int) -> Iterator[tuple]:
-        at: int | None = start
-        while at is not None and at <= end:
-            status, body = fetch(symbol, interval, at, end, limit)
+        while start <= end:
+            body, times = _answer(fetch, (symbol, interval, start, end, limit), attempts, pause)
             fetched = pd.Timestamp.now(tz="UTC")
-            yield _page_id(symbol, interval, at, end), symbol, interval, at, end, fetched, int(status), body
-            following = _next_start(body, limit) if status == 200 else None
-            at = following if following and following > at else None
+            yield _page_id(symbol, interval, start, end), symbol, interval, start, end, fetched, 200, body
+            # After a full answer, go on behind its last bar.
+            following = max(times, default=end) + 1
+            if len(times) < limit or following <= start:
+                return
+            start = following
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -80,13 +112,16 @@ def fetch_pages(
     interval: str = S.DEFAULT_INTERVAL,
     limit: int = S.DEFAULT_PAGE_LIMIT,
     parallelism: int = 8,
+    attempts: int = ATTEMPTS,
+    first_pause: float = FIRST_PAUSE,
 ) -> DataFrame:
     """Fetches every request slice (columns symbol, slice_start_ms, slice_end_ms, and
     interval if the slices differ in it) and returns one page row per call,
     shaped like the stored page table.
 
     After a full answer the next call starts 1 ms past its last bar, until an answer
-    is short or the slice is covered."""
+    is short or the slice is covered.  A request without a usable answer is repeated up to
+    ``attempts`` times, then the job fails with :class:`RequestFailed`."""
     requests = slices.select(
         "symbol",
         F.col("interval") if "interval" in slices.columns else F.lit(interval).alias("interval"),
@@ -94,4 +129,4 @@ def fetch_pages(
         F.col("slice_end_ms").alias("end_ms"),
     )
     spread = requests.repartition(parallelism)
-    return spread.mapInPandas(_call_each(fetch, limit), _PAGE_DDL)
+    return spread.mapInPandas(_call_each(fetch, limit, attempts, first_pause), _PAGE_DDL)

@@ -29,6 +29,8 @@ NUMERIC_JSON = (
     r'(-?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?'
     r'|"[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?")'
 )
+# Open time, close time and trade count.
+INTEGER_FIELDS = (0, 6, 8)
 # A whole 12-field record: the 11 typed fields, then the unused one (any value).
 RECORD_JSON = (
     r"^\["
@@ -53,8 +55,10 @@ _ROWS = f"transform({_RECORDS}, e -> try_variant_get(e, '$', 'array<variant>'))"
 
 
 def _record_fields_ok(r):
-    # One canonical print and one match per record, instead of one per field.
-    return F.to_json(r).rlike(RECORD_JSON)
+    # One canonical print and one match per record, instead of one per field.  The print
+    # drops the fraction of 5.0, so the types of integer fields are looked at, too.
+    whole = [F.schema_of_variant(F.get(r, F.lit(i))) == "BIGINT" for i in INTEGER_FIELDS]
+    return F.to_json(r).rlike(RECORD_JSON) & whole[0] & whole[1] & whole[2]
 
 
 def spread_pages(pages: DataFrame, partitions: int) -> DataFrame:
@@ -192,40 +196,42 @@ def page_bars(pages: DataFrame, market: str = S.DEFAULT_MARKET) -> DataFrame:
     return fact_klines(decoded, market)
 
 
-def page_bars_with_fetch(pages: DataFrame, market: str = S.DEFAULT_MARKET) -> DataFrame:
+def page_bars_with_fetch(
+    pages: DataFrame, market: str = S.DEFAULT_MARKET, checked: bool = False
+) -> DataFrame:
     """As :func:`page_bars`, keeping each bar's ``fetched_at`` and ``page_id``
-    so that merges can let newer fetches win."""
+    so that merges can let newer fetches win.  ``checked`` pages are known to be valid."""
     decoded = decode_pages(
-        check_pages(pages), keep=("page_id", "fetched_at", "symbol", "interval")
+        without_check(pages) if checked else check_pages(pages),
+        keep=("page_id", "fetched_at", "symbol", "interval"),
     )
     return decoded.withColumn("market", F.lit(market)).select(
         *S.FACT_COLUMNS, "fetched_at", "page_id"
     )
 
 
+def without_check(pages: DataFrame) -> DataFrame:
+    """Pages known to be valid, in the form of :func:`check_pages`."""
+    return pages.withColumn("reason", F.lit(None).cast("string"))
+
+
 def ingest_counts_per_symbol(pages: DataFrame) -> DataFrame:
     """Per requested symbol: pages, valid pages, bars in valid pages (repeats
     counted) and distinct bar open times among them.
 
-    Page counts come from one aggregate over pages; the distinct count from
-    one over exploded open times; the two per-symbol results are joined."""
-    checked = check_pages(pages)
+    Every page gives one row for itself and one for each of its bars, so a single
+    pass over the pages and one aggregate give all counts."""
     valid = F.col("reason").isNull()
-    per_page = checked.groupBy("symbol").agg(
-        F.count(F.lit(1)).alias("pages"),
-        F.count_if(valid).alias("valid_pages"),
-        F.coalesce(F.sum(F.when(valid, F.size(records()))), F.lit(0)).cast("long").alias("bars"),
-    )
-    opens = checked.select(
-        "symbol",
-        F.explode(F.when(valid, F.transform(records(), lambda r: r[0].cast("long")))).alias("o"),
+    times = F.when(valid, F.transform(records(), lambda r: r[0].cast("long")))
+    page = F.struct(F.lit(None).cast("long").alias("open"), F.lit(1).alias("page"), valid.cast("int").alias("valid"))
+    bars = F.transform(
+        F.coalesce(times, F.array().cast("array<long>")),
+        lambda t: F.struct(t.alias("open"), F.lit(0).alias("page"), F.lit(0).alias("valid")),
     )
-    distinct = opens.groupBy("symbol").agg(F.count_distinct("o").alias("distinct_bars"))
-    joined = per_page.join(distinct, "symbol", "left")
-    return joined.select(
-        "symbol",
-        "pages",
-        "valid_pages",
-        "bars",
-        F.coalesce(F.col("distinct_bars"), F.lit(0)).cast("long").alias("distinct_bars"),
+    rows = check_pages(pages).select("symbol", F.inline(F.concat(F.array(page), bars)))
+    return rows.groupBy("symbol").agg(
+        F.sum("page").alias("pages"),
+        F.sum("valid").alias("valid_pages"),
+        F.count("open").alias("bars"),
+        F.count_distinct("open").alias("distinct_bars"),
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import sys
 from datetime import timedelta
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from candlestack import queries, schemas as S
 from candlestack.operators import anomalies, bars, quality, reports
 from candlestack.plans import jobs
-from candlestack.sources import csv, fetch, pages as page_ops
+from candlestack.sources import csv, fetch, pages as page_ops, workspace
 from tests.bars import T0, bar, fact_df
 from tests.frames import assert_same_rows, spark_rows
 
@@ -82,6 +83,54 @@ def test_a_full_answer_is_followed_up(spark, scratch_dir):
     assert sorted(r["count"] for r in found.groupBy("symbol").count().collect()) == [1, 41]
 
 
+class Unsteady:
+    """A service that answers each request only after some tries, made up for the test."""
+
+    def __init__(self, folder: str, answers: list[tuple[int, str]]):
+        self.folder, self.answers = folder, answers
+
+    def __call__(self, symbol: str, interval: str, start_ms: int, end_ms: int, limit: int) -> tuple[int, str]:
+        log = f"{self.folder}/{symbol}-{start_ms}"
+        with open(log, "a+") as tries:
+            tries.write("x")
+        n = os.path.getsize(log) - 1
+        if n < len(self.answers):
+            status, body = self.answers[n]
+            if status == 0:
+                raise ConnectionError(body)
+            return status, body
+        return quarter_hours(symbol, interval, start_ms, end_ms, limit)
+
+
+FAILURES = [(429, '{"code": -1, "msg": "too many"}'), (0, "reset"), (200, '[[1704067200000, "10'), (200, ""), (503, "")]
+
+
+def test_a_refused_request_is_repeated(spark, scratch_dir):
+    slices = spark.createDataFrame([("A", 0, 36_000_000), ("B", 5, 900_000)], "symbol string, slice_start_ms long, slice_end_ms long")
+    service = Unsteady(scratch_dir, FAILURES)
+    pages = fetch.fetch_pages(slices, service, interval="15m", limit=10, first_pause=0.001)
+    pages = workspace.stored(pages, "pages")
+    assert page_ops.page_bars(pages).count() == 42
+    assert page_ops.invalid_pages(pages).count() == 0
+
+
+def test_an_unanswered_request_fails_the_job(spark, scratch_dir):
+    slices = spark.createDataFrame([("A", 0, 900_000), ("B", 0, 900_000)], "symbol string, slice_start_ms long, slice_end_ms long")
+    service = Unsteady(scratch_dir, FAILURES)
+    with pytest.raises(Exception, match="no usable answer"):
+        fetch.fetch_pages(slices, service, limit=10, attempts=5, first_pause=0.001).collect()
+
+
+def test_an_undecodable_answer_fails_before_bars_are_stored(spark, scratch_dir):
+    def wrong_price(symbol, interval, start_ms, end_ms, limit):
+        return 200, json.dumps([[start_ms, "x", *["1"] * 4, start_ms + 1, "1", 1, "0", "0", "0"]])
+
+    slices = spark.createDataFrame([("A", 0, 900_000)], "symbol string, slice_start_ms long, slice_end_ms long")
+    with pytest.raises(fetch.RequestFailed, match="not_numeric"):
+        jobs.download_bars(spark, slices, wrong_price, f"{scratch_dir}/out")
+    assert sorted(os.listdir(f"{scratch_dir}/out")) == ["kline_pages", "quarantine"]
+
+
 def hours(symbol: str, interval: str, start_ms: int, end_ms: int, limit: int) -> tuple[int, str]:
     """A service that lacks the bar of the fourth hour, made up for the test."""
     step, lacking = 3_600_000, int(T0.timestamp() * 1000) + 4 * 3_600_000
@@ -128,3 +177,14 @@ def test_events_on_one_side_only(spark):
     after = spark.createDataFrame([("d", "A", "x", 9.0), ("e", "A", "x", 3.1)], schema)
     changes = anomalies.event_changes(before, after).collect()
     assert sorted(map(tuple, changes)) == [("d", "B", "x", "removed", 5.0), ("e", "A", "x", "added", 3.1)]
+
+
+def test_hourly_bars_follow_utc_in_every_time_zone(spark):
+    rows = [bar(h, h + 1, interval="15m") for h in (0, 0.25, 0.5, 0.75, 1)]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        hourly = bars.resample_hourly(fact_df(spark, rows)).select(F.unix_seconds("open_time_utc").alias("t"), "close")
+        assert sorted((r.t - int(T0.timestamp()), r.close) for r in hourly.collect()) == [(0, 1.75), (3600, 2)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import json
+import os
 from datetime import datetime, timezone
 
 import pytest
 
 from candlestack import schemas as S
 from candlestack.operators import merge, planning
+from candlestack.plans import jobs
 from candlestack.sources import pages as page_ops
 from tests.bars import bar, fact_df
 
@@ -53,6 +55,8 @@ def test_empty_page_is_valid_and_empty(spark):
     "payload, status, reason",
     [
         ([GOOD_RECORD], 503, "http_status"),
+        ([[*GOOD_RECORD[:8], 5.0, *GOOD_RECORD[9:]]], 200, "not_numeric"),
+        ([[float(GOOD_RECORD[0]), *GOOD_RECORD[1:]]], 200, "not_numeric"),
         ([GOOD_RECORD], None, "http_status"),
         ("", 200, "not_json"),
         ('[[1704067200000, "100.0"', 200, "not_json"),
@@ -128,3 +132,14 @@ def test_request_slices_cover_range_without_overlap(spark):
         assert b.slice_start_ms == a.slice_end_ms + 1
     hours = [(r.slice_end_ms - r.slice_start_ms + 1) / 3_600_000 for r in slices]
     assert hours[:4] == [1000.0] * 4
+
+
+def test_a_page_with_a_fraction_for_a_count_stops_no_other_page(spark, scratch_dir):
+    broken = [*GOOD_RECORD[:8], 5.0, *GOOD_RECORD[9:]]
+    pages = pages_df(spark, [page(1, [broken]), page(2, [GOOD_RECORD]), page(3, "", status=500)])
+    fact, quarantine = jobs.ingest_kline_pages(spark, pages, f"{scratch_dir}/fact", f"{scratch_dir}/quarantine")
+    assert [r.trades_count for r in fact.collect()] == [7]
+    assert {(r.page_id, r.reason) for r in quarantine.collect()} == {(1, "not_numeric"), (3, "http_status")}
+    assert sorted(os.listdir(scratch_dir)) == ["fact", "quarantine"]
+    counts = page_ops.ingest_counts_per_symbol(pages).first()
+    assert tuple(counts) == ("ABCUSDC", 3, 1, 1, 1)

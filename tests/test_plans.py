@@ -131,3 +131,9 @@ def test_null_safe_semi_and_anti_joins_match_null_keys(spark):
     # Without it, a null key matches nothing.
     plain = join_small(large, small, ["k"], "left_semi")
     assert [r.v for r in plain.collect()] == [1]
+
+
+def test_recent_anomalies_read_the_bars_once(spark, small_dir):
+    plan = plan_text(Q.report_recent_anomalies(spark, small_dir))
+    assert len(read_schemas(plan)) == 1
+    assert "Subquery" not in plan
