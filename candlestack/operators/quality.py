@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlestack.functions import hour_index, hour_start
+from candlestack.functions import hour_index, hour_start, normalized_symbol
 
 _MICROS_PER_HOUR = 3_600_000_000
 
@@ -145,6 +145,23 @@ def missing_bar_runs(fact: DataFrame) -> DataFrame:
     )
 
 
+def last_bars(fact: DataFrame) -> DataFrame:
+    """Per normalised symbol the greatest close time: ``symbol``, ``last_bar_utc``."""
+    timed = fact.where(F.col("close_time_utc").isNotNull())
+    return timed.groupBy(normalized_symbol("symbol").alias("symbol")).agg(F.max("close_time_utc").alias("last_bar_utc"))
+
+
+def silent_pairs(last: DataFrame, hours: int = 24) -> DataFrame:
+    """Symbols of :func:`last_bars` whose last bar is more than ``hours`` older than the newest of
+    all, with the full hours since."""
+    # One row per symbol, so that all fit a single window.
+    newest = F.max("last_bar_utc").over(Window.partitionBy(F.lit(0)))
+    silence = F.unix_micros("newest") - F.unix_micros("last_bar_utc")
+    return last.withColumn("newest", newest).where(silence > hours * _MICROS_PER_HOUR).select(
+        "symbol", "last_bar_utc", F.floor(silence / _MICROS_PER_HOUR).cast("long").alias("silent_hours")
+    )
+
+
 def quality_summary(quality: DataFrame) -> DataFrame:
     """Per-symbol quality rows plus one overall row (symbol null, is_total
     true).  Counts are summed skipping nulls; the overall completeness is a
@@ -182,7 +199,9 @@ __all__ = [
     "coverage_span",
     "data_quality",
     "duplicate_counts",
+    "last_bars",
     "missing_bar_runs",
     "quality_from_time_counts",
     "quality_summary",
+    "silent_pairs",
 ]

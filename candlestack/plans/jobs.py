@@ -19,12 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlestack import schemas as S
-from candlestack.operators import anomalies, bars, daily, merge, planning, quality, reports, symbols
+from candlestack.functions import normalized_symbol
+from candlestack.operators import (
+    anomalies, bars, daily, merge, planning, quality, repair, reports, symbols,
+)
 from candlestack.sources import csv, pages as page_ops
 from candlestack.operators.joins import join_small
 from candlestack.sources.fetch import Fetch, RequestFailed, fetch_pages
 from candlestack.sources.table_set import publish_tables, read_published
-from candlestack.sources.tables import write_fact_klines
+from candlestack.sources.tables import sorted_for_scans, write_fact_klines
 
 KPI_TABLES = ("dim_symbol", "agg_daily", "data_quality", "anomaly_events")
 
@@ -287,6 +290,45 @@ def refresh_kpi_tables_for_touched_symbols(
     return publish_tables(spark, kpi_root, builders)
 
 
+def repair_stored_bars(
+    spark: SparkSession, fact: DataFrame, service: DataFrame, fact_path: str, rejected_path: str
+) -> DataFrame:
+    """Writes one row per bar to ``fact_path``, with broken, revised and missing bars taken from
+    what the service holds, and the broken stored rows with their reason to
+    ``rejected_path``, both replacing earlier output.  Returns the repaired bars."""
+    checked = repair.checked_bars(fact)
+    checked.where("reason is not null").write.mode("overwrite").parquet(rejected_path)
+    write_fact_klines(repair.repaired_bars(checked, repair.service_bars(service)), fact_path)
+    return spark.read.parquet(fact_path)
+
+
+def nightly_update(
+    spark: SparkSession, fact: DataFrame, tracked: DataFrame, service: DataFrame, fetch: Fetch,
+    as_of: datetime, out_root: str, work_dir: str, z_thresh: float = S.DEFAULT_Z_THRESHOLD,
+) -> tuple[str, dict[str, DataFrame]]:
+    """From followed pairs to a current dashboard.
+
+    Downloads what came since the followed pairs' last stored bars (into ``work_dir``), repairs
+    the bars, and publishes under ``out_root`` the repaired bars, the broken ones, the
+    four KPI tables and the eight reports.  They are one set: a run that fails, at the
+    latest before its commit, leaves readers the last whole set.  Symbols are normalised first."""
+    listed = tracked.withColumn("symbol", normalized_symbol("symbol"))
+    caught = catch_up_bars(spark, symbols.normalize_fact_symbols(fact), listed, fetch, as_of, work_dir)
+    checked = repair.checked_bars(caught)
+
+    def later(builders_of, name: str):
+        return lambda done: builders_of(done)[name](done)
+
+    kpi = {name: later(lambda done: kpi_builders(done["fact_klines"], z_thresh), name)
+           for name in ("data_quality", "dim_symbol", "agg_daily", "anomaly_events")}
+    shown = {name: later(lambda done: report_builders(done, z_thresh), name) for name in REPORTS}
+    return publish_tables(spark, out_root, {
+        "rejected_bars": lambda _: checked.where("reason is not null"),
+        "fact_klines": lambda _: sorted_for_scans(repair.repaired_bars(checked, repair.service_bars(service))),
+        **kpi, **shown,
+    })
+
+
 def dedup_fact_klines(spark: SparkSession, fact: DataFrame, out_path: str) -> DataFrame:
     """Writes the bar table with one row per bar key, replacing earlier output."""
     write_fact_klines(bars.dedup_fact_klines(fact), out_path)

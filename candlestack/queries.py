@@ -14,11 +14,14 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from candlestack import schemas as S
-from candlestack.operators import anomalies, bars, daily, merge, planning, quality, reports, symbols
+from candlestack.operators import (
+    anomalies, bars, correlation, currencies, daily, merge, planning, profiles, quality, regimes,
+    reports, symbols, tracking, versions,
+)
 from candlestack.plans import jobs
 from candlestack.sources import pages as page_ops
 from candlestack.sources.tables import (
-    read_fact_klines, read_kline_pages, read_tracked_symbols, table_path,
+    read_fact_klines, read_kline_pages, read_service_klines, read_tracked_symbols, table_path,
 )
 from candlestack.sources.workspace import new_run_dir
 from candlestack.streaming import jobs as stream_jobs
@@ -346,6 +349,39 @@ def anomaly_changes_after_upsert(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def repair_stored_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = new_run_dir(spark, "repair_stored_bars")
+    return jobs.repair_stored_bars(
+        spark, _fact(spark, data_dir), read_service_klines(spark, data_dir), f"{out}/fact_klines", f"{out}/rejected"
+    )
+
+
+def bar_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return versions.bar_versions(_pages(spark, data_dir))
+
+
+# --- pairs over time ----------------------------------------------------------
+
+def return_since_tracked(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tracking.return_since_tracked(read_tracked_symbols(spark, data_dir), _fact(spark, data_dir))
+
+
+def turnover_in_usdc(spark: SparkSession, data_dir: str) -> DataFrame:
+    return currencies.turnover_in_usdc(_fact(spark, data_dir))
+
+
+def volume_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.volume_profile(_fact(spark, data_dir))
+
+
+def price_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return regimes.price_regimes(_fact(spark, data_dir))
+
+
+def nearest_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return correlation.nearest_pairs(_fact(spark, data_dir))
+
+
 # --- streaming --------------------------------------------------------------
 # Each runs the stream over everything that has arrived in the folder, then
 # returns the current table.
@@ -401,3 +437,9 @@ def stream_upsert_klines(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_run_dir(spark, "stream_upsert_klines")
     stream_jobs.run_upsert_stream(spark, _page_source(data_dir), work)
     return stream_jobs.current_upserted_fact(spark, _fact(spark, data_dir), work)
+
+
+def stream_silent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = new_run_dir(spark, "stream_silent_pairs")
+    stream_jobs.run_silent_pairs_stream(spark, _bar_source(data_dir), work)
+    return stream_jobs.current_silent_pairs(spark, work)

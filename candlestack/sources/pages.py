@@ -137,10 +137,13 @@ def _field(i: int, cast: str):
     return F.col("_r")[i].cast(cast)
 
 
-def decode_pages(checked: DataFrame, keep: tuple[str, ...] = ("page_id",)) -> DataFrame:
+def decode_pages(
+    checked: DataFrame, keep: tuple[str, ...] = ("page_id",), place: str | None = None
+) -> DataFrame:
     """One typed row per record of each valid checked page (see
     :func:`check_pages`), all numeric fields kept, plus the ``keep`` columns
-    of its page.  Records repeated across pages are all kept.
+    of its page and, in a column named ``place``, the record's number in it.
+    Records repeated across pages are all kept.
 
     Valid pages are known to hold 12 numeric fields per record, so they are
     unpacked as text arrays and cast, which is cheaper than walking the
@@ -148,7 +151,11 @@ def decode_pages(checked: DataFrame, keep: tuple[str, ...] = ("page_id",)) -> Da
     # Invalid pages explode to nothing; no filter, so the check stays computed
     # once in the projection below this one (see invalid_rows).
     valid_records = F.when(F.col("reason").isNull(), records())
-    exploded = checked.select(*keep, F.explode(valid_records).alias("_r"))
+    if place:
+        exploded = checked.select(*keep, F.posexplode(valid_records).alias(place, "_r"))
+        keep = (*keep, place)
+    else:
+        exploded = checked.select(*keep, F.explode(valid_records).alias("_r"))
     return exploded.select(
         *keep,
         F.timestamp_millis(_field(0, "long")).alias("open_time_utc"),

@@ -34,6 +34,16 @@ def read_tracked_symbols(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def read_service_klines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the download service holds, as a table."""
+    return read_table(spark, base_dir, "service_klines")
+
+
+def sorted_for_scans(fact: DataFrame) -> DataFrame:
+    """Bars sorted by symbol and time within each part, see :func:`write_fact_klines`."""
+    return fact.sortWithinPartitions("symbol", "open_time_utc")
+
+
 def write_fact_klines(fact: DataFrame, path: str) -> None:
     """Stores a bar table at ``path``, replacing earlier output.
 
@@ -42,4 +52,4 @@ def write_fact_klines(fact: DataFrame, path: str) -> None:
     symbols and times.  Its min/max statistics then let the symbol and
     look-back filters that later jobs push into the scan skip whole row
     groups instead of reading them."""
-    fact.sortWithinPartitions("symbol", "open_time_utc").write.mode("overwrite").parquet(path)
+    sorted_for_scans(fact).write.mode("overwrite").parquet(path)

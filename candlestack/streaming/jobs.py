@@ -28,6 +28,7 @@ from candlestack.operators import anomalies, daily, merge, quality, reports
 from candlestack.sources import pages as page_ops
 from candlestack.sources.tables import write_fact_klines
 from candlestack.streaming.changelog import (
+    BATCH_COLUMN,
     batch_writer,
     compact_changelog,
     newest_rows,
@@ -151,6 +152,45 @@ def current_report_kpis(spark: SparkSession, work_dir: str) -> DataFrame:
     return reports.report_kpis(daily.with_daily_kpis(current_daily_rollup(spark, work_dir)))
 
 
+def _watch_batch(work_dir: str, hours: int):
+    last_dir, alert_dir = f"{work_dir}/last_bars", f"{work_dir}/alerts"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch_writer(last_dir, quality.last_bars)(batch, batch_id)
+        silent = quality.silent_pairs(_last_bars(spark, work_dir), hours)
+        # A batch that runs again replaces its alerts, so only those of others count as sent.
+        sent = read_batches(spark, alert_dir, silent.schema).where(F.col(BATCH_COLUMN) < batch_id)
+        new = silent.join(sent.select("symbol", "last_bar_utc"), ["symbol", "last_bar_utc"], "left_anti")
+        batch_writer(alert_dir)(new, batch_id)
+
+    return write
+
+
+def _last_bars(spark: SparkSession, work_dir: str) -> DataFrame:
+    schema = quality.last_bars(spark.createDataFrame([], S.FACT_KLINES)).schema
+    parts = read_batches(spark, f"{work_dir}/last_bars", schema)
+    return parts.groupBy("symbol").agg(F.max("last_bar_utc").alias("last_bar_utc"))
+
+
+def run_silent_pairs_stream(
+    spark: SparkSession, source: StreamSource, work_dir: str, hours: int = 24, available_now: bool = True
+) -> StreamingQuery:
+    """Watches for symbols that stop sending bars.
+
+    After each micro-batch, a symbol whose last bar is more than ``hours`` behind the newest of all
+    gives one alert in ``<work_dir>/alerts``; a silence is told by its last bar, so it gives no second
+    one, also after a restart.  A late bar that ends the silence takes the symbol off
+    :func:`current_silent_pairs`."""
+    builder = source.read(spark, S.FACT_KLINES).writeStream.foreachBatch(_watch_batch(work_dir, hours))
+    return _run(builder, f"{work_dir}/_checkpoints/silent_pairs", available_now)
+
+
+def current_silent_pairs(spark: SparkSession, work_dir: str, hours: int = 24) -> DataFrame:
+    """The symbols that are silent after everything received so far."""
+    return quality.silent_pairs(_last_bars(spark, work_dir), hours)
+
+
 # --- pages ------------------------------------------------------------------
 
 def _ingest_batch(fact_dir: str, quarantine_dir: str, market: str):
