@@ -1,7 +1,7 @@
 """DuckDB SQL stating what each query returns, for cross-checking the Spark jobs.
 
 Every statement reads the input tables as views named ``fact_klines``,
-``kline_pages`` and ``tracked_symbols`` and returns the same columns as the
+``kline_pages``, ``tracked_symbols`` and ``service_klines`` and returns the same columns as the
 query of the same name.  They are written independently of the Spark code,
 as plain SQL, so that a disagreement points at a bug on one side.  Times
 are bucketed on epoch microseconds so that the DuckDB time zone setting
@@ -580,6 +580,103 @@ UNION ALL SELECT 'quarantine', CAST((SELECT count(*) FROM checked WHERE NOT vali
 )
 
 
+# -- pairs over time -------------------------------------------------------------
+# One spelling per pair: no outer white space, upper case.
+_SPELLED = r"upper(regexp_replace(symbol, '^\s+|\s+$', '', 'g'))"
+
+RETURN_SINCE_TRACKED_SQL = f"""
+WITH entries AS (
+    SELECT DISTINCT {_SPELLED} AS symbol, list_name, added_at FROM tracked_symbols
+), closes AS (
+    SELECT {_SPELLED} AS symbol, close_time_utc AS t, close FROM fact_klines
+    WHERE close_time_utc IS NOT NULL AND close IS NOT NULL AND NOT isnan(close)
+), known AS (
+    SELECT e.symbol, list_name, added_at,
+           max({{'t': t, 'c': close}}) FILTER (WHERE t <= added_at) AS entry, max({{'t': t, 'c': close}}) AS last
+    FROM entries e LEFT JOIN closes b ON b.symbol = e.symbol
+    GROUP BY e.symbol, list_name, added_at
+)
+SELECT symbol, list_name, added_at, entry.t AS entry_time_utc, entry.c AS entry_close,
+       last.t AS last_time_utc, last.c AS last_close, last.c / nullif(entry.c, 0) - 1 AS return_since
+FROM known"""
+
+BAR_VERSIONS_SQL = f"""
+WITH {_PAGES},
+page_bars AS (
+    SELECT {_PAGE_BAR_COLUMNS}, fetched_at, page_id FROM recs
+), seen AS (
+    SELECT * FROM page_bars
+    QUALIFY row_number() OVER (PARTITION BY symbol, interval, open_time_utc, fetched_at ORDER BY page_id DESC) = 1
+), marked AS (
+    SELECT *, row(close_time_utc, open, high, low, close, volume_base, quote_asset_volume, trades_count) AS v FROM seen
+), changes AS (
+    SELECT * FROM marked
+    QUALIFY lag(v) OVER (PARTITION BY symbol, interval, open_time_utc ORDER BY fetched_at) IS DISTINCT FROM v
+)
+SELECT {_FACT_COLS}, CAST(row_number() OVER w AS INTEGER) AS version, fetched_at AS valid_from,
+       lead(fetched_at) OVER w AS valid_to
+FROM changes WINDOW w AS (PARTITION BY symbol, interval, open_time_utc ORDER BY fetched_at)"""
+
+REPAIR_STORED_BARS_SQL = VALIDATE_FACT_KLINES_SQL.replace(
+    "FROM fact_klines", f"FROM (SELECT * REPLACE ({_SPELLED} AS symbol) FROM fact_klines)"
+).replace("SELECT * FROM reasons WHERE reason IS NOT NULL", f""", spans AS (
+    SELECT symbol, market, interval, min(open_time_utc) AS lo, max(open_time_utc) AS hi FROM reasons GROUP BY ALL
+), held AS (
+    SELECT * FROM (SELECT * REPLACE ({_SPELLED} AS symbol), 'SPOT' AS market FROM service_klines)
+    QUALIFY row_number() OVER (PARTITION BY symbol, interval, open_time_utc ORDER BY bar_id DESC) = 1
+), replacing AS (
+    SELECT h.* FROM held h JOIN spans s USING (symbol, market, interval) WHERE h.open_time_utc BETWEEN lo AND hi
+), candidates AS (
+    SELECT {_FACT_COLS}, 1 AS source FROM replacing
+    UNION ALL
+    SELECT {_FACT_COLS}, 0 AS source FROM reasons WHERE reason IS NULL
+)
+SELECT {_FACT_COLS} FROM candidates
+QUALIFY row_number() OVER (
+    PARTITION BY symbol, market, interval, open_time_utc
+    ORDER BY source DESC, volume_base DESC, trades_count DESC NULLS LAST, close DESC, open DESC, high DESC, low DESC,
+             CASE WHEN quote_asset_volume IS NULL THEN 0 WHEN isnan(quote_asset_volume) THEN 1 ELSE 2 END DESC,
+             quote_asset_volume DESC) = 1""")
+
+STREAM_SILENT_PAIRS_SQL = f"""
+WITH last AS (
+    SELECT {_SPELLED} AS symbol, max(close_time_utc) AS last_bar_utc FROM fact_klines
+    WHERE close_time_utc IS NOT NULL GROUP BY 1
+), newest AS (SELECT max(last_bar_utc) AS newest FROM last)
+SELECT symbol, last_bar_utc,
+       CAST(floor((epoch_us(newest) - epoch_us(last_bar_utc)) / 3600000000) AS BIGINT) AS silent_hours
+FROM last, newest WHERE epoch_us(newest) - epoch_us(last_bar_utc) > 24 * 3600000000"""
+
+VOLUME_PROFILE_SQL = """
+WITH bars AS (
+    SELECT symbol, market, interval, close, volume_base AS v FROM fact_klines
+    WHERE close IS NOT NULL AND NOT isnan(close) AND volume_base > 0 AND NOT isnan(volume_base)
+), up_to AS (
+    SELECT symbol, market, interval, close, sum(v) OVER (PARTITION BY symbol, market, interval ORDER BY close) AS below,
+           sum(v) OVER (PARTITION BY symbol, market, interval) AS total_volume
+    FROM bars
+)
+SELECT symbol, market, interval, CAST(share AS DOUBLE) AS share, min(close) AS price, any_value(total_volume) AS total_volume
+FROM up_to, unnest([0.05, 0.25, 0.5, 0.75, 0.95]) AS s(share)
+WHERE below >= share * total_volume GROUP BY ALL"""
+
+NEAREST_PAIRS_SQL = (
+    _kpi_ctes(series="symbol, market, interval", order="date")
+    + """, r AS (
+    SELECT symbol, date, return_1d AS r FROM kpi WHERE return_1d IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY symbol, date ORDER BY market, interval) = 1
+), pairs AS (
+    SELECT a.symbol, b.symbol AS neighbour, corr(a.r, b.r) AS correlation, count(*) AS common_days
+    FROM r a JOIN r b ON a.date = b.date AND a.symbol <> b.symbol
+    GROUP BY a.symbol, b.symbol
+    HAVING count(*) >= 30 AND min(a.r) < max(a.r) AND min(b.r) < max(b.r)
+)
+SELECT symbol, CAST(row_number() OVER (PARTITION BY symbol ORDER BY round(correlation, 6) DESC, neighbour) AS INTEGER) AS rank,
+       neighbour, correlation, common_days
+FROM pairs QUALIFY rank <= 5"""
+)
+
+
 _REPORTS = {
     "report_prices": REPORT_PRICES_SQL,
     "report_kpis": REPORT_KPIS_SQL,
@@ -663,4 +760,10 @@ STATEMENTS_BY_QUERY = {
     "stream_data_quality": DATA_QUALITY_SQL,
     "stream_anomaly_events": ANOMALY_EVENTS_SQL,
     "stream_report_kpis": REPORT_KPIS_SQL,
+    "stream_silent_pairs": STREAM_SILENT_PAIRS_SQL,
+    "return_since_tracked": RETURN_SINCE_TRACKED_SQL,
+    "bar_versions": BAR_VERSIONS_SQL,
+    "repair_stored_bars": REPAIR_STORED_BARS_SQL,
+    "volume_profile": VOLUME_PROFILE_SQL,
+    "nearest_pairs": NEAREST_PAIRS_SQL,
 }

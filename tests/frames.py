@@ -66,6 +66,6 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple], rel_tol: float
 def duck_connection(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in ("fact_klines", "kline_pages", "tracked_symbols"):
+    for name in ("fact_klines", "kline_pages", "tracked_symbols", "service_klines"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con
