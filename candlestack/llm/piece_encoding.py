@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 
 BLANK = "▁"
 # Characters of words that a worker remembers, and characters and tokens worked on at once.
-CACHED_CHARACTERS = 1 << 25
-CHARACTERS_AT_ONCE = 1 << 21
+CACHED_CHARACTERS = 1 << 22
+CHARACTERS_AT_ONCE = 1 << 20
 TOKENS_AT_ONCE = 1 << 20
 
 # Longer stretches need so many rounds that merging pair by pair is faster.
