@@ -6,21 +6,20 @@ capitals, digits, ...) and its words by whether they are one of the common
 words of a few languages.  The references are the same histograms summed over
 every document of a language, so nothing has to be labelled by hand.  A
 text's divergence is the Jensen-Shannon distance (0 to 1) to the nearest
-reference, for either histogram.  Every text is compared with the frequent
-languages, and one in a rare language with its own as well.
+reference, for either histogram.  Every text is compared with all languages, so
+its own label changes nothing.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlestack.llm.flat_text import (
     BEGINS_CHARACTER, IS_BLANK, FlatTexts, chained, flat, mixed, repeated, slices,
 )
-from candlestack.sources.workspace import stored
 
 # Common words of English, German, French and Spanish.
 COMMON_WORDS = (
@@ -42,9 +41,6 @@ _CLASS_OF[0x80:] = CLASSES.index("other")
 _IS_SYMBOL = np.zeros(256, bool)
 _IS_SYMBOL[list(b"#*$%&|<>")] = True
 
-# A language needs this share of all words to serve as a reference for texts of
-# other languages, which bounds these references at a thousand.
-LEAST_SHARE = 0.001
 # Shorter texts say too little about their distribution; only the counts judge them.
 LEAST_WORDS = 50
 # Largest distance to the nearest reference, for characters and for common words.
@@ -131,7 +127,7 @@ def js_distance(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
 
 
 def language_references(docs: DataFrame) -> DataFrame:
-    """Both histograms summed over all documents of each language: ``lang``, ``counts``, ``n_words``.
+    """Both histograms summed over all documents of each language: ``lang``, ``counts``.
 
     Documents without a language count towards none.  Tasks hand on one row
     per language and batch, so only sums are shuffled.
@@ -154,45 +150,31 @@ def language_references(docs: DataFrame) -> DataFrame:
                  "counts": pa.array([x.tolist() for x in totals.values()], pa.list_(pa.int64()))}
             )
 
-    summed = (
+    return (
         docs.where("lang is not null").select("lang", "text")
         .mapInArrow(sums, "lang string, counts array<bigint>")
         .groupBy("lang").agg(F.array(*[F.sum(F.col("counts")[i]) for i in range(n)]).alias("counts"))
     )
-    words = F.slice("counts", len(CLASSES) + 1, n - len(CLASSES))
-    return summed.withColumn("n_words", F.aggregate(words, F.lit(0).cast("long"), lambda total, x: total + x))
-
-
-def frequent_languages(references: DataFrame) -> dict[str, list[int]]:
-    """Histograms of the languages that all texts are compared with."""
-    rows = references.orderBy(F.desc("n_words"), "lang").limit(round(1 / LEAST_SHARE)).collect()
-    total = sum(r["n_words"] for r in rows)
-    return {r["lang"]: r["counts"] for r in rows if r["n_words"] and r["n_words"] >= LEAST_SHARE * total}
 
 
 def rules(references: list[list[int]]):
-    """The column function that judges texts against the given references and, if not null, one of their own."""
+    """The column function that judges texts against the given references."""
     references = [np.array(x, float) for x in references]
     parts = slice(None, len(CLASSES)), slice(len(CLASSES), None)
 
-    def distances(counts: np.ndarray, part: slice, own: pa.Array) -> np.ndarray:
-        far = [js_distance(counts, reference[part]) for reference in references]
-        has_own = np.flatnonzero(own.is_valid())
-        if len(has_own):
-            of_own = np.full(len(counts), np.inf)
-            reference = own.drop_null().flatten().to_numpy().reshape(len(has_own), -1)
-            of_own[has_own] = js_distance(counts[has_own], reference[:, part])
-            far.append(of_own)
-        nearest = np.min(far, axis=0) if far else np.zeros(len(counts))
+    def distances(counts: np.ndarray, part: slice) -> np.ndarray:
+        nearest = np.full(len(counts), np.inf)
+        for reference in references:
+            nearest = np.minimum(nearest, js_distance(counts, reference[part]))
         return np.where(np.isinf(nearest), 0, nearest)
 
-    def judged(texts: FlatTexts, own: pa.Array) -> dict[str, np.ndarray]:
+    def judged(texts: FlatTexts) -> dict[str, np.ndarray]:
         starts, _ = texts.words
         n_words = texts.counts(starts)
         characters, words = histograms(texts)
         n_dup_lines, n_repeat_words = repeat_counts(texts)
         base_failed = (n_words < 10) | (100 * n_repeat_words > 20 * n_words)
-        far = [distances(counts, part, own) for counts, part in zip((characters, words), parts, strict=True)]
+        far = [distances(counts, part) for counts, part in zip((characters, words), parts, strict=True)]
         odd = (far[0] > MOST_CHARACTER_DISTANCE) | (far[1] > MOST_WORD_DISTANCE)
         return {
             "n_words": n_words,
@@ -207,11 +189,8 @@ def rules(references: list[list[int]]):
         }
 
     @F.arrow_udf(RULES_DDL)
-    def judge(column: pa.Array, own: pa.Array) -> pa.Array:
-        done, found = 0, []
-        for texts in slices(column):
-            found.append(judged(texts, own.slice(done, len(texts))))
-            done += len(texts)
+    def judge(column: pa.Array) -> pa.Array:
+        found = [judged(texts) for texts in slices(column)]
         return pa.StructArray.from_arrays(
             [pa.array(np.concatenate([x[f.name] for x in found]) if found else [], f.type)
              for f in RULES_TYPE], fields=list(RULES_TYPE),
@@ -230,20 +209,12 @@ def judged_documents(docs: DataFrame) -> DataFrame:
     language there is no reference and the counts decide.  Repeated rows are
     judged alike; other columns are not looked at.
     """
-    references = stored(language_references(docs), "language-references")
-    frequent = frequent_languages(references)
-    judge = rules(list(frequent.values()))
-
-    def judged(rows: DataFrame, own: Column) -> DataFrame:
-        return rows.select("row", judge(F.col("row.text"), own).alias("quality"))
-
+    # One row of some hundred numbers for each language.
+    references = [row["counts"] for row in language_references(docs).collect()]
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
-    is_frequent = F.col("lang").isNull() | F.col("lang").isin(list(frequent))
-    # Only documents in rare languages are joined, so no language brings many to one task.
-    rare = docs.where(~is_frequent).select(row).join(references, F.col("row.lang") == F.col("lang"))
-    return judged(docs.where(is_frequent).select(row), F.lit(None).cast("array<bigint>")).unionByName(
-        judged(rare, F.col("counts"))
-    )
+    # A language without a word, as of empty texts, is no reference.
+    judge = rules([counts for counts in references if any(counts)])
+    return docs.select(row).select("row", judge("row.text").alias("quality"))
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:

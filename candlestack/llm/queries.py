@@ -33,7 +33,9 @@ def _tokenizer(name: str) -> str:
 
 def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word, symbol and repeat counts, distances from the languages, and the verdict."""
-    return quality.judged_documents(_documents(spark, data_dir)).select("row.doc_id", "quality.*")
+    last = ["character_distance", "word_distance"]
+    rows = quality.judged_documents(_documents(spark, data_dir)).select("row.doc_id", "quality.*")
+    return rows.select(*[c for c in rows.columns if c not in last], *last)
 
 
 def _spans(found: Column) -> Column:
