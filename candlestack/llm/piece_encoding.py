@@ -28,7 +28,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 BLANK = "▁"
-# Characters of words that a worker remembers, and characters and tokens worked on at once.
+# Characters of words in each half of a worker's memory, and characters and tokens worked on at once.
 CACHED_CHARACTERS = 1 << 22
 CHARACTERS_AT_ONCE = 1 << 20
 TOKENS_AT_ONCE = 1 << 20
@@ -39,6 +39,35 @@ LONG_STRETCH = 2000
 _NEVER = np.iinfo(np.int64).max
 
 
+class KeyTable:
+    """Finds the places of many integers in a list of distinct ones at once, by hashing."""
+
+    def __init__(self, keys: np.ndarray):
+        self.keys = keys
+        self.shift = np.uint64(64 - max(4, int(len(keys) * 8).bit_length()))
+        self.slots = np.full(1 << (64 - int(self.shift)), -1, np.int32)
+        waiting, slot = np.arange(len(keys)), self._slot(keys)
+        while len(waiting):
+            free = self.slots[slot] < 0
+            self.slots[slot[free]] = waiting[free]
+            left = self.slots[slot] != waiting
+            waiting, slot = waiting[left], (slot[left] + 1) % len(self.slots)
+
+    def _slot(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> self.shift).astype(np.int64)
+
+    def places(self, wanted: np.ndarray) -> np.ndarray:
+        """Place of each in the list, or -1."""
+        slot = self._slot(wanted)
+        at = self.slots[slot]
+        other = np.flatnonzero((at >= 0) & (self.keys[at] != wanted))
+        while len(other):
+            slot[other] = (slot[other] + 1) % len(self.slots)
+            at[other] = self.slots[slot[other]]
+            other = other[(at[other] >= 0) & (self.keys[at[other]] != wanted[other])]
+        return at
+
+
 class PieceVocabulary:
     """Pieces of a BPE model and the pairs of symbols that merge into them.
 
@@ -66,21 +95,23 @@ class PieceVocabulary:
             if piece[:k] in symbols and piece[k:] in symbols
         )
         self.pairs = {key: (rank, result) for key, result, rank in pairs}
-        self.keys, self.results, self.ranks = (np.array(x, np.int64) for x in zip(*pairs, strict=True))
+        keys, self.results, self.ranks = (np.array(x, np.int64) for x in zip(*pairs, strict=True))
+        self.places = KeyTable(keys)
         # Pieces that can merge on with a pair that comes no later than their own.
         own = np.full(self.n_symbols, -1)
         own[self.results] = self.ranks
         self.merges_on = np.zeros(self.n_symbols, bool)
-        for side in (self.keys // self.n_symbols, self.keys % self.n_symbols):
+        for side in (keys // self.n_symbols, keys % self.n_symbols):
             self.merges_on[side[self.ranks <= own[side]]] = True
 
-        self.neighbours = np.unique([ord(a) << 32 | ord(b) for piece in merged for a, b in zip(piece, piece[1:])])
+        self.neighbours = KeyTable(np.unique([ord(a) << 32 | ord(b) for piece in merged for a, b in zip(piece, piece[1:])]))
         # Words part before blanks if no piece has one after another character.
         inner = any(re.search(f"[^{BLANK}]{BLANK}", piece) for piece in merged)
         self.word = re.compile("(?s).+" if inner else f"{BLANK}+[^{BLANK}]*|[^{BLANK}]+")
         self.of_byte = np.array([sp.piece_to_id(f"<0x{b:02X}>") for b in range(256)], np.uint32)
         self.ends = [np.array([i], "<u4").tobytes() for i in (sp.bos_id(), sp.eos_id())]
         self.seen: dict[str, bytes] = {}
+        self.seen_before: dict[str, bytes] = {}
         self.n_seen = 0
 
         values = [self._text(i) for i in ids]
@@ -105,17 +136,11 @@ class PieceVocabulary:
     def parted(self, characters: np.ndarray) -> np.ndarray:
         """Flags the characters that follow one after which no piece has them."""
         characters = characters.astype(np.int64)
-        return np.append(True, ~_has(self.neighbours, characters[:-1] << 32 | characters[1:]))
+        return np.append(True, self.neighbours.places(characters[:-1] << 32 | characters[1:]) < 0)
 
     def found(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Place of each pair in the list of pairs, or -1."""
-        keys = left * self.n_symbols + right
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return np.where(self.keys[at] == keys, at, -1)
-
-
-def _has(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    return values[np.minimum(np.searchsorted(values, wanted), len(values) - 1)] == wanted
+        return self.places.places(left * self.n_symbols + right)
 
 
 @lru_cache(maxsize=2)
@@ -234,15 +259,17 @@ def encoded_words(v: PieceVocabulary, words: list[str]) -> list[bytes]:
 def encoded_texts(v: PieceVocabulary, texts: list[str]) -> list[bytes]:
     """The ids of each text between the begin and end id, as little-endian unsigned 32-bit integers."""
     parts = [v.word.findall(text) for text in v.processor.normalize(texts)]
-    new = list({word for words in parts for word in words if word not in v.seen})
-    if new:
-        v.seen.update(zip(new, encoded_words(v, new), strict=True))
-        v.n_seen += sum(map(len, new))
+    missing = {word for words in parts for word in words if word not in v.seen}
+    known = {word: v.seen_before[word] for word in missing if word in v.seen_before}
+    if new := list(missing - known.keys()):
+        known.update(zip(new, encoded_words(v, new), strict=True))
+    v.seen.update(known)
+    v.n_seen += sum(map(len, missing))
     begin, end = v.ends
     out = [b"".join([begin, *map(v.seen.__getitem__, words), end]) for words in parts]
     if v.n_seen > CACHED_CHARACTERS:
-        v.seen.clear()
-        v.n_seen = 0
+        # Words that come up again return from the older half, so the frequent ones stay.
+        v.seen, v.seen_before, v.n_seen = {}, v.seen, 0
     return out
 
 
