@@ -1,31 +1,32 @@
 """Removal of repeated runs of lines, found by winnowing.
 
-A document is a sequence of line hashes.  Of the hashes of neighbouring line
-pairs, the smallest of every window is a fingerprint, so any long enough run
-that two documents share holds a common one.  Each fingerprint is matched with
-its first occurrence, the match is extended both ways while lines agree, and
-the later run goes.  A long line is a fingerprint of its own, and so is a pair of
-short lines that together are long.  So every repeated run of ``LONG_LINE`` words or of
-``WINDOW`` + 1 lines is found.
+A document is a sequence of line hashes.  Every window of two neighbouring pairs of lines is a run
+of three; the smaller pair's hash is its fingerprint, and the line that the pair lacks
+is added, so that equal keys mean equal runs.  Each key is matched with its own first occurrence.
+Windows overlap, so matches of neighbouring windows extend each other both ways,
+whichever earlier documents they are found in, and what they cover goes.  One or two
+lines with ``LONG_RUN`` words have a key of their own.
+
+So exactly those lines go that stand in a run of three lines, or of ``LONG_RUN`` words in one or two
+lines, which stood before.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlestack.llm.flat_text import FlatTexts, mixed, slices
 from candlestack.sources.workspace import stored
 
-# Neighbouring pairs of lines of which one is chosen.
-WINDOW = 2
 # One or two lines go, too, if they have so many words.
-LONG_LINE = 50
+LONG_RUN = 50
 
-LINES_DDL = "struct<lines: array<bigint>, prints: array<struct<hash: bigint, at: int>>>"
+RUNS_DDL = "array<struct<hash: bigint, at: int, n: int>>"
 _PAIR = np.uint64(0x9E3779B97F4A7C15)
+_THIRD = np.uint64(0xD1B54A32D192ED03)
 
 
 def full_lines(texts: FlatTexts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -39,59 +40,38 @@ def full_lines(texts: FlatTexts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
 
 
 def fingerprints(texts: FlatTexts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all lines, the text of each, and the fingerprints' places and hashes."""
+    """Keys of the runs that count as repeats: each one's text, first line, number of lines and hash."""
     starts, ends, text_of, n_words = full_lines(texts)
     lines = texts.hashes(starts, ends)
-    if not len(lines):
-        return lines, text_of, np.zeros(0, np.int64), lines
-    last = np.iinfo(np.uint64).max
-    pairs = np.append(mixed(lines[:-1] * _PAIR + lines[1:]), last)
-    pairs[np.append(text_of[:-1] != text_of[1:], True)] = last
-    # A pair is chosen if it is the smallest of a window of its text.
-    padded = np.concatenate([[last], pairs, [last]])
-    joined = np.concatenate([[False], text_of[:-1] == text_of[1:], [False]])
-    before = np.where(joined[:-1], padded[:-2], last)
-    after = padded[2:]
-    following = np.append(n_words[1:], 0)
-    long_pair = (np.maximum(n_words, following) < LONG_LINE) & (n_words + following >= LONG_LINE)
-    chosen = (pairs < last) & ((pairs <= before) | (pairs <= after) | long_pair)
-    at = np.concatenate([np.flatnonzero(chosen), np.flatnonzero(n_words >= LONG_LINE)])
-    prints = np.concatenate([pairs[chosen], mixed(lines[n_words >= LONG_LINE])])
+    place = np.arange(len(lines)) - np.searchsorted(text_of, text_of)
+    joined = text_of[:-1] == text_of[1:]
+    pairs = mixed(lines[:-1] * _PAIR + lines[1:])
+    long_pair = joined & (n_words[:-1] + n_words[1:] >= LONG_RUN)
+    first, second = pairs[:-1], pairs[1:]
+    windows = np.where(first <= second, mixed(first + lines[2:] * _THIRD), mixed(second - lines[:-2] * _THIRD))
+    found = [
+        (np.flatnonzero(joined[:-1] & joined[1:]), windows, 3),
+        (np.flatnonzero(long_pair), pairs, 2),
+        (np.flatnonzero(n_words >= LONG_RUN), mixed(lines), 1),
+    ]
+    at = np.concatenate([x for x, _, _ in found])
     order = np.argsort(at, kind="stable")
-    return lines, text_of, at[order], prints[order]
+    sizes = np.repeat([n for _, _, n in found], [len(x) for x, _, _ in found])
+    hashes = np.concatenate([hashes[x] for x, hashes, _ in found])
+    return text_of[at][order], place[at][order], sizes[order], hashes[order]
 
 
-def lines_column(column: pa.Array) -> pa.Array:
-    """Line hashes and fingerprints of each text."""
-    found = [[], []]
+def runs_column(column: pa.Array) -> pa.Array:
+    """Keys of each text with the run's first line and number of lines."""
+    kind = pa.list_(pa.struct([("hash", pa.int64()), ("at", pa.int32()), ("n", pa.int32())]))
+    parts = [pa.array([], kind)]
     for texts in slices(column):
-        lines, text_of, at, prints = fingerprints(texts)
+        text_of, at, sizes, hashes = fingerprints(texts)
         edges = np.searchsorted(text_of, np.arange(len(texts) + 1))
-        cuts = np.searchsorted(at, edges)
-        place = at - edges[text_of[at]] if len(at) else at
-        pairs = pa.StructArray.from_arrays(
-            [pa.array(prints.view(np.int64)), pa.array(place, pa.int32())], ["hash", "at"])
-        found[0].append(pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(lines.view(np.int64))))
-        found[1].append(pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pairs))
-    kinds = [pa.list_(pa.int64()), pa.list_(pa.struct([("hash", pa.int64()), ("at", pa.int32())]))]
-    return pa.StructArray.from_arrays(
-        [pa.concat_arrays([pa.array([], kind), *[x.cast(kind) for x in parts]])
-         for kind, parts in zip(kinds, found, strict=True)], ["lines", "prints"],
-    )
-
-
-def repeated_runs(later: pa.Array, earlier: pa.Array, shift: pa.Array, places: pa.Array) -> pa.Array:
-    """Lines of the later text that equal those of the earlier one around the given places.
-
-    Line i of the later text is compared with line i - shift of the earlier one."""
-    out = []
-    for a, b, by, at in zip(later, earlier, shift.to_pylist(), places, strict=True):
-        a, b, at = (x.values.to_numpy(zero_copy_only=False) for x in (a, b, at))
-        first, end = max(0, by), min(len(a), len(b) + by)
-        same = a[first:end] == b[first - by : end - by]
-        run = np.cumsum(np.append(True, same[1:] != same[:-1]))
-        out.append(np.flatnonzero(same & np.isin(run, run[at - first])) + first)
-    return pa.array(out, pa.list_(pa.int32()))
+        keys = pa.StructArray.from_arrays(
+            [pa.array(hashes.view(np.int64)), pa.array(at, pa.int32()), pa.array(sizes, pa.int32())], ["hash", "at", "n"])
+        parts.append(pa.ListArray.from_arrays(pa.array(edges, pa.int32()), keys).cast(kind))
+    return pa.concat_arrays(parts)
 
 
 def without_lines(column: pa.Array, removed: pa.Array) -> pa.Array:
@@ -112,50 +92,73 @@ def without_lines(column: pa.Array, removed: pa.Array) -> pa.Array:
     return pa.array(out, pa.string())
 
 
-def repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+def _identity(text: str, key: str) -> Column:
+    return F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("text_hash"))
+
+
+def repeated_lines(
+    docs: DataFrame, text: str = "text", key: str = "doc_id", families: DataFrame | None = None
+) -> DataFrame:
     """Lines to remove: ``id`` (a struct of the row's key and text hash) and ``removed``.
 
     ``removed`` numbers the lines with a word, from 0.  The first occurrence is that in the
     smallest id, then the smallest line; repeats inside a document count as well.  Documents without
     a repeat, null and empty texts give no row.  Rows with the same key and text are one.
+
+    ``families`` (``id`` and ``family``, both such structs) names groups of documents that are copies
+    as a whole.  Their members lose no lines to each other or themselves, and all lose the same ones to
+    earlier families.
     """
-    identity = F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("text_hash")).alias("id")
-    rows = docs.select(identity, F.arrow_udf(lines_column, LINES_DDL)(text).alias("found"))
-    rows = stored(rows.select("id", "found.*").where("size(prints) > 0"), "lines")
-
-    prints = rows.select("id", F.inline("prints")).select("hash", F.struct("id", "at").alias("place"))
-    first = prints.groupBy("hash").agg(F.min("place").alias("first"), F.max("place").alias("last"))
-    later = prints.join(first.where(F.col("first") != F.col("last")), "hash").where(F.col("place") != F.col("first"))
-    # A long repeated run has many fingerprints with the same shift.
-    matches = later.groupBy(
-        F.col("place.id").alias("id"), F.col("first.id").alias("first_id"),
-        (F.col("place.at") - F.col("first.at")).alias("shift"),
-    ).agg(F.collect_set("place.at").alias("places"))
-    lines = rows.select("id", "lines")
-    both = matches.join(lines, "id").join(
-        lines.select(F.col("id").alias("first_id"), F.col("lines").alias("first_lines")), "first_id"
-    )
-    runs = F.arrow_udf(repeated_runs, "array<int>")("lines", "first_lines", "shift", "places")
-    return both.select("id", runs.alias("run")).groupBy("id").agg(
-        F.array_distinct(F.flatten(F.collect_list("run"))).alias("removed")
+    runs = F.arrow_udf(runs_column, RUNS_DDL)(text)
+    rows = docs.select(_identity(text, key).alias("id"), runs.alias("runs")).where("size(runs) > 0")
+    family = [] if families is None else ["family"]
+    if families is not None:
+        rows = rows.join(families.hint("merge"), "id", "left")
+    rows = stored(rows, "line-runs")
+
+    keys = rows.select("id", *family, F.inline("runs")).select("hash", "n", F.struct("id", "at", *family).alias("place"))
+    first = keys.groupBy("hash").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    later = keys.join(first.where(F.col("first") != F.col("last")), "hash").where(F.col("place") != F.col("first"))
+    if families is not None:
+        same = F.coalesce(F.col("place.family") == F.col("first.family"), F.lit(False))
+        later = later.where(~same)
+    lines = F.sequence("place.at", F.col("place.at") + F.col("n") - 1)
+    return later.select(F.col("place.id").alias("id"), F.explode(lines).alias("line")).groupBy("id").agg(
+        F.collect_set("line").alias("removed")
     )
 
 
+def _shorter(docs: DataFrame, text: str, key: str, families: DataFrame | None) -> DataFrame:
+    """Each row of ``docs`` as the struct ``row``, its ``shorter`` text and its number of ``removed_lines``."""
+    removed = stored(repeated_lines(docs, text, key, families), "repeated-lines")
+    rows = docs.select(_identity(text, key).alias("id"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    # The repeats grow with the documents, so they are joined by a merge at any size.
+    joined = rows.join(removed.hint("merge"), "id", "left")
+    whole = F.col("row").getField(text)
+    shorter = F.when(F.col("removed").isNotNull(), F.arrow_udf(without_lines, "string")(whole, "removed")).otherwise(whole)
+    return joined.select("row", shorter.alias("shorter"), F.coalesce(F.size("removed"), F.lit(0)).alias("removed_lines"))
+
+
 def dedup_lines(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """The documents with repeated runs of lines removed from ``text``.
 
     A first column ``removed_lines`` counts them and replaces one of that name.  All
     rows and other columns stay as they are."""
-    removed = stored(repeated_lines(docs, text, key), "repeated-lines")
-    identity = F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("text_hash"))
-    rows = docs.select(identity.alias("id"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
-    # The repeats grow with the documents, so they are joined by a merge at any size.
-    joined = rows.join(removed.hint("merge"), "id", "left")
-    shorter = F.when(
-        F.col("removed").isNotNull(), F.arrow_udf(without_lines, "string")(f"row.{text}", "removed")
-    ).otherwise(F.col(f"row.{text}"))
-    return joined.select(
-        F.coalesce(F.size("removed"), F.lit(0)).alias("removed_lines"),
-        *[(shorter if c == text else F.col("row").getField(c)).alias(c)
-          for c in docs.columns if c != "removed_lines"],
+    found = _shorter(docs, text, key, None)
+    return found.select("removed_lines", *[
+        (F.col("shorter") if c == text else F.col("row").getField(c)).alias(c) for c in docs.columns if c != "removed_lines"
+    ])
+
+
+def keep_other_lines(
+    docs: DataFrame, families: DataFrame | None = None, text: str = "text", key: str = "doc_id", n_chars: str = "n_chars"
+) -> DataFrame:
+    """The documents without repeated runs of lines, with the columns of ``docs``.
+
+    A document that has no other lines goes.  ``n_chars``, if there is such a column, is counted anew.
+    See :func:`repeated_lines` for ``families``."""
+    found = _shorter(docs, text, key, families).where(
+        (F.col("removed_lines") == 0) | F.col("shorter").rlike(r"[^\x20\x09-\x0D]")
     )
+    new = {text: F.col("shorter"), n_chars: F.length("shorter").cast("long")}
+    return found.select(*[new.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns])

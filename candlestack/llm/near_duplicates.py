@@ -17,10 +17,11 @@ shingles, so all texts that do are compared.
 from __future__ import annotations
 
 from bisect import bisect_left
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlestack.llm.components import smallest_connected
@@ -154,6 +155,12 @@ def similarity_column(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array([aligned(a, b) for a, b in zip(*sides, strict=True)], pa.float64())
 
 
+def shingle_similarity_column(left: pa.Array, right: pa.Array) -> pa.Array:
+    """As :func:`similarity_column`, from the texts' distinct shingles."""
+    sides = ((x.values.to_numpy(zero_copy_only=False) for x in side) for side in (left, right))
+    return pa.array([aligned(a, b) for a, b in zip(*sides, strict=True)], pa.float64())
+
+
 def sketch_members(sketched: DataFrame) -> DataFrame:
     """Each ``id`` with its sketches that others have, too, and how many have it, ``n``."""
     members = sketched.select("id", F.explode("sketches").alias("sketch"))
@@ -230,7 +237,6 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     the same key and text are one.
     """
     sketch = F.arrow_udf(sketch_column, SKETCH_DDL)
-    similarity = F.arrow_udf(similarity_column, "double")
     identity = F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("text_hash")).alias("id")
     rows = stored(docs.select(identity, sketch(text).alias("s")).select("id", "s.*"), "sketches")
     same_words = ["n_shingles", "words_hash"]
@@ -241,16 +247,26 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     members = stored(sketch_members(copies.select(F.col("first").alias("id"), "sketches")), "sketch-members")
     texts = docs.select(identity, F.col(text).alias("text"))
 
-    def links(pairs: DataFrame) -> DataFrame:
-        left = pairs.join(texts, "id").select(*pairs.columns, F.col("text").alias("left"))
-        both = left.join(texts.select(F.col("id").alias("central"), F.col("text").alias("right")), "central")
+    def links(pairs: DataFrame, texts: DataFrame, similarity: Callable[..., Column]) -> DataFrame:
+        """The pairs whose texts (``id`` and ``text``, in whatever form) are similar."""
+        # Pairs and texts grow together, so they are joined by a merge at any size.
+        left = pairs.hint("merge").join(texts.select("id", F.col("text").alias("left")), "id")
+        both = left.hint("merge").join(texts.select(F.col("id").alias("central"), F.col("text").alias("right")), "central")
         return both.where(similarity("left", "right") >= LEAST_SIMILAR).select(*pairs.columns)
 
-    groups = smallest_connected(links(stored(candidate_pairs(members), "candidate-pairs")))
-    apart = stored(still_apart(members, groups), "still-apart")
+    # Few texts are in a pair, so only these are moved and compared.
+    pairs = stored(candidate_pairs(members), "candidate-pairs")
+    in_pairs = stored(pairs.select(F.explode(F.array("id", "central")).alias("id")).distinct(), "texts-in-pairs")
+    compared = stored(texts.join(in_pairs.hint("merge"), "id", "left_semi").dropDuplicates(["id"]), "compared-texts")
+    groups = smallest_connected(links(pairs, compared, F.arrow_udf(similarity_column, "double")))
+    # Texts that are still apart have a sketch in common, so they are in a pair, too.
+    apart = still_apart(members, groups)
     shingles = F.arrow_udf(shingles_column, "array<bigint>")("text").alias("shingles")
-    apart = stored(apart.join(texts, "id").dropDuplicates(["id"]).select("id", "group", shingles), "shingles")
-    more = links(stored(pairs_by_rare_shingles(apart), "candidate-pairs"))
+    apart = stored(apart.hint("merge").join(compared, "id").select("id", "group", shingles), "shingles")
+    more = links(
+        stored(pairs_by_rare_shingles(apart), "candidate-pairs"), apart.select("id", F.col("shingles").alias("text")),
+        F.arrow_udf(shingle_similarity_column, "double"),
+    )
     joined = smallest_connected(more.select("group", "other_group")).select(
         F.col("node").alias("group"), F.col("group").alias("whole")
     )
@@ -268,6 +284,17 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     )
 
 
+def families(groups: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The members of groups with several texts: ``id`` and ``family``, both structs of key and text hash.
+
+    ``groups`` is what :func:`near_duplicates` returns."""
+    member = F.struct(F.col(key).alias("key"), "text_hash")
+    family = F.struct(F.col("group").alias("key"), F.col("group_hash").alias("text_hash"))
+    rows = stored(groups.select(member.alias("id"), family.alias("family")).distinct(), "families")
+    several = rows.where("id != family").select("family").distinct()
+    return rows.join(several, "family", "left_semi").select("id", "family")
+
+
 def keep_one_of_each(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """The smallest row of each group, with its columns unchanged.
 

@@ -3,7 +3,7 @@
 Each stage reads what the one before it wrote:
 
 1. documents of poor or odd text go;
-2. runs of lines that stood in an earlier document go;
+2. runs of lines that stood in an earlier document go, but not those of its near copies;
 3. of each group of near copies one document stays;
 4. documents that hold a test item of the ``benchmark`` table go;
 5. sources are mixed to their target weights: ``copies`` says how often the
@@ -31,10 +31,12 @@ def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the runs of lines that an earlier one has; one that has no
-    other lines goes."""
-    shorter = line_dedup.dedup_lines(docs)
-    kept = shorter.where((F.col("removed_lines") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    return kept.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    other lines goes.
+
+    Near copies of one document lose no lines to each other.  What is left of them would
+    look like a text of its own, and the next stage removes them whole."""
+    families = near_duplicates.families(near_duplicates.near_duplicates(docs))
+    return line_dedup.keep_other_lines(docs, families)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import defaultdict
 from itertools import combinations
@@ -10,6 +11,7 @@ import corpus_pipeline
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from candlestack.llm import decontaminate, line_dedup, mixing, near_duplicates, repeated_text, shard_merge
 from candlestack.llm.components import smallest_connected
@@ -113,6 +115,50 @@ def test_repeated_lines(spark):
     assert line_dedup.dedup_lines(documents(spark, []).where("false")).count() == 0
 
 
+def plain_line_dedup(texts: list[str]) -> list[str]:
+    """Looks up every run of one to three lines that counts as a repeat."""
+    seen, out = set(), []
+    for text in texts:
+        lines = text.split("\n")
+        gone = set()
+        for i in range(len(lines)):
+            for n in (1, 2, 3):
+                run = tuple(lines[i : i + n])
+                if len(run) == n and (n == 3 or len(" ".join(run).split()) >= line_dedup.LONG_RUN):
+                    gone |= set(range(i, i + n)) if run in seen else set()
+                    seen.add(run)
+        out.append("\n".join(line for i, line in enumerate(lines) if i not in gone))
+    return out
+
+
+def test_line_dedup_equals_a_plain_search(spark):
+    rng = random.Random(11)
+    lines = [f"line {i}" for i in range(12)] + [prose(i, n, per_line=n) for i, n in enumerate((20, 31, 48, 50, 70))]
+    texts = ["\n".join(rng.choice(lines) for _ in range(rng.randrange(1, 14))) for _ in range(300)]
+    found = {r.doc_id: r.text for r in line_dedup.dedup_lines(documents(spark, texts)).collect()}
+    assert [found[i] for i in range(len(texts))] == plain_line_dedup(texts)
+
+
+def test_families_lose_lines_only_to_others(spark):
+    shared = "one shared line\nanother shared line\na third shared line"
+    own = "own a\nown b\nown c\nown d"
+    texts = [f"x\n{shared}", f"{own}\n{shared}\nend", f"{own}\n{shared}\nnew end", f"{own}\nz"]
+    docs = documents(spark, texts).withColumn("removed_lines", F.lit(7)).withColumn("a.b", F.lit(8))
+    ids = docs.where("doc_id in (1, 2)").select(F.struct(F.col("doc_id").alias("key"), F.xxhash64("text").alias("text_hash")).alias("id"))
+    families = ids.crossJoin(ids.where("id.key = 1").withColumnRenamed("id", "family"))
+    kept = line_dedup.keep_other_lines(docs, families)
+    assert kept.columns == docs.columns
+    assert {r.doc_id: (r.text, r.removed_lines, r["a.b"]) for r in kept.collect()} == {
+        0: (texts[0], 7, 8), 1: (f"{own}\nend", 7, 8), 2: (f"{own}\nnew end", 7, 8), 3: ("z", 7, 8)}
+
+
+def test_short_test_items_stand_as_a_whole(spark):
+    texts = ["We know that Three little words are here", "three words little", "four of these words", None]
+    items = spark.createDataFrame([(1, "three little words"), (2, "of these"), (3, "Four of THESE words!")], "item_id int, text string")
+    found = decontaminate.contained_items(documents(spark, texts), items).collect()
+    assert {(r.doc_id, r.item_id, r.containment) for r in found} == {(0, 1, 1.0), (2, 3, 1.0)}
+
+
 def test_two_repeated_lines_of_fifty_words(spark):
     passages = [prose(100 + i, 50, per_line=25 + i % 3) for i in range(40)]
     texts = [f"start {n} {i}\n{p}\nend {n} {i}" for n in range(2) for i, p in enumerate(passages)]
@@ -125,7 +171,7 @@ def test_test_items_in_long_documents(spark):
     items = {i: prose(100 + i, 12 + 9 * i) for i in range(8)}
     texts = [prose(i, 900) + " " + (items[i].upper() if i % 2 else changed(items[i], 40)) + " " + prose(50 + i, 500) for i in range(8)]
     texts += [items[7][: len(items[7]) // 2], *odd_texts()]
-    benchmark = spark.createDataFrame([*items.items(), (90, None), (91, "too few words")], "item_id int, text string")
+    benchmark = spark.createDataFrame([*items.items(), (90, None), (91, "too few")], "item_id int, text string")
     found = {(r.doc_id, r.item_id): r.containment for r in decontaminate.contained_items(documents(spark, texts), benchmark).collect()}
     words = lambda t: " ".join(re.findall(r"[0-9a-z]+", (t or "").lower()))
     expected = {}
@@ -180,7 +226,6 @@ def test_pipeline_stages_keep_clean_documents(spark, tmp_path):
         docs = stage(spark, docs, str(tmp_path))
         assert docs.columns == columns
     kept = {r.doc_id for r in docs.collect()}
-    # Of the near copy, 62, the changed lines may stay.
-    assert set(range(60)) <= kept and not kept & {60, 61, 63, 64, 65, 66}
+    assert set(range(60)) <= kept and not kept & {60, 61, 62, 63, 64, 65, 66}
     mixed = corpus_pipeline.run(spark, str(tmp_path))
     assert {r.doc_id for r in mixed.collect()} <= kept
