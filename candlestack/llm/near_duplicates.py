@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlestack.llm.components import smallest_connected
-from candlestack.llm.flat_text import FlatTexts, chained, flat, mixed, slices
+from candlestack.llm.flat_text import FlatTexts, chained, mixed, slices
 from candlestack.sources.workspace import stored
 
 SHINGLE = 5
