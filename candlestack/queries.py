@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from candlestack import schemas as S
 from candlestack.operators import (
     anomalies, bars, correlation, currencies, daily, merge, planning, profiles, quality, regimes,
-    reports, symbols, tracking, versions,
+    reports, shapes, symbols, tracking, versions,
 )
 from candlestack.plans import jobs
 from candlestack.sources import pages as page_ops
@@ -382,6 +382,10 @@ def nearest_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation.nearest_pairs(_fact(spark, data_dir))
 
 
+def repeated_price_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shapes.repeated_shapes(_fact(spark, data_dir))
+
+
 # --- streaming --------------------------------------------------------------
 # Each runs the stream over everything that has arrived in the folder, then
 # returns the current table.

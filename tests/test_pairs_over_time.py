@@ -12,7 +12,7 @@ import pandas as pd
 import pytest
 
 from candlestack import schemas as S
-from candlestack.operators import correlation, currencies, merge, profiles, quality, regimes, tracking, versions
+from candlestack.operators import correlation, currencies, merge, profiles, quality, regimes, shapes, tracking, versions
 from candlestack.sources import pages as page_ops
 from candlestack.streaming import jobs as streams
 from tests.bars import T0, bar, daily_bars, fact_df
@@ -169,6 +169,36 @@ def test_neighbours_across_blocks_equal_numpy(spark, monkeypatch):
             assert (neighbour, days) == (o, 79) and value == pytest.approx(-c)
 
 
+def test_most_similar_earlier_days_equal_numpy(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    days = {(s, d): 50 + np.cumsum(rng.normal(size=24)) for s in ("A", "B", "C") for d in range(40)}
+    days["C", 39] = days["A", 5] * 2 + 1   # the same shape at another level
+    days["B", 0] = np.full(24, 7.0)        # one price throughout
+    rows = [bar(24 * d + h, c, symbol=s) for (s, d), x in days.items() for h, c in enumerate(x)]
+    rows += [bar(24 * 40 + h, h, symbol="A") for h in range(23)]  # an hour is missing
+    fact = fact_df(spark, rows + rows[:30])
+    start = date(2024, 1, 1)
+    del days["B", 0]
+
+    def compare(least_right):
+        found = {(r.symbol, (r.date - start).days): r for r in shapes.repeated_shapes(fact).collect()}
+        assert set(found) == {k for k in days if k[1] > 0}
+        right = 0
+        for (s, d), r in found.items():
+            likeness = {k: np.corrcoef(days[s, d], x)[0, 1] for k, x in days.items() if k[1] < d}
+            assert r.likeness == pytest.approx(likeness[r.match_symbol, (r.match_date - start).days], abs=1e-6)
+            right += r.likeness > max(likeness.values()) - 0.01
+        assert right >= least_right * len(found)
+        assert (found["C", 39].match_symbol, found["C", 39].likeness) == ("A", 1.0)
+
+    compare(1)  # few earlier days: all are compared
+    monkeypatch.setattr(shapes, "LEAST_MET", 20)
+    monkeypatch.setattr(shapes, "PROBED", 6)
+    monkeypatch.setattr(shapes, "BLOCK", 15)
+    compare(0.8)
+    assert shapes.repeated_shapes(fact.where("false")).count() == 0
+
+
 def test_one_alert_per_silence_also_after_a_restart(spark, scratch_dir):
     source, work = f"{scratch_dir}/bars", f"{scratch_dir}/work"
 
