@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import base64
 import re
+from bisect import bisect_left
 from functools import lru_cache
+from itertools import accumulate
 
 import pyarrow as pa
 import tiktoken
@@ -71,9 +73,12 @@ def secret_spans(text: str, encoding: tiktoken.Encoding) -> list[tuple[int, int,
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     taken = sorted((start, end) for start, _, end in found)
+    starts = [start for start, _ in taken]
+    reached = [0, *accumulate((end for _, end in taken), max)]
     for m in CANDIDATE.finditer(text):
-        inside = any(start < m.end() and m.start() < end for start, end in taken)
-        if not inside and is_random(text, m.start(), m.end(), encoding):
+        # How far the findings reach that begin before the candidate's end.
+        overlaps = reached[bisect_left(starts, m.end())] > m.start()
+        if not overlaps and is_random(text, m.start(), m.end(), encoding):
             found.append((m.start(), 3, m.end()))
     return [(start, end, KINDS[kind]) for start, kind, end in sorted(found)]
 
