@@ -23,6 +23,8 @@ WEIGHTS = (1, 2, 3)
 # Documents sorted together; a source with more is cut into ranges of keys.
 ROWS_PER_RANGE = 20_000
 LEAST_QUALITY = 0.1
+# Documents are counted in so many steps of quality, to cut ranges of equal size.
+QUALITY_STEPS = 20
 
 
 COUNTS_DDL = "struct<size: bigint, letters: bigint, characters: bigint>"
@@ -51,7 +53,7 @@ def source_targets(sized: DataFrame) -> DataFrame:
     share all words by weight.  No target exceeds three times its source's size;
     the excess goes to the others by weight.  The table has a row per source.
     """
-    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs"))
+    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     by_name = Window.orderBy(F.col("source").asc_nulls_last())
     weights = F.array(*[F.lit(float(w)) for w in WEIGHTS])
     weighted = totals.withColumn("weight", weights[(F.row_number().over(by_name) - 1) % len(WEIGHTS)])
@@ -73,7 +75,28 @@ def source_targets(sized: DataFrame) -> DataFrame:
         left("weight", F.when(F.col("full"), F.col("weight")), whole),
     )
     target = F.when(F.col("full"), most.cast("double")).otherwise(F.least(most, F.col("weight") * rest))
-    return full.select("source", "source_size", "n_docs", target.alias("target"))
+    return full.select("source", "source_size", target.alias("target"))
+
+
+def key_ranges(sized: DataFrame) -> DataFrame:
+    """``sized`` with the ``range`` of each document's key within its source, from 0.
+
+    Ranges hold about ``ROWS_PER_RANGE`` documents each.  Keys of documents of quality q are
+    below x with probability 1 - exp(-q x); added up over the documents of a source, that is
+    how many keys to expect before x.
+    """
+    step = F.ceil(F.col("quality") * QUALITY_STEPS)
+    steps = range(1, QUALITY_STEPS + 1)
+    counts = sized.groupBy(F.col("source").alias("of")).agg(
+        F.array(*[F.count_if(step == i).cast("double") for i in steps]).alias("n_docs")
+    )
+    before = sum(
+        (F.get("n_docs", F.lit(i - 1)) * (1 - F.exp(-F.col("order") * ((i - 0.5) / QUALITY_STEPS))) for i in steps),
+        F.lit(0.0),
+    )
+    return sized.join(counts, F.col("source").eqNullSafe(F.col("of"))).withColumn(
+        "range", F.floor(before / ROWS_PER_RANGE)
+    ).drop("of", "n_docs")
 
 
 def mix(docs: DataFrame, text: str = "text", source: str = "source", key: str = "doc_id") -> DataFrame:
@@ -94,15 +117,15 @@ def mix(docs: DataFrame, text: str = "text", source: str = "source", key: str =
         F.arrow_udf(word_counts, COUNTS_DDL)(text).alias("counts")
     )
     sized = stored(
-        counted.select("key", "text_hash", "source", "counts.size", (-F.ln(drawn) / quality).alias("order")), "mixing"
+        counted.select("key", "text_hash", "source", "counts.size", quality.alias("quality"),
+                       (-F.ln(drawn) / quality).alias("order")), "mixing"
     )
     targets = stored(source_targets(sized), "mixing-targets")
 
     # Keys sorted within a source: first by range, then within each range.
-    n_ranges = F.ceil(F.col("n_docs") / ROWS_PER_RANGE)
-    ranged = sized.join(
+    ranged = key_ranges(sized).join(
         targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))
-    ).withColumn("range", F.floor((1 - F.exp(-F.col("order"))) * n_ranges))
+    )
     earlier = Window.partitionBy("in_source").orderBy("in_range").rowsBetween(Window.unboundedPreceding, -1)
     ranges = (
         ranged.groupBy(F.col("source").alias("in_source"), F.col("range").alias("in_range"))

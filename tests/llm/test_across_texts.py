@@ -212,6 +212,20 @@ def test_targets_and_copies_of_a_mix(spark):
     assert mixing.mix(docs.where("false")).count() == 0
 
 
+def test_ranges_of_a_mix_are_even_and_in_order(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "ROWS_PER_RANGE", 500)
+    drawn = "-ln((shiftrightunsigned(xxhash64(id), 12) + 0.5) / pow(2D, 52))"
+    for quality in ("0.1D", "0.7D", "if(id % 3 = 0, 0.15D, 0.95D)"):
+        sized = spark.range(20_000).selectExpr("if(id % 4 = 0, null, 's') source", f"{quality} quality", f"{drawn} / {quality} `order`")
+        ranges = mixing.key_ranges(sized).groupBy("source", "range").agg(
+            F.count("*").alias("n"), F.min("order").alias("first"), F.max("order").alias("last")).collect()
+        assert max(r.n for r in ranges) <= 1000
+        assert sum(r.n for r in ranges) == 20_000
+        for source in (None, "s"):
+            parts = sorted((r.range, r.first, r.last) for r in ranges if r.source == source)
+            assert all(a[2] <= b[1] for a, b in zip(parts, parts[1:]))
+
+
 def test_pipeline_stages_keep_clean_documents(spark, tmp_path):
     texts = [prose(i, 150) for i in range(60)]
     item = prose(500, 40)
