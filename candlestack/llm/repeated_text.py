@@ -6,6 +6,8 @@ alone has are out.  Around the others, the texts are cut into segments and
 dealt out by anchor, so that equal strings meet in one task.  There,
 shards of segments are put in suffix order and merged, which
 gives the groups of equal strings and the smallest document of each.
+An anchor that very many documents have, each with other text around it, would
+fill one task; its strings are dealt out one by one, by their own hash.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ TASK_BYTES = 16 << 20
 # Bytes of segments in suffix order at a time, and merged at a time.
 SHARD_BYTES = 1 << 17
 MERGE_BYTES = 1 << 20
+# An anchor with more bytes of segments than this is hot.
+HOT_BYTES = 4 << 20
 
 RUN_FIELDS = {"doc": np.int64, "row": np.int32, "anchor": np.int32, "start": np.int32, "strings": np.int32}
 SPANS = pa.list_(pa.struct([("begin", pa.int32()), ("end", pa.int32())]))
@@ -102,23 +106,38 @@ def _by_anchor(table: pa.Table) -> tuple[dict[str, np.ndarray], np.ndarray]:
 
 
 def shared_runs(table: pa.Table) -> pa.Table:
-    """The runs whose anchor another document has as well."""
+    """The runs whose anchor another document has as well, and whether it is hot."""
     runs, first = _by_anchor(table)
     sizes = np.diff(np.append(first, len(runs["doc"])))
     shared = np.repeat(np.minimum.reduceat(runs["doc"], first) < np.maximum.reduceat(runs["doc"], first), sizes)
+    hot = np.repeat(np.add.reduceat(runs["strings"] + np.int64(LENGTH), first) > HOT_BYTES, sizes)[shared]
     runs = {name: values[shared] for name, values in runs.items()}
     bucket = np.full(len(runs["doc"]), table["bucket"][0].as_py(), np.int32)
-    return pa.table({"bucket": bucket, **runs})
+    return pa.table({"bucket": bucket, **runs, "hot": hot})
 
 
-def cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of every shared run, by bucket."""
+def _bucket_and_anchor(hashes: np.ndarray, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The task that strings with these hashes go to, and their number there."""
+    return (hashes % np.uint64(n_buckets)).astype(np.int32), (hashes >> np.uint64(32)).astype(np.uint32).view(np.int32)
+
+
+def cut_segments(batches: Iterator[pa.RecordBatch], n_buckets: int) -> Iterator[pa.RecordBatch]:
+    """The bytes of every shared run, by bucket; runs of hot anchors string by string."""
     for batch in batches:
         done = 0
         for texts in slices(batch.column("text")):
             places = batch.column("places").slice(done, len(texts))
             text_of = np.repeat(np.arange(len(texts)), places.value_lengths().to_numpy())
-            bucket, anchor, start, strings = (x.to_numpy() for x in places.flatten().flatten())
+            fields = (x.to_numpy(zero_copy_only=False) for x in places.flatten().flatten())
+            bucket, anchor, start, strings, hot = fields
+            if hot.any():
+                times = np.where(hot, strings, 1)
+                run = np.repeat(np.arange(len(times)), times)
+                nth = np.arange(len(run)) - np.repeat(np.cumsum(times) - times, times)
+                text_of, bucket, anchor, hot = text_of[run], bucket[run], anchor[run], hot[run]
+                start, strings = start[run] + nth.astype(np.int32), np.where(hot, np.int32(1), strings[run])
+                begins = texts.offsets[text_of[hot]] + start[hot]
+                bucket[hot], anchor[hot] = _bucket_and_anchor(texts.hashes(begins, begins + LENGTH), n_buckets)
             order = np.argsort(bucket, kind="stable")
             rows = done + text_of[order]
             done += len(texts)
@@ -258,20 +277,22 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
                 anchor, text_of, start, strings = anchored_runs(part)
                 rows = done + text_of
                 done += len(part)
-                yield _dealt((anchor % np.uint64(n_buckets)).astype(np.int32), {
+                bucket, anchor = _bucket_and_anchor(anchor, n_buckets)
+                yield _dealt(bucket, {
                     "doc": batch.column("doc").to_numpy()[rows], "row": batch.column("row").to_numpy()[rows],
-                    "anchor": (anchor >> np.uint64(32)).astype(np.uint32).view(np.int32), "start": start, "strings": strings,
+                    "anchor": anchor, "start": start, "strings": strings,
                 })
 
     places = (
         first.mapInArrow(find_anchors, RUNS_DDL)
         .groupBy("bucket").applyInArrow(
-            shared_runs, "bucket int, doc bigint, row int, anchor int, start int, strings int")
+            shared_runs, "bucket int, doc bigint, row int, anchor int, start int, strings int, hot boolean")
         .groupBy("doc", "row")
-        .agg(F.collect_list(F.struct("bucket", "anchor", "start", "strings")).alias("places"))
+        .agg(F.collect_list(F.struct("bucket", "anchor", "start", "strings", "hot")).alias("places"))
     )
     spans = (
-        first.join(places, ["doc", "row"]).mapInArrow(cut_segments, RUNS_DDL + ", segments binary")
+        first.join(places, ["doc", "row"])
+        .mapInArrow(lambda batches: cut_segments(batches, n_buckets), RUNS_DDL + ", segments binary")
         .groupBy("bucket").applyInArrow(repeats, "doc bigint, row int, begin int, end int")
         .groupBy("doc", "row").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
     )

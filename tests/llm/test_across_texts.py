@@ -9,11 +9,13 @@ from itertools import combinations
 
 import corpus_pipeline
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from candlestack.llm import decontaminate, line_dedup, mixing, near_duplicates, repeated_text, shard_merge
+from candlestack.llm import decontaminate, flat_text, line_dedup, mixing, near_duplicates, repeated_text, shard_merge
 from candlestack.llm.components import smallest_connected
 from tests.llm.corpus import changed, documents, odd_texts, prose
 
@@ -88,6 +90,39 @@ def test_repeated_strings_are_removed(spark):
     assert repeated_text.remove_repeats(documents(spark, texts).where("false")).count() == 0
 
 
+def test_strings_of_an_anchor_in_very_many_texts():
+    # One phrase in all texts, each with other text around it; two of the texts agree further.
+    phrase, texts = prose(1, 5), [prose(i, 9) for i in range(10, 50)]
+    texts = [t[:60] + phrase + t[60:] for t in [*texts, texts[3]]]
+    flat = flat_text.flat(pa.array(texts))
+    anchor, text_of, start, strings = repeated_text.anchored_runs(flat)
+    removed = {}
+    for hot in (False, True):
+        places = [[] for _ in texts]
+        for a, t, s, n in zip((anchor >> np.uint64(40)).tolist(), text_of.tolist(), start.tolist(), strings.tolist(), strict=True):
+            places[t].append({"bucket": a % 3, "anchor": a, "start": s, "strings": n, "hot": hot})
+        kinds = [("bucket", pa.int32()), ("anchor", pa.int32()), ("start", pa.int32()), ("strings", pa.int32()), ("hot", pa.bool_())]
+        batch = pa.RecordBatch.from_pydict({
+            "doc": pa.array(range(len(texts)), pa.int64()), "row": pa.array([0] * len(texts), pa.int32()),
+            "text": texts, "places": pa.array(places, pa.list_(pa.struct(kinds)))})
+        cut = pa.Table.from_batches(repeated_text.cut_segments([batch], 3))
+        gone = set()
+        for bucket in set(cut["bucket"].to_pylist()):
+            for span in repeated_text.repeats(cut.filter(pc.equal(cut["bucket"], bucket))).to_pylist():
+                gone |= {(span["doc"], at) for at in range(span["begin"], span["end"])}
+        removed[hot] = gone
+    kept = [bytes(b for at, b in enumerate(t.encode()) if (i, at) not in removed[True]) for i, t in enumerate(texts)]
+    assert removed[True] == removed[False]
+    assert kept == removed_plainly(texts)
+
+
+def test_a_shard_is_in_suffix_order():
+    shard = shard_merge.transform(np.frombuffer(b"abcabcab\xff", np.uint8))
+    assert [b"abcabcab\xff"[at:] for at in shard.suffix] == sorted(b"abcabcab\xff"[at:] for at in range(9))
+    suffix, group = shard_merge.common_prefixes([shard, shard], 8)
+    assert sorted(suffix.tolist()) == [0, 9] and len(set(group.tolist())) == 1
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.lists(st.text("ab", min_size=1, max_size=12), min_size=1, max_size=4), min_size=1, max_size=4), st.integers(1, 5))
 def test_merged_shards_give_common_prefixes(parts, length):
