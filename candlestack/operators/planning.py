@@ -18,12 +18,12 @@ from candlestack.operators.bars import epoch_micros
 from candlestack.sources.pages import check_pages, records
 
 
-def slice_range(start_ms: Column, end_ms: Column, limit: int, step_ms: int) -> Column:
+def slice_range(start_ms: Column, end_ms: Column, limit: int, step_ms: int | Column) -> Column:
     """Array of (slice_start_ms, slice_end_ms) structs cutting the inclusive
     range [start_ms, end_ms] into disjoint slices of at most ``limit`` steps.
     An empty array when start > end."""
-    width = limit * step_ms
-    starts = F.when(start_ms <= end_ms, F.sequence(start_ms, end_ms, F.lit(width).cast("long")))
+    width = F.lit(step_ms).cast("long") * limit
+    starts = F.when(start_ms <= end_ms, F.sequence(start_ms, end_ms, width))
     return F.transform(
         F.coalesce(starts, F.array().cast("array<long>")),
         lambda s: F.struct(
@@ -69,22 +69,26 @@ def plan_catch_up_requests(
     as_of: datetime,
     days_back: int = S.DEFAULT_DAYS_BACK,
     limit: int = S.DEFAULT_PAGE_LIMIT,
-    step_ms: int = S.MS_PER_HOUR,
     list_name: str = "core",
 ) -> DataFrame:
     """Request slices from each listed symbol's last stored bar up to ``as_of``, per
     stored interval.  The last bar is asked for again, as it may have been stored
-    before it closed.  A symbol without stored bars gets the whole look-back of hourly bars."""
+    before it closed.  A symbol without stored bars gets the whole look-back of hourly bars.
+
+    A slice holds ``limit`` bars of its interval's length, so that short bars are
+    fetched in parallel, too; intervals of unknown length are cut by hours."""
     end_ms = epoch_micros(as_of) // 1000
     symbols = tracked.where(F.col("list_name") == list_name).select("symbol").distinct()
     last = fact.groupBy("symbol", "interval").agg(F.max("open_time_utc").alias("last")).where(
         "last is not null and interval is not null"
     )
     start_ms = F.coalesce(F.unix_millis("last"), F.lit(end_ms - days_back * S.MS_PER_DAY))
-    slices = symbols.join(last, "symbol", "left").select(
+    lengths = F.create_map(*[F.lit(x) for pair in S.INTERVAL_MS.items() for x in pair])
+    step_ms = F.coalesce(F.try_element_at(lengths, "interval"), F.lit(S.MS_PER_HOUR))
+    slices = symbols.join(last, "symbol", "left").withColumn("step_ms", step_ms).select(
         "symbol",
         F.coalesce("interval", F.lit(S.DEFAULT_INTERVAL)).alias("interval"),
-        F.explode(slice_range(start_ms, F.lit(end_ms), limit, step_ms)).alias("s"),
+        F.explode(slice_range(start_ms, F.lit(end_ms), limit, F.col("step_ms"))).alias("s"),
     )
     return slices.select("symbol", "interval", "s.slice_start_ms", "s.slice_end_ms")
 

@@ -12,7 +12,7 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from candlestack import queries, schemas as S
-from candlestack.operators import anomalies, bars, quality, reports
+from candlestack.operators import anomalies, bars, planning, quality, reports
 from candlestack.plans import jobs
 from candlestack.sources import csv, fetch, pages as page_ops, workspace
 from tests.bars import T0, bar, fact_df
@@ -160,6 +160,16 @@ def test_catching_up_replaces_the_last_bar_and_adds_newer_ones(spark, scratch_di
     assert again.exceptAll(merged).count() == merged.exceptAll(again).count() == 0
 
 
+def test_catch_up_requests_hold_a_page_of_bars_of_any_length(spark):
+    rows = [bar(0, 1, symbol="A", interval=i) for i in ("1s", "15m", "1h", "other")]
+    tracked = spark.createDataFrame([("A", "core")], "symbol string, list_name string")
+    slices = planning.plan_catch_up_requests(fact_df(spark, rows), tracked, T0 + timedelta(hours=10), limit=20).collect()
+    start = int(T0.timestamp() * 1000)
+    for interval, step in (("1s", 1000), ("15m", 900_000), ("1h", 3_600_000), ("other", 3_600_000)):
+        found = sorted((r.slice_start_ms, r.slice_end_ms) for r in slices if r.interval == interval)
+        assert found == [(at, min(at + 20 * step - 1, start + 36_000_000)) for at in range(start, start + 36_000_001, 20 * step)]
+
+
 def test_short_bars_become_hourly_ones(spark):
     nan = float("nan")
     rows = [bar(0.25, 3, symbol="A", interval="15m", open_=2, high=4, low=1), bar(0, nan, symbol="A", interval="15m", open_=nan, high=9, low=nan),
