@@ -4,8 +4,10 @@ The download range of each symbol is cut beforehand into slices of at most
 ``limit`` bars (:func:`candlestack.operators.planning.plan_request_slices`),
 so a slice of bars as long as planned needs one request; shorter bars need more.  The
 slices are spread over ``parallelism`` partitions and each Python worker
-calls the supplied ``fetch`` for its slices, one Arrow batch at a time; the
-partition count bounds the number of requests in flight.
+calls the supplied ``fetch`` for its slices, one after the other; the
+partition count bounds the number of requests in flight.  Slices that follow each
+other in a pair go to one worker in that order, so that a service or a connection can
+answer from what it has just read.
 
 ``fetch(symbol, interval, start_ms, end_ms, limit) -> (http_status, body)``
 must be importable on executors and safe to call again: a lost task is
@@ -24,6 +26,7 @@ import hashlib
 import json
 import time
 from collections.abc import Callable, Iterator
+from datetime import datetime, timezone
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -31,6 +34,7 @@ from pyspark.sql import functions as F
 
 from candlestack import schemas as S
 from candlestack.sources.pages import RECORD_WIDTH
+from candlestack.sources.workspace import stored
 
 Fetch = Callable[[str, str, int, int, int], tuple[int, str]]
 
@@ -46,6 +50,9 @@ _PAGE_DDL = (
 # Tries of one request, and the seconds before the second; each later pause is twice as long.
 ATTEMPTS = 6
 FIRST_PAUSE = 1.0
+# Answers are handed on together, up to so many pages or characters.
+PAGES_AT_ONCE = 10_000
+CHARACTERS_AT_ONCE = 1 << 23
 
 
 class RequestFailed(RuntimeError):
@@ -86,7 +93,7 @@ def _call_each(fetch: Fetch, limit: int, attempts: int, pause: float):
     def answers(symbol: str, interval: str, start: int, end: int) -> Iterator[tuple]:
         while start <= end:
             body, times = _answer(fetch, (symbol, interval, start, end, limit), attempts, pause)
-            fetched = pd.Timestamp.now(tz="UTC")
+            fetched = datetime.now(timezone.utc)
             yield _page_id(symbol, interval, start, end), symbol, interval, start, end, fetched, 200, body
             # After a full answer, go on behind its last bar.
             following = max(times, default=end) + 1
@@ -94,14 +101,21 @@ def _call_each(fetch: Fetch, limit: int, attempts: int, pause: float):
                 return
             start = following
 
+    def table(pages: list[tuple]) -> pd.DataFrame:
+        return pd.DataFrame(pages, columns=_PAGE_COLUMNS).astype({"http_status": "int32"})
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pages, characters = [], 0
         for batch in batches:
-            for request in batch.itertuples(index=False):
-                pages = pd.DataFrame(
-                    answers(request.symbol, request.interval, int(request.start_ms), int(request.end_ms)),
-                    columns=_PAGE_COLUMNS,
-                )
-                yield pages.astype({"http_status": "int32"})
+            for symbol, interval, start, end in batch.itertuples(index=False, name=None):
+                for page in answers(symbol, interval, int(start), int(end)):
+                    pages.append(page)
+                    characters += len(page[-1])
+                    if len(pages) >= PAGES_AT_ONCE or characters >= CHARACTERS_AT_ONCE:
+                        yield table(pages)
+                        pages, characters = [], 0
+        if pages:
+            yield table(pages)
 
     return run
 
@@ -128,5 +142,7 @@ def fetch_pages(
         F.col("slice_start_ms").alias("start_ms"),
         F.col("slice_end_ms").alias("end_ms"),
     )
-    spread = requests.repartition(parallelism)
+    # Stored, as cutting them into ranges reads them twice.
+    order = ("symbol", "interval", "start_ms")
+    spread = stored(requests, "requests").repartitionByRange(parallelism, *order).sortWithinPartitions(*order)
     return spread.mapInPandas(_call_each(fetch, limit, attempts, first_pause), _PAGE_DDL)

@@ -83,6 +83,13 @@ def test_a_full_answer_is_followed_up(spark, scratch_dir):
     assert sorted(r["count"] for r in found.groupBy("symbol").count().collect()) == [1, 41]
 
 
+def test_requests_of_a_pair_follow_each_other(spark):
+    slices = [(f"P{i % 7}", start, start + 9) for i in range(70) for start in (i * 10,)]
+    slices = spark.createDataFrame(slices, "symbol string, slice_start_ms long, slice_end_ms long")
+    asked = [(p.symbol, p.start_ms) for p in fetch.fetch_pages(slices, quarter_hours, parallelism=3).collect()]
+    assert len(asked) == 70 and asked == sorted(asked)
+
+
 class Unsteady:
     """A service that answers each request only after some tries, made up for the test."""
 
