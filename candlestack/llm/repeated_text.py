@@ -176,7 +176,7 @@ def _repeated_strings(data: np.ndarray, begins: np.ndarray, strings: np.ndarray,
 
 
 def repeats(table: pa.Table) -> pa.Table:
-    """Per run the spans of bytes to remove from its document."""
+    """Per document the spans of bytes to remove from it, those that touch as one."""
     data = _unpacked(table["segments"], np.uint8)
     runs = _gathered(table)
     size = runs["strings"].astype(np.int64) + LENGTH - 1
@@ -213,9 +213,28 @@ def repeats(table: pa.Table) -> pa.Table:
         f = np.flatnonzero(np.diff(np.concatenate([[False], flagged[int(kind[i])], [False]]).astype(np.int8)))
         begin = runs["start"][order[i]]
         spans.append(np.stack([np.full(len(f) // 2, order[i]), begin + f[::2], begin + f[1::2] + LENGTH - 1], 1))
-    spans = np.concatenate(spans)
-    return pa.table({"doc": runs["doc"][spans[:, 0]], "row": runs["row"][spans[:, 0]],
-                     "begin": pa.array(spans[:, 1], pa.int32()), "end": pa.array(spans[:, 2], pa.int32())})
+    run, begin, end = np.concatenate(spans).T
+    return _spans_by_document(runs["doc"][run], runs["row"][run], begin, end)
+
+
+def _spans_by_document(doc: np.ndarray, row: np.ndarray, begin: np.ndarray, end: np.ndarray) -> pa.Table:
+    """One row per document with its spans; spans that overlap or touch are merged."""
+    order = np.lexsort((begin, row, doc))
+    doc, row, begin, end = doc[order], row[order], begin[order], end[order]
+    new = np.append(True, (doc[1:] != doc[:-1]) | (row[1:] != row[:-1]))[: len(doc)]
+    # Numbering documents in the upper half makes the furthest end so far one running maximum.
+    upper = np.cumsum(new) << 32
+    furthest = np.maximum.accumulate(upper + end)
+    apart = new | np.append(True, (upper + begin)[1:] > furthest[:-1])[: len(doc)]
+    first = np.flatnonzero(apart)
+    last = np.append(first[1:], len(doc))[: len(first)] - 1
+    found = pa.StructArray.from_arrays(
+        [pa.array(begin[first], pa.int32()), pa.array(furthest[last] - upper[last], pa.int32())], ["begin", "end"]
+    )
+    documents = np.flatnonzero(new)
+    edges = np.append(np.searchsorted(first, documents), len(first))
+    return pa.table({"doc": doc[documents], "row": row[documents],
+                     "spans": pa.ListArray.from_arrays(pa.array(edges, pa.int32()), found)})
 
 
 def _segment_hashes(data: np.ndarray, until: np.ndarray) -> Iterator[np.ndarray]:
@@ -293,8 +312,8 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     spans = (
         first.join(places, ["doc", "row"])
         .mapInArrow(lambda batches: cut_segments(batches, n_buckets), RUNS_DDL + ", segments binary")
-        .groupBy("bucket").applyInArrow(repeats, "doc bigint, row int, begin int, end int")
-        .groupBy("doc", "row").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
+        .groupBy("bucket").applyInArrow(repeats, f"doc bigint, row int, spans {SPANS_DDL}")
+        .groupBy("doc", "row").agg(F.flatten(F.collect_list("spans")).alias("spans"))
     )
     merged = F.arrow_udf(merged_spans, f"struct<kept: binary, spans: {SPANS_DDL}>")
     size = F.octet_length("text")

@@ -108,8 +108,10 @@ def test_strings_of_an_anchor_in_very_many_texts():
         cut = pa.Table.from_batches(repeated_text.cut_segments([batch], 3))
         gone = set()
         for bucket in set(cut["bucket"].to_pylist()):
-            for span in repeated_text.repeats(cut.filter(pc.equal(cut["bucket"], bucket))).to_pylist():
-                gone |= {(span["doc"], at) for at in range(span["begin"], span["end"])}
+            found = repeated_text.repeats(cut.filter(pc.equal(cut["bucket"], bucket))).to_pylist()
+            # However many strings a document repeats, it has one row.
+            assert len({row["doc"] for row in found}) == len(found)
+            gone |= {(row["doc"], at) for row in found for span in row["spans"] for at in range(span["begin"], span["end"])}
         removed[hot] = gone
     kept = [bytes(b for at, b in enumerate(t.encode()) if (i, at) not in removed[True]) for i, t in enumerate(texts)]
     assert removed[True] == removed[False]
