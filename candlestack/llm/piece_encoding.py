@@ -106,8 +106,8 @@ class PieceVocabulary:
 
         self.neighbours = KeyTable(np.unique([ord(a) << 32 | ord(b) for piece in merged for a, b in zip(piece, piece[1:])]))
         # Words part before blanks if no piece has one after another character.
-        inner = any(re.search(f"[^{BLANK}]{BLANK}", piece) for piece in merged)
-        self.word = re.compile("(?s).+" if inner else f"{BLANK}+[^{BLANK}]*|[^{BLANK}]+")
+        self.inner = any(re.search(f"[^{BLANK}]{BLANK}", piece) for piece in merged)
+        self.word = re.compile("(?s).+" if self.inner else f"{BLANK}+[^{BLANK}]*|[^{BLANK}]+")
         self.of_byte = np.array([sp.piece_to_id(f"<0x{b:02X}>") for b in range(256)], np.uint32)
         self.ends = [np.array([i], "<u4").tobytes() for i in (sp.bos_id(), sp.eos_id())]
         self.seen: dict[str, bytes] = {}
@@ -120,6 +120,14 @@ class PieceVocabulary:
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.begins_blank = np.array([sp.id_to_piece(i).startswith(BLANK) for i in ids])
 
+    def words(self, text: str) -> list[str]:
+        """The words of a normalised text."""
+        if self.inner or BLANK * 2 in text or "\0" in text:
+            return self.word.findall(text)
+        # Without runs of blanks, cutting before each blank gives the same and is faster.
+        words = text.replace(BLANK, "\0" + BLANK).split("\0")
+        return words if words[0] else words[1:]
+
     def written(self, character: int) -> np.ndarray:
         """Ids of a character that is no piece: those of its bytes."""
         return self.of_byte[list(chr(character).encode())]
@@ -246,7 +254,9 @@ def encoded_words(v: PieceVocabulary, words: list[str]) -> list[bytes]:
     rest = symbols >= v.n_ids
     if rest.any():
         # Characters without a piece are written as their bytes.
-        written = [v.written(c) for c in (symbols[rest] - v.n_ids).tolist()]
+        others = (symbols[rest] - v.n_ids).tolist()
+        known = {c: v.written(c) for c in set(others)}
+        written = [known[c] for c in others]
         lengths = np.ones(len(symbols), np.int64)
         lengths[rest] = [len(x) for x in written]
         ids, of_word = np.repeat(ids, lengths), np.repeat(of_word, lengths)
@@ -258,7 +268,7 @@ def encoded_words(v: PieceVocabulary, words: list[str]) -> list[bytes]:
 
 def encoded_texts(v: PieceVocabulary, texts: list[str]) -> list[bytes]:
     """The ids of each text between the begin and end id, as little-endian unsigned 32-bit integers."""
-    parts = [v.word.findall(text) for text in v.processor.normalize(texts)]
+    parts = [v.words(text) for text in v.processor.normalize(texts)]
     missing = {word for words in parts for word in words if word not in v.seen}
     known = {word: v.seen_before[word] for word in missing if word in v.seen_before}
     if new := list(missing - known.keys()):
