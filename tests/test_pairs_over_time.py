@@ -131,6 +131,7 @@ def test_versions_give_the_bars_that_a_merge_takes_at_any_instant(spark):
         known = versions.valid_at(found, instant)
         assert sorted(map(tuple, known.collect())) == sorted(map(tuple, winners.collect()))
     assert found.where("version > 1").count() > 3
+    found.unpersist()
 
 
 def test_versions_take_the_last_record_and_skip_repeats(spark):
