@@ -35,9 +35,11 @@ MERGE_BYTES = 1 << 20
 HOT_BYTES = 4 << 20
 
 RUN_FIELDS = {"doc": np.int64, "row": np.int32, "anchor": np.int32, "start": np.int32, "strings": np.int32}
+SPAN_FIELDS = {"doc": np.int64, "row": np.int32, "begin": np.int32, "end": np.int32}
 SPANS = pa.list_(pa.struct([("begin", pa.int32()), ("end", pa.int32())]))
 SPANS_DDL = "array<struct<begin: int, end: int>>"
 RUNS_DDL = "bucket int, " + ", ".join(f"{name} binary" for name in RUN_FIELDS)
+DEALT_SPANS_DDL = "bucket int, " + ", ".join(f"{name} binary" for name in SPAN_FIELDS)
 
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -80,21 +82,21 @@ def _unpacked(column: pa.ChunkedArray | list, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.concatenate([np.zeros((0, size), np.uint8), *planes])).view(kind).ravel()
 
 
-def _dealt(bucket: np.ndarray, fields: dict[str, np.ndarray]) -> pa.RecordBatch:
+def _dealt(bucket: np.ndarray, fields: dict[str, np.ndarray], kinds: dict[str, type] = RUN_FIELDS) -> pa.RecordBatch:
     """One row per bucket; each field's values of it as bytes."""
     order = np.argsort(bucket, kind="stable")
     ordered = bucket[order]
     cuts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])) if len(order) else order
     edges = np.append(cuts, len(order))
     columns = [pa.array(ordered[cuts], pa.int32())]
-    for name, kind in RUN_FIELDS.items():
+    for name, kind in kinds.items():
         columns.append(_packed(fields[name].astype(kind)[order], edges))
-    return pa.RecordBatch.from_arrays(columns, ["bucket", *RUN_FIELDS])
+    return pa.RecordBatch.from_arrays(columns, ["bucket", *kinds])
 
 
-def _gathered(table: pa.Table) -> dict[str, np.ndarray]:
+def _gathered(table: pa.Table, kinds: dict[str, type] = RUN_FIELDS) -> dict[str, np.ndarray]:
     """The fields of all rows, one after the other."""
-    return {name: _unpacked(table[name], kind) for name, kind in RUN_FIELDS.items()}
+    return {name: _unpacked(table[name], kind) for name, kind in kinds.items()}
 
 
 def _by_anchor(table: pa.Table) -> tuple[dict[str, np.ndarray], np.ndarray]:
@@ -237,6 +239,23 @@ def _spans_by_document(doc: np.ndarray, row: np.ndarray, begin: np.ndarray, end:
                      "spans": pa.ListArray.from_arrays(pa.array(edges, pa.int32()), found)})
 
 
+def dealt_spans(found: pa.Table, n_buckets: int) -> pa.Table:
+    """The spans that :func:`repeats` found, dealt out by document: one row per bucket, however many documents."""
+    spans = found["spans"].combine_chunks()
+    of = np.repeat(np.arange(len(found)), spans.value_lengths().to_numpy())
+    doc, row = found["doc"].to_numpy()[of], found["row"].to_numpy()[of]
+    begin, end = (x.to_numpy() for x in spans.flatten().flatten())
+    mixed = (doc.astype(np.uint64) * np.uint64(31) + row.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+    bucket = (mixed >> np.uint64(32)) % np.uint64(n_buckets)
+    fields = {"doc": doc, "row": row, "begin": begin, "end": end}
+    return pa.Table.from_batches([_dealt(bucket, fields, SPAN_FIELDS)])
+
+
+def gathered_spans(table: pa.Table) -> pa.Table:
+    """One row per document with the spans that all tasks found in it."""
+    return _spans_by_document(**_gathered(table, SPAN_FIELDS))
+
+
 def _segment_hashes(data: np.ndarray, until: np.ndarray) -> Iterator[np.ndarray]:
     """Hash of every segment, some megabytes at a time."""
     start = 0
@@ -312,8 +331,8 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     spans = (
         first.join(places, ["doc", "row"])
         .mapInArrow(lambda batches: cut_segments(batches, n_buckets), RUNS_DDL + ", segments binary")
-        .groupBy("bucket").applyInArrow(repeats, f"doc bigint, row int, spans {SPANS_DDL}")
-        .groupBy("doc", "row").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+        .groupBy("bucket").applyInArrow(lambda found: dealt_spans(repeats(found), n_buckets), DEALT_SPANS_DDL)
+        .groupBy("bucket").applyInArrow(gathered_spans, f"doc bigint, row int, spans {SPANS_DDL}")
     )
     merged = F.arrow_udf(merged_spans, f"struct<kept: binary, spans: {SPANS_DDL}>")
     size = F.octet_length("text")

@@ -118,6 +118,22 @@ def test_strings_of_an_anchor_in_very_many_texts():
     assert kept == removed_plainly(texts)
 
 
+def test_spans_are_dealt_out_in_few_rows():
+    # Made-up spans: two tasks found some in the same documents.
+    def found(begin, end, documents):
+        spans = pa.array([[{"begin": begin, "end": end}]] * documents, repeated_text.SPANS)
+        return pa.table({"doc": np.arange(documents) - 5, "row": np.full(documents, -7, np.int32), "spans": spans})
+
+    parts = [repeated_text.dealt_spans(found(*span, 1000), 4) for span in ((0, 60), (50, 110), (200, 250))]
+    assert [len(part) for part in parts] == [4, 4, 4]
+    assert len(repeated_text.dealt_spans(found(0, 60, 0), 4)) == 0
+    dealt, rows = pa.concat_tables(parts), []
+    for bucket in range(4):
+        rows += repeated_text.gathered_spans(dealt.filter(pc.equal(dealt["bucket"], bucket))).to_pylist()
+    assert sorted(r["doc"] for r in rows) == list(range(-5, 995))
+    assert all(r["row"] == -7 and r["spans"] == [{"begin": 0, "end": 110}, {"begin": 200, "end": 250}] for r in rows)
+
+
 def test_a_shard_is_in_suffix_order():
     shard = shard_merge.transform(np.frombuffer(b"abcabcab\xff", np.uint8))
     assert [b"abcabcab\xff"[at:] for at in shard.suffix] == sorted(b"abcabcab\xff"[at:] for at in range(9))
