@@ -5,8 +5,9 @@ time (epoch ms), open, high, low, close, base volume, close time (epoch ms),
 quote volume, trade count, taker-buy base volume, taker-buy quote volume and
 an unused field.  Prices and volumes arrive as numeric strings or numbers.
 
-Each payload is parsed once into a VARIANT (``try_parse_json``), then checked
-and unpacked with higher-order functions, all inside the JVM.  A page is never
+A payload in the service's usual form is recognised by its text.  Any other is parsed
+once into a VARIANT (``try_parse_json``), then checked with higher-order functions, all
+inside the JVM.  A page is never
 split from its records, so validation needs no shuffle.  An invalid page is
 set aside with the first reason it fails instead of stopping the whole run.
 """
@@ -37,6 +38,14 @@ RECORD_JSON = (
     + ",".join({0: TIME_JSON, 6: TIME_JSON, 8: COUNT_JSON}.get(i, NUMERIC_JSON) for i in range(11))
     + r",.*\]$"
 )
+# A record as the service writes it, with the comma before the next one.  A payload that starts
+# with two brackets and has only "[]" left without such records is valid.
+_AMOUNT = r', ?"-?[0-9]++(?:[.][0-9]++)?(?:[eE][+-]?[0-9]++)?"'
+_WHOLE = r"(?:0|[1-9][0-9]{0,14})"
+USUAL_RECORD = (
+    rf"\[{_WHOLE}(?:{_AMOUNT}){{5}}, ?{_WHOLE}{_AMOUNT}, ?{_WHOLE}(?:{_AMOUNT}){{3}}\]"
+    r"(?:, ?(?=\[)|(?=\]\z))"
+)
 RECORDS_AS_TEXT = "array<array<string>>"
 
 # Failure reasons, in the order they are tested.
@@ -84,15 +93,19 @@ def check_pages(pages: DataFrame) -> DataFrame:
     0, 6, 8 not integers, or fields 1-5, 7, 9, 10 neither numbers nor numeric
     strings).  An empty array is valid and holds no bar.
 
-    The payload is parsed once into a VARIANT, which keeps JSON types, so an
+    Payloads in the usual form are valid by their text, which takes a fraction of the time.
+    Others are parsed once into a VARIANT, which keeps JSON types, so an
     integer, a decimal and a numeric string are told apart exactly.
     """
-    parsed = pages.withColumn("_v", F.expr(_PARSED))
+    usual = F.startswith("payload", F.lit("[[")) & (F.regexp_replace("payload", USUAL_RECORD, "") == "[]")
+    told = pages.withColumn("_usual", F.coalesce(usual, F.lit(False)))
+    parsed = told.withColumn("_v", F.when(~F.col("_usual"), F.expr(_PARSED)))
     with_rows = parsed.withColumn("_rows", F.expr(_ROWS))
     rows = "_rows"
     reason = (
         # A missing status is not 200 either.
         F.when(~F.coalesce(F.col("http_status") == 200, F.lit(False)), "http_status")
+        .when(F.col("_usual"), None)
         .when(~F.coalesce(F.expr(_ONE_VALUE), F.lit(False)), "not_json")
         .when(
             F.expr(f"{rows} IS NULL OR NOT forall({rows}, r -> r IS NOT NULL)"), "not_array"
@@ -100,7 +113,7 @@ def check_pages(pages: DataFrame) -> DataFrame:
         .when(F.expr(f"NOT forall({rows}, r -> size(r) = {RECORD_WIDTH})"), "width")
         .when(~F.forall(F.col(rows), _record_fields_ok), "not_numeric")
     )
-    return with_rows.withColumn("reason", reason).drop("_v", "_rows")
+    return with_rows.withColumn("reason", reason).drop("_usual", "_v", "_rows")
 
 
 def invalid_rows(checked: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ from datetime import datetime, timezone
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from candlestack import schemas as S
 from candlestack.operators import merge, planning
 from candlestack.plans import jobs
@@ -75,6 +77,25 @@ def test_invalid_pages_are_set_aside_with_first_reason(spark, payload, status, r
     assert page_ops.page_bars(df).count() == 1
 
 
+def test_pages_in_the_usual_form_are_told_by_their_text(spark):
+    # Made-up bars, as the service writes them, and texts that only look like its pages.
+    bar = '[1735689600000, "1.5", "2.0", "1e-05", "1.5", "10.0", 1735693199999, "15.0", 7, "0", "0", "0"]'
+    close = bar.replace(", ", ",")
+    usual = [f"[{bar}]", f"[{bar}, {bar}]", f"[{close},{close},{close}]"]
+    others = {
+        f"[{bar}],[]": "not_json", f"[{bar}][{bar}]": "not_json", f"[{bar} {bar}]": "not_json", f"[{bar}": "not_json",
+        f"[{bar}]]": "not_json", f"[[{bar}]]": "width", f"[{bar}, []]": "width", f"[{bar}, 1]": "not_array",
+        f"[{bar.replace('7,', '7.5,')}]": "not_numeric", f"[{bar.replace('2.0', 'x')}]": "not_numeric",
+        f" [{bar}]\n": None, "[]": None,
+    }
+    texts = [*usual, *others]
+    left = F.regexp_replace("payload", page_ops.USUAL_RECORD, "")
+    pages = spark.createDataFrame(list(enumerate(texts)), "page_id long, payload string").withColumn("http_status", F.lit(200))
+    assert [r[0] for r in pages.where(f"page_id < {len(usual)}").select(left).collect()] == ["[]"] * len(usual)
+    found = {r.payload: r.reason for r in page_ops.check_pages(pages).collect()}
+    assert found == dict.fromkeys(usual) | others
+
+
 def test_numbers_and_numeric_strings_both_decode(spark):
     rec = [1704067200000, 100.5, "1e2", 99, "110", "2.5", 1704070799999, 265, 7, 1.0, "106", "0"]
     b = page_ops.page_bars(pages_df(spark, [page(1, [rec])])).collect()[0]
