@@ -28,10 +28,11 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 BLANK = "▁"
-# Characters of words in each half of a worker's memory, and characters and tokens worked on at once.
+# Characters of words in each half of a worker's memory.
 CACHED_CHARACTERS = 1 << 22
-CHARACTERS_AT_ONCE = 1 << 20
-TOKENS_AT_ONCE = 1 << 20
+# Characters and tokens worked on at once; their arrays stay in the processor's cache.
+CHARACTERS_AT_ONCE = 1 << 18
+TOKENS_AT_ONCE = 1 << 18
 
 # Longer stretches need so many rounds that merging pair by pair is faster.
 LONG_STRETCH = 2000
