@@ -325,7 +325,8 @@ def encoded_column(spark: SparkSession, model: str, text: str | Column = "text")
         ends = np.cumsum([0, *[len(x) // 4 for x in ids]]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), "<i4")))
 
-    return encode(text)
+    # Spark would copy a deterministic function into every expression that uses its ids, and encode each time.
+    return encode.asNondeterministic()(text)
 
 
 def batches(column: pa.Array) -> Iterator[list[str]]:

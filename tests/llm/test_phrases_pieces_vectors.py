@@ -10,9 +10,11 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 
 from candlestack.llm import phrase_graph, piece_encoding, whitening
 from tests.llm.corpus import documents, odd_texts
+from tests.test_plans import plan_text
 
 MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
 
@@ -87,6 +89,12 @@ def test_ids_and_texts_equal_those_of_the_library(spark, tokenizer):
         assert row.packed == np.array(wanted, "<u4").tobytes()
 
 
+def test_texts_are_encoded_once_however_often_their_ids_are_used(spark):
+    ids = documents(spark, ["one text"]).select(piece_encoding.encoded_column(spark, MODEL).alias("ids"))
+    used = ids.select(F.size("ids"), piece_encoding.packed_column(), piece_encoding.decoded_column(spark, MODEL))
+    assert plan_text(used).count("encode(text") == 1
+
+
 def test_words_merge_alike_in_rounds_and_one_by_one():
     v = piece_encoding.vocabulary(MODEL)
     for word in ("▁international", "▁misunderstandings", "▁aaaaaaa", "▁Straßenbahnhaltestelle"):
