@@ -13,6 +13,8 @@ from candlestack.functions import hour_start
 from candlestack.operators.joins import join_small
 
 BAR_KEY = ["symbol", "market", "interval", "open_time_utc"]
+# The key in the order in which bar tables are stored: bars grouped by it need no other sort.
+STORED_KEY = ["symbol", "open_time_utc", "market", "interval"]
 PRICES = ("open", "high", "low", "close")
 
 
@@ -162,6 +164,7 @@ def resample_hourly(fact: DataFrame) -> DataFrame:
 
 __all__ = [
     "BAR_KEY",
+    "STORED_KEY",
     "dedup_fact_klines",
     "epoch_micros",
     "filter_lookback",

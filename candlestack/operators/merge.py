@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlestack import schemas as S
-from candlestack.operators.bars import BAR_KEY
+from candlestack.operators.bars import BAR_KEY, STORED_KEY
 from candlestack.operators.joins import join_small
 
 _BAR_VALUES = [c for c in S.FACT_COLUMNS if c not in BAR_KEY]
@@ -36,7 +36,7 @@ def winning_page_bars(bars_with_fetch: DataFrame, keep: tuple[str, ...] = ()) ->
         F.struct(*[F.col(c) for c in (*_BAR_VALUES, *keep)]),
         F.struct(F.col("fetched_at"), F.col("page_id")),
     )
-    won = bars_with_fetch.groupBy(*BAR_KEY).agg(winner.alias("_w"))
+    won = bars_with_fetch.groupBy(*STORED_KEY).agg(winner.alias("_w"))
     return won.select(*BAR_KEY, "_w.*").select(*S.FACT_COLUMNS, *keep)
 
 

@@ -8,6 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from candlestack import schemas as S
 
 
+# Prices and amounts rarely repeat: a dictionary of them takes much time and saves little space.
+BAR_OPTIONS = {
+    f"parquet.enable.dictionary#{c}": "false"
+    for c in ("open", "high", "low", "close", "volume_base", "quote_asset_volume")
+}
+
+
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
@@ -52,4 +59,4 @@ def write_fact_klines(fact: DataFrame, path: str) -> None:
     symbols and times.  Its min/max statistics then let the symbol and
     look-back filters that later jobs push into the scan skip whole row
     groups instead of reading them."""
-    sorted_for_scans(fact).write.mode("overwrite").parquet(path)
+    sorted_for_scans(fact).write.options(**BAR_OPTIONS).mode("overwrite").parquet(path)

@@ -14,12 +14,15 @@ import io
 import re
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from candlestack import queries as Q
-from candlestack.operators import bars
+from candlestack.operators import bars, merge
 from candlestack.operators.joins import join_small
-from candlestack.sources.tables import read_fact_klines
+from candlestack.sources.tables import (
+    read_fact_klines, sorted_for_scans, write_fact_klines,
+)
 
 
 def plan_text(df) -> str:
@@ -137,3 +140,20 @@ def test_recent_anomalies_read_the_bars_once(spark, small_dir):
     plan = plan_text(Q.report_recent_anomalies(spark, small_dir))
     assert len(read_schemas(plan)) == 1
     assert "Subquery" not in plan
+
+
+def sorts(plan: str) -> int:
+    return len(re.findall(r"^\(\d+\) Sort\b", plan, re.MULTILINE))
+
+
+def test_downloaded_bars_need_no_sort_of_their_own_to_be_stored(spark, small_dir):
+    fetched = read_fact_klines(spark, small_dir).selectExpr("*", "close_time_utc as fetched_at", "trades_count as page_id")
+    # One before and one after the shuffle.
+    assert sorts(plan_text(sorted_for_scans(merge.winning_page_bars(fetched)))) == 2
+
+
+def test_stored_prices_have_no_dictionary(spark, small_dir, tmp_path):
+    write_fact_klines(read_fact_klines(spark, small_dir), f"file:{tmp_path}/bars")
+    block = pq.ParquetFile(next(tmp_path.glob("bars/*.parquet"))).metadata.row_group(0)
+    encodings = {column.path_in_schema: column.encodings for column in map(block.column, range(block.num_columns))}
+    assert "PLAIN_DICTIONARY" in encodings["symbol"] and "PLAIN_DICTIONARY" not in encodings["close"]
