@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from candlestack import schemas as S
 from candlestack.functions import normalized_symbol
-from candlestack.operators.bars import BAR_KEY, with_bar_check
+from candlestack.operators.bars import BAR_KEY, STORED_KEY, with_bar_check
 from candlestack.operators.joins import join_small
 
 SERIES = ["symbol", "market", "interval"]
@@ -29,16 +29,15 @@ def checked_bars(fact: DataFrame) -> DataFrame:
 
 
 def service_bars(service: DataFrame, market: str = S.DEFAULT_MARKET) -> DataFrame:
-    """What the service holds as bars under normalised symbols; of the rows of one bar the newest."""
+    """What the service holds as bars under normalised symbols; of the rows of one bar, the greatest ``bar_id`` is the newest."""
     rows = service.withColumn("symbol", normalized_symbol("symbol")).withColumn("market", F.lit(market))
-    newest = rows.groupBy(*BAR_KEY).agg(F.max_by(F.struct(*_VALUES), "bar_id").alias("values"))
-    return newest.select(*BAR_KEY, "values.*").select(*S.FACT_COLUMNS)
+    return rows.select(*S.FACT_COLUMNS, "bar_id")
 
 
 def repaired_bars(checked: DataFrame, held: DataFrame) -> DataFrame:
     """One row per series and open time, from :func:`checked_bars` and :func:`service_bars`.
 
-    The service's bar counts where it has one, also for missing bars between the first
+    The service's newest row of a bar counts where it has one, also for missing bars between the first
     and last stored time of the series; else the most complete sound stored row does.
     Broken rows that the service can't replace are left out.  Repairing the result again
     changes nothing.
@@ -48,10 +47,10 @@ def repaired_bars(checked: DataFrame, held: DataFrame) -> DataFrame:
     )
     replacing = join_small(held, spans, SERIES, "inner").where("open_time_utc between first and last")
     sound = checked.where("reason is null")
-    rank = F.struct(*[_null_then_nan(c) for c in _GROWTH])
-    # The last part only makes the two sides alike: the service has one row per bar.
-    candidates = sound.select(*S.FACT_COLUMNS, F.lit(0).alias("source"), rank.alias("rank")).unionByName(
-        replacing.select(*S.FACT_COLUMNS, F.lit(1).alias("source"), rank.alias("rank"))
+    candidates = sound.select(*S.FACT_COLUMNS, F.lit(0).alias("source"), F.lit(None).cast("long").alias("bar_id")).unionByName(
+        replacing.select(*S.FACT_COLUMNS, F.lit(1).alias("source"), "bar_id")
     )
-    best = candidates.groupBy(*BAR_KEY).agg(F.max_by(F.struct(*_VALUES), F.struct("source", "rank")).alias("values"))
+    # Most bars have one or two rows, so they are moved as they are and ranked and sorted only once.
+    rank = F.struct("source", "bar_id", *[_null_then_nan(c) for c in _GROWTH])
+    best = candidates.repartition(*BAR_KEY).groupBy(*STORED_KEY).agg(F.max_by(F.struct(*_VALUES), rank).alias("values"))
     return best.select(*BAR_KEY, "values.*").select(*S.FACT_COLUMNS)

@@ -18,6 +18,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlestack.sources.tables import BAR_OPTIONS
+
 COMMITS = "_commits"
 
 
@@ -41,7 +43,7 @@ def publish_tables(
     written: dict[str, DataFrame] = {}
     for name, build in builders.items():
         path = f"{root}/v={version}/{name}"
-        build(written).write.mode("errorifexists").parquet(path)
+        build(written).write.options(**BAR_OPTIONS).mode("errorifexists").parquet(path)
         written[name] = spark.read.parquet(path)
     _commit(spark, root, version, list(builders))
     return version, written

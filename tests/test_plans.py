@@ -18,10 +18,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from candlestack import queries as Q
-from candlestack.operators import bars, merge
+from candlestack.operators import bars, merge, repair
 from candlestack.operators.joins import join_small
 from candlestack.sources.tables import (
-    read_fact_klines, sorted_for_scans, write_fact_klines,
+    read_fact_klines, read_service_klines, sorted_for_scans, write_fact_klines,
 )
 
 
@@ -152,6 +152,12 @@ def test_downloaded_bars_need_no_sort_of_their_own_to_be_stored(spark, small_dir
     assert sorts(plan_text(sorted_for_scans(merge.winning_page_bars(fetched)))) == 2
 
 
+def test_repaired_bars_are_sorted_once(spark, small_dir):
+    checked = repair.checked_bars(read_fact_klines(spark, small_dir))
+    held = repair.service_bars(read_service_klines(spark, small_dir))
+    assert sorts(plan_text(sorted_for_scans(repair.repaired_bars(checked, held)))) == 1
+
+
 def test_stored_prices_have_no_dictionary(spark, small_dir, tmp_path):
     write_fact_klines(read_fact_klines(spark, small_dir), f"file:{tmp_path}/bars")
     block = pq.ParquetFile(next(tmp_path.glob("bars/*.parquet"))).metadata.row_group(0)
