@@ -325,8 +325,7 @@ def encoded_column(spark: SparkSession, model: str, text: str | Column = "text")
         ends = np.cumsum([0, *[len(x) // 4 for x in ids]]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), "<i4")))
 
-    # Spark would copy a deterministic function into every expression that uses its ids, and encode each time.
-    return encode.asNondeterministic()(text)
+    return encode(text)
 
 
 def batches(column: pa.Array) -> Iterator[list[str]]:
@@ -365,6 +364,27 @@ def decoded_column(spark: SparkSession, model: str, ids: str | Column = "ids") -
     return decode(ids)
 
 
+def round_trip_column(spark: SparkSession, model: str, text: str | Column = "text") -> Column:
+    """Each whole text's ``ids``, packed as by :func:`packed_column`, and the ``text`` decoded from them.
+
+    Spark calls an encoding function again in every expression that uses its ids.  This one
+    gives both at once, so each text is encoded once."""
+    name = _shipped(spark, model)
+
+    @F.arrow_udf("ids binary, text string")
+    def round_trip(column: pa.Array) -> pa.Array:
+        v, ids, texts = vocabulary(SparkFiles.get(name)), [], []
+        for batch in batches(column):
+            encoded = encoded_texts(v, batch)
+            edges = np.cumsum([0, *[len(x) // 4 for x in encoded]])
+            texts.append(decoded_texts(v, np.frombuffer(b"".join(encoded), "<i4"), edges))
+            ids += encoded
+        decoded = pa.chunked_array(texts, pa.large_string()).cast(pa.string()).combine_chunks()
+        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), decoded], ["ids", "text"])
+
+    return round_trip(text)
+
+
 def packed_column(ids: str | Column = "ids") -> Column:
     """Each array of ids as little-endian unsigned 32-bit integers in binary; null for null."""
 

@@ -157,11 +157,10 @@ def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of each text with digests of their ids and of the text decoded from them."""
     model = _tokenizer("piece_bpe_32k.model")
-    ids = _documents(spark, data_dir).select("doc_id", piece_encoding.encoded_column(spark, model).alias("ids"))
-    return ids.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(piece_encoding.packed_column(), 256).alias("ids_sha256"),
-        F.sha2(piece_encoding.decoded_column(spark, model), 256).alias("decoded_sha256"),
+    both = _documents(spark, data_dir).select("doc_id", piece_encoding.round_trip_column(spark, model).alias("both"))
+    return both.select(
+        "doc_id", (F.octet_length("both.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("both.ids", 256).alias("ids_sha256"), F.sha2("both.text", 256).alias("decoded_sha256"),
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
@@ -10,9 +11,8 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import sentencepiece
-from pyspark.sql import functions as F
 
-from candlestack.llm import phrase_graph, piece_encoding, whitening
+from candlestack.llm import phrase_graph, piece_encoding, queries, whitening
 from tests.llm.corpus import documents, odd_texts
 from tests.test_plans import plan_text
 
@@ -89,10 +89,17 @@ def test_ids_and_texts_equal_those_of_the_library(spark, tokenizer):
         assert row.packed == np.array(wanted, "<u4").tobytes()
 
 
-def test_texts_are_encoded_once_however_often_their_ids_are_used(spark):
-    ids = documents(spark, ["one text"]).select(piece_encoding.encoded_column(spark, MODEL).alias("ids"))
-    used = ids.select(F.size("ids"), piece_encoding.packed_column(), piece_encoding.decoded_column(spark, MODEL))
-    assert plan_text(used).count("encode(text") == 1
+def test_round_trips_encode_each_text_once(spark, tokenizer, tmp_path):
+    texts = [*odd_texts(), None, "", "  two  blanks ", "漢字 𐍈 <s>"]
+    documents(spark, texts).write.parquet(f"file:{tmp_path}/documents.parquet")
+    found = queries.text_round_trip(spark, f"file:{tmp_path}")
+    evaluated = re.findall(r"^Arguments: \[(.*pythonUDF.*)", plan_text(found), re.MULTILINE)
+    assert len(evaluated) == 1 and evaluated[0].count("(text#") == 1
+    for row in found.collect():
+        wanted = tokenizer.encode(texts[row.doc_id] or "", add_bos=True, add_eos=True)
+        assert row.n_tokens == len(wanted)
+        assert row.ids_sha256 == hashlib.sha256(np.array(wanted, "<u4").tobytes()).hexdigest()
+        assert row.decoded_sha256 == hashlib.sha256(tokenizer.decode(wanted).encode()).hexdigest()
 
 
 def test_words_merge_alike_in_rounds_and_one_by_one():
