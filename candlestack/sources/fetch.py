@@ -66,9 +66,10 @@ def _open_times(status: int, body: str) -> list[int]:
     records = json.loads(body or "")
     if not isinstance(records, list):
         raise ValueError("the answer is no list of bars")
-    if any(not isinstance(r, list) or len(r) != RECORD_WIDTH or type(r[0]) is not int for r in records):
+    times = [r[0] for r in records if type(r) is list and len(r) == RECORD_WIDTH and type(r[0]) is int]
+    if len(times) < len(records):
         raise ValueError("the answer has a malformed bar")
-    return [r[0] for r in records]
+    return times
 
 
 def _answer(fetch: Fetch, request: tuple, attempts: int, pause: float) -> tuple[str, list[int]]:
